@@ -192,3 +192,33 @@ def reconcile_population(population: DataFrame, cells: DataFrame, region_summary
         F.coalesce((diff == 0) & (F.col("regions_without_population") == 0)
                    & (F.col("duplicate_population_keys") == 0), F.lit(False)).alias("ok"),
     )
+
+
+# Reference SQL (DuckDB dialect) for parsing the region sheet.
+PARSE_POPULATION_CELLS_SQL = """
+WITH t3 AS (SELECT * FROM population_cells WHERE sheet = 'Table 3'),
+head AS (
+  SELECT file_name,
+         min(col_num) FILTER (WHERE trim(text_value) = 'S/T code') AS st_col,
+         min(col_num) FILTER (WHERE trim(text_value) = 'SA4 code') AS code_col,
+         min(col_num) FILTER (WHERE trim(text_value) = 'SA4 name') AS name_col
+  FROM t3 WHERE row_num = 6 GROUP BY file_name
+),
+years AS (
+  SELECT file_name, col_num, num_value::INTEGER AS year FROM t3
+  WHERE row_num = 5 AND num_value IS NOT NULL AND num_value = floor(num_value)
+),
+rows AS (
+  SELECT t3.file_name, t3.row_num,
+         max(num_value) FILTER (WHERE col_num = st_col) AS st,
+         max(num_value) FILTER (WHERE col_num = code_col) AS code,
+         max(text_value) FILTER (WHERE col_num = name_col) AS name
+  FROM t3 JOIN head USING (file_name) WHERE row_num >= 7 GROUP BY t3.file_name, t3.row_num
+)
+SELECT st::BIGINT::VARCHAR AS state_code, code::BIGINT::VARCHAR AS sa4_code_2021, name AS sa4_name, y.year,
+       CASE WHEN c.num_value = floor(c.num_value) THEN c.num_value::BIGINT END AS resident_population
+FROM rows r
+JOIN t3 c ON c.file_name = r.file_name AND c.row_num = r.row_num
+JOIN years y ON y.file_name = c.file_name AND y.col_num = c.col_num
+WHERE r.st IS NOT NULL AND r.code IS NOT NULL
+"""

@@ -232,3 +232,43 @@ def approx_plug_quantiles(enriched: DataFrame, accuracy: int = 10000) -> DataFra
     g = a.groupBy("sa4_code").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return g.select("sa4_code", "n", F.col("q")[0].cast("long").alias("q25"),
                     F.col("q")[1].cast("long").alias("q50"), F.col("q")[2].cast("long").alias("q75"))
+
+
+# Reference SQL (DuckDB dialect) for the landed-table profiles.
+NULL_PROFILE_SQL = """
+SELECT position::INTEGER AS position, column_name, rows, null_count, 100.0 * null_count / rows AS null_pct FROM (
+SELECT 1 AS position, 'batch_id' AS column_name, count(*) AS rows, count(*) FILTER (WHERE batch_id IS NULL) AS null_count FROM site_records
+UNION ALL SELECT 2 AS position, 'file_name' AS column_name, count(*) AS rows, count(*) FILTER (WHERE file_name IS NULL) AS null_count FROM site_records
+UNION ALL SELECT 3 AS position, 'retrieved_at' AS column_name, count(*) AS rows, count(*) FILTER (WHERE retrieved_at IS NULL) AS null_count FROM site_records
+UNION ALL SELECT 4 AS position, 'line_number' AS column_name, count(*) AS rows, count(*) FILTER (WHERE line_number IS NULL) AS null_count FROM site_records
+UNION ALL SELECT 5 AS position, 'OBJECTID' AS column_name, count(*) AS rows, count(*) FILTER (WHERE OBJECTID IS NULL) AS null_count FROM site_records
+UNION ALL SELECT 6 AS position, 'Station_name' AS column_name, count(*) AS rows, count(*) FILTER (WHERE Station_name IS NULL) AS null_count FROM site_records
+UNION ALL SELECT 7 AS position, 'Station_address' AS column_name, count(*) AS rows, count(*) FILTER (WHERE Station_address IS NULL) AS null_count FROM site_records
+UNION ALL SELECT 8 AS position, 'Operator' AS column_name, count(*) AS rows, count(*) FILTER (WHERE Operator IS NULL) AS null_count FROM site_records
+UNION ALL SELECT 9 AS position, 'Number_of_plugs' AS column_name, count(*) AS rows, count(*) FILTER (WHERE Number_of_plugs IS NULL) AS null_count FROM site_records
+UNION ALL SELECT 10 AS position, 'Charger_Type' AS column_name, count(*) AS rows, count(*) FILTER (WHERE Charger_Type IS NULL) AS null_count FROM site_records
+UNION ALL SELECT 11 AS position, 'Charger_rating' AS column_name, count(*) AS rows, count(*) FILTER (WHERE Charger_rating IS NULL) AS null_count FROM site_records
+UNION ALL SELECT 12 AS position, 'Latitude' AS column_name, count(*) AS rows, count(*) FILTER (WHERE Latitude IS NULL) AS null_count FROM site_records
+UNION ALL SELECT 13 AS position, 'Longitude' AS column_name, count(*) AS rows, count(*) FILTER (WHERE Longitude IS NULL) AS null_count FROM site_records
+UNION ALL SELECT 14 AS position, 'LGANAME' AS column_name, count(*) AS rows, count(*) FILTER (WHERE LGANAME IS NULL) AS null_count FROM site_records
+UNION ALL SELECT 15 AS position, 'PCODE' AS column_name, count(*) AS rows, count(*) FILTER (WHERE PCODE IS NULL) AS null_count FROM site_records
+UNION ALL SELECT 16 AS position, 'Source' AS column_name, count(*) AS rows, count(*) FILTER (WHERE Source IS NULL) AS null_count FROM site_records
+)
+"""
+
+MISSINGNESS_PATTERNS_SQL = """
+SELECT null_columns, len(null_columns)::INTEGER AS null_column_count, count(*) AS row_count
+FROM (SELECT list_filter([CASE WHEN OBJECTID IS NULL THEN 'OBJECTID' END, CASE WHEN Station_name IS NULL THEN 'Station_name' END, CASE WHEN Station_address IS NULL THEN 'Station_address' END, CASE WHEN Operator IS NULL THEN 'Operator' END, CASE WHEN Number_of_plugs IS NULL THEN 'Number_of_plugs' END, CASE WHEN Charger_Type IS NULL THEN 'Charger_Type' END, CASE WHEN Charger_rating IS NULL THEN 'Charger_rating' END, CASE WHEN Latitude IS NULL THEN 'Latitude' END, CASE WHEN Longitude IS NULL THEN 'Longitude' END, CASE WHEN LGANAME IS NULL THEN 'LGANAME' END, CASE WHEN PCODE IS NULL THEN 'PCODE' END, CASE WHEN Source IS NULL THEN 'Source' END], x -> x IS NOT NULL) AS null_columns FROM site_records)
+GROUP BY null_columns
+"""
+
+DUPLICATE_ROWS_SQL = """
+SELECT 'all_columns' AS scope, (SELECT count(*) FROM site_records) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM site_records)) AS distinct_rows,
+       (SELECT count(*) FROM site_records) - (SELECT count(*) FROM (SELECT DISTINCT * FROM site_records)) AS extra_copies
+UNION ALL
+SELECT 'source_columns', (SELECT count(*) FROM site_records),
+       (SELECT count(*) FROM (SELECT DISTINCT OBJECTID, Station_name, Station_address, Operator, Number_of_plugs, Charger_Type, Charger_rating, Latitude, Longitude, LGANAME, PCODE, Source FROM site_records)),
+       (SELECT count(*) FROM site_records)
+         - (SELECT count(*) FROM (SELECT DISTINCT OBJECTID, Station_name, Station_address, Operator, Number_of_plugs, Charger_Type, Charger_rating, Latitude, Longitude, LGANAME, PCODE, Source FROM site_records))
+"""

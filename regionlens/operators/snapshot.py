@@ -136,3 +136,58 @@ def landing_duplicates(records: DataFrame) -> DataFrame:
         "batch_count",
         "conflicting_lines",
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) stating what
+# current_snapshot, late_file_audit and landing_duplicates return.
+CURRENT_SNAPSHOT_SQL = """
+WITH files AS (
+  SELECT file_name, max(retrieved_at) AS retrieved_at,
+         regexp_replace(file_name, '_[0-9]{6}\\.csv$', '') AS feed
+  FROM site_records GROUP BY file_name
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY feed ORDER BY retrieved_at DESC, file_name DESC) AS rn
+  FROM files
+), lines AS (
+  SELECT r.*, row_number() OVER (PARTITION BY r.file_name, r.line_number ORDER BY r.batch_id) AS k
+  FROM site_records r JOIN ranked c ON c.file_name = r.file_name AND c.rn = 1
+)
+SELECT regexp_replace(file_name, '_[0-9]{6}\\.csv$', '') AS feed, file_name, line_number, retrieved_at,
+       OBJECTID, Station_name, Station_address, Operator, Number_of_plugs, Charger_Type, Charger_rating,
+       Latitude, Longitude, LGANAME, PCODE, Source
+FROM lines WHERE k = 1
+"""
+
+LATE_FILE_AUDIT_SQL = """
+WITH files AS (
+  SELECT file_name, regexp_replace(file_name, '_[0-9]{6}\\.csv$', '') AS feed,
+         max(retrieved_at) AS retrieved_at, min(batch_id) AS first_batch_id,
+         count(DISTINCT line_number) AS line_count
+  FROM site_records GROUP BY file_name
+), newer AS (
+  SELECT a.file_name, b.file_name AS newer_file, b.retrieved_at AS newer_at
+  FROM files a JOIN files b ON a.feed = b.feed AND a.file_name <> b.file_name
+   AND b.retrieved_at > a.retrieved_at AND b.first_batch_id < a.first_batch_id
+), best AS (
+  SELECT file_name, arg_max(newer_file, (newer_at, newer_file)) AS superseded_by
+  FROM newer GROUP BY file_name
+)
+SELECT f.file_name, f.feed, f.retrieved_at, f.first_batch_id, b.superseded_by, f.line_count
+FROM files f JOIN best b USING (file_name)
+"""
+
+LANDING_DUPLICATES_SQL = """
+WITH per_line AS (
+  SELECT file_name, line_number, count(*) AS copies,
+         count(DISTINCT (retrieved_at, OBJECTID, Station_name, Station_address, Operator, Number_of_plugs,
+                         Charger_Type, Charger_rating, Latitude, Longitude, LGANAME, PCODE, Source)) AS versions
+  FROM site_records GROUP BY file_name, line_number
+), batches AS (
+  SELECT file_name, count(DISTINCT batch_id) AS batch_count FROM site_records GROUP BY file_name
+)
+SELECT p.file_name, sum(copies)::BIGINT AS landed_rows, count(*) AS distinct_lines,
+       (sum(copies) - count(*))::BIGINT AS extra_copies, b.batch_count,
+       count(*) FILTER (WHERE versions > 1) AS conflicting_lines
+FROM per_line p JOIN batches b USING (file_name)
+GROUP BY p.file_name, b.batch_count
+"""

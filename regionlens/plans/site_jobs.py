@@ -95,3 +95,8 @@ def late_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.landing_duplicates(site_records(spark, data_dir))
+
+
+def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.changes import snapshot_changes as changes
+    return changes(all_clean_sites(spark, data_dir))

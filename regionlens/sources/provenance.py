@@ -88,3 +88,13 @@ def select_current_resource(catalogue: DataFrame) -> DataFrame:
         F.col("c.pos").cast("int").alias("position"), F.col("c.r.id").alias("resource_id"),
         F.col("c.r.name").alias("resource_name"), F.col("c.r.format").alias("resource_format"),
         strip_ws(F.col("c.r.url")).alias("url"))
+
+
+# Reference SQL (DuckDB dialect) for the file manifest.
+FILE_MANIFEST_SQL = """
+SELECT download_id, path, regexp_extract(path, '([^/]*)$', 1) AS file_name,
+       CASE WHEN contains(regexp_extract(path, '([^/]*)$', 1), '.')
+            THEN lower(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '\\.([^.]*)$', 1)) END AS extension,
+       octet_length(content)::BIGINT AS size_bytes, sha256(content) AS sha256, modified_at
+FROM downloads
+"""
