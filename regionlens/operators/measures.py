@@ -45,12 +45,13 @@ def report_fact(enriched: DataFrame) -> DataFrame:
     return df.select(*REPORT_FACT_COLUMNS)
 
 
-def dimension_values(is_upcoming=F.col("is_upcoming")) -> list:
+def dimension_values() -> list:
     """(dimension name, value text) of every selectable dimension.
 
     'charger_type' selects through the type dimension, keyed by the display
     type; 'is_upcoming' compares the text 'true' or 'false'.
     """
+    is_upcoming = F.col("is_upcoming")
     return [
         ("gcc_name", F.col("gcc_name")),
         ("sa4_code", F.col("sa4_code")),

@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from ..functions.text import strip_ws
 from ..sources.tables import SOURCE_COLUMNS
@@ -137,7 +138,7 @@ def colocation_summary(sites: DataFrame) -> DataFrame:
         joined("charger_type").alias("charger_types"))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def casefold(s: pd.Series) -> pd.Series:
     """Unicode case folding (a per-value helper over distinct labels only)."""
     return s.map(lambda v: v.casefold() if isinstance(v, str) else None)
@@ -258,7 +259,7 @@ UNION ALL SELECT 16 AS position, 'Source' AS column_name, count(*) AS rows, coun
 
 MISSINGNESS_PATTERNS_SQL = """
 SELECT null_columns, len(null_columns)::INTEGER AS null_column_count, count(*) AS row_count
-FROM (SELECT list_filter([CASE WHEN OBJECTID IS NULL THEN 'OBJECTID' END, CASE WHEN Station_name IS NULL THEN 'Station_name' END, CASE WHEN Station_address IS NULL THEN 'Station_address' END, CASE WHEN Operator IS NULL THEN 'Operator' END, CASE WHEN Number_of_plugs IS NULL THEN 'Number_of_plugs' END, CASE WHEN Charger_Type IS NULL THEN 'Charger_Type' END, CASE WHEN Charger_rating IS NULL THEN 'Charger_rating' END, CASE WHEN Latitude IS NULL THEN 'Latitude' END, CASE WHEN Longitude IS NULL THEN 'Longitude' END, CASE WHEN LGANAME IS NULL THEN 'LGANAME' END, CASE WHEN PCODE IS NULL THEN 'PCODE' END, CASE WHEN Source IS NULL THEN 'Source' END], x -> x IS NOT NULL) AS null_columns FROM site_records)
+FROM (SELECT list_filter([CASE WHEN OBJECTID IS NULL THEN 'OBJECTID' END, CASE WHEN Station_name IS NULL THEN 'Station_name' END, CASE WHEN Station_address IS NULL THEN 'Station_address' END, CASE WHEN Operator IS NULL THEN 'Operator' END, CASE WHEN Number_of_plugs IS NULL THEN 'Number_of_plugs' END, CASE WHEN Charger_Type IS NULL THEN 'Charger_Type' END, CASE WHEN Charger_rating IS NULL THEN 'Charger_rating' END, CASE WHEN Latitude IS NULL THEN 'Latitude' END, CASE WHEN Longitude IS NULL THEN 'Longitude' END, CASE WHEN LGANAME IS NULL THEN 'LGANAME' END, CASE WHEN PCODE IS NULL THEN 'PCODE' END, CASE WHEN Source IS NULL THEN 'Source' END], lambda x: x IS NOT NULL) AS null_columns FROM site_records)
 GROUP BY null_columns
 """
 

@@ -21,6 +21,7 @@ def site_lines(spark, rows, file_name="sites_001_202601.csv", retrieved_at=T0, b
 
 
 def box(xmin, ymin, xmax, ymax):
+    xmin, ymin, xmax, ymax = (float(v) for v in (xmin, ymin, xmax, ymax))
     return [[{"x": xmin, "y": ymin}, {"x": xmax, "y": ymin}, {"x": xmax, "y": ymax},
              {"x": xmin, "y": ymax}, {"x": xmin, "y": ymin}]]
 
