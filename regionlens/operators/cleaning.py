@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.numbers import parse_decimal
-from ..functions.text import collapse_ws, nullif_empty, replace_exact, strip_ws
+from ..functions.text import WS, collapse_ws, nullif_empty, replace_exact, strip_ws
 from ..sources.tables import SOURCE_COLUMNS, require_columns
 
 LINE_KEY = ["file_name", "line_number"]
@@ -45,10 +45,10 @@ FLAG_COLUMNS = [
 # Patterns of the cleaning rules (Java regular expressions).
 LOCALITY_ONLY_ADDRESS = r"^[A-Za-z .'-]+,\s*[0-9]{4}$"
 FIRST_FOUR_DIGITS = r"([0-9]{4})"
-ADDRESS_POSTCODE = r"\b([0-9]{4})\b(?:,\p{IsWhite_Space}*Australia)?\p{IsWhite_Space}*$"
+ADDRESS_POSTCODE = r"\b([0-9]{4})\b(?:," + WS + "*Australia)?" + WS + "*$"
 SIMPLE_POWER = r"(?i)^([0-9]+(?:\.[0-9]+)?)\s*(?:kW)?$"
-COMPLEX_RATING = r"(?i)[0-9]+\p{IsWhite_Space}*x\p{IsWhite_Space}*[0-9]+\p{IsWhite_Space}*kW"
-POWER_VALUE = r"(?i)([0-9]+(?:\.[0-9]+)?)\p{IsWhite_Space}*kW"
+COMPLEX_RATING = "(?i)[0-9]+" + WS + "*x" + WS + "*[0-9]+" + WS + "*kW"
+POWER_VALUE = r"(?i)([0-9]+(?:\.[0-9]+)?)" + WS + "*kW"
 LONG_LIMIT = 9.2e18
 
 
@@ -56,90 +56,48 @@ def _c(name: str):
     return F.col(name)
 
 
-def text_columns(
-    aliases: dict[str, str] = config.OPERATOR_ALIASES,
-    relabel: dict[str, str] = config.OPERATOR_RELABEL,
-) -> dict:
-    """Cleaned text fields, the operator labels and the address flag."""
-    address = F.regexp_replace(collapse_ws(_c("Station_address")), r"^[ ,]+|[ ,]+$", "")
-    operator = replace_exact(collapse_ws(_c("Operator")), relabel)
+def base_columns() -> dict:
+    """Stage 1: each raw field is normalised or parsed exactly once."""
     return {
         "station_name": collapse_ws(_c("Station_name")),
-        "station_address": address,
+        "_address": collapse_ws(_c("Station_address")),
         "source": collapse_ws(_c("Source")),
-        "operator": operator,
+        "_operator": collapse_ws(_c("Operator")),
         "lga_name": collapse_ws(_c("LGANAME")),
-        "operator_standardised": replace_exact(operator, aliases),
-        "address_needs_review": F.coalesce(address.rlike(LOCALITY_ONLY_ADDRESS), F.lit(False)),
-    }
-
-
-def postcode_columns() -> dict:
-    """Recorded and address postcodes and their conflict flag.
-
-    Needs the cleaned station_address column to be present.
-    """
-    postcode = nullif_empty(F.regexp_extract(strip_ws(_c("PCODE")), FIRST_FOUR_DIGITS, 1))
-    address_postcode = nullif_empty(
-        F.regexp_extract(_c("station_address"), ADDRESS_POSTCODE, 1)
-    )
-    return {
-        "postcode": postcode,
-        "address_postcode": address_postcode,
-        "postcode_conflict": F.coalesce(postcode != address_postcode, F.lit(False)),
+        "_type": F.upper(strip_ws(_c("Charger_Type"))),
+        "_rating": collapse_ws(_c("Charger_rating")),
+        "_pcode": strip_ws(_c("PCODE")),
+        "_plugs": parse_decimal(_c("Number_of_plugs")),
+        "latitude": parse_decimal(_c("Latitude")),
+        "longitude": parse_decimal(_c("Longitude")),
+        "_oid": strip_ws(_c("OBJECTID")),
     }
 
 
-def charger_columns() -> dict:
-    """AC/DC type, upcoming status and parsed power with review flags."""
-    t = F.upper(strip_ws(_c("Charger_Type")))
-    raw = _c("Charger_rating")
-    r = collapse_ws(raw)
-    simple = nullif_empty(F.regexp_extract(r, SIMPLE_POWER, 1)).try_cast("double")
-    is_complex = F.coalesce(r.rlike(COMPLEX_RATING), F.lit(False))
-    values = F.transform(
-        F.regexp_extract_all(raw, F.lit(POWER_VALUE), 1), lambda v: v.try_cast("double")
-    )
+def text_columns(relabel: dict[str, str] = config.OPERATOR_RELABEL) -> dict:
+    """Stage 2: cleaned address and operator labels, parsed rating parts."""
     return {
-        "charger_type": F.when(t.isin("AC", "DC"), t),
-        "is_upcoming": t == F.lit("UPCOMING"),
-        "charger_power_kw": simple,
-        "charger_rating_is_complex": is_complex,
-        "charger_power_min_kw": F.when(is_complex, F.array_min(values)),
-        "charger_power_max_kw": F.when(is_complex, F.array_max(values)),
-        "charger_rating_needs_review": raw.isNotNull() & simple.isNull() & ~is_complex,
+        "station_address": F.regexp_replace(_c("_address"), r"^[ ,]+|[ ,]+$", ""),
+        "operator": replace_exact(_c("_operator"), relabel),
+        "_simple": nullif_empty(F.regexp_extract(_c("_rating"), SIMPLE_POWER, 1)).try_cast("double"),
+        "charger_rating_is_complex": F.coalesce(_c("_rating").rlike(COMPLEX_RATING), F.lit(False)),
+        "_values": F.transform(F.regexp_extract_all(_c("Charger_rating"), F.lit(POWER_VALUE), 1),
+                               lambda v: v.try_cast("double")),
     }
 
 
-def plug_columns() -> dict:
-    """Plug count as an integer when it is a positive whole number."""
-    v = parse_decimal(_c("Number_of_plugs"))
-    valid = v.isNotNull() & (v > 0) & (v % 1 == 0) & (v < LONG_LIMIT)
-    return {
-        "number_of_plugs": F.when(valid, v.cast("long")),
-        "number_of_plugs_invalid": ~F.coalesce(valid, F.lit(False)),
-    }
-
-
-def coordinate_columns() -> dict:
-    """Parsed coordinates with invalid and hemisphere-suspicious flags."""
-    lat = parse_decimal(_c("Latitude"))
-    lon = parse_decimal(_c("Longitude"))
-    invalid = (
-        lat.isNull() | lon.isNull() | ~lat.between(-90.0, 90.0) | ~lon.between(-180.0, 180.0)
-    )
-    suspicious = F.coalesce(lat >= 0, F.lit(False)) | F.coalesce(lon <= 0, F.lit(False))
-    return {
-        "latitude": lat,
-        "longitude": lon,
-        "coordinate_invalid": invalid,
-        "coordinate_direction_suspicious": suspicious,
-    }
-
-
-def raw_columns() -> dict:
-    """Source text kept unchanged next to the cleaned values."""
-    oid = strip_ws(_c("OBJECTID"))
+def derived_columns(aliases: dict[str, str] = config.OPERATOR_ALIASES) -> dict:
+    """Stage 3: flags and values that read the stage-2 columns."""
+    address = _c("station_address")
+    postcode = nullif_empty(F.regexp_extract(_c("_pcode"), FIRST_FOUR_DIGITS, 1))
+    address_postcode = nullif_empty(F.regexp_extract(address, ADDRESS_POSTCODE, 1))
+    t = _c("_type")
+    is_complex = _c("charger_rating_is_complex")
+    simple = _c("_simple")
+    v = _c("_plugs")
+    valid_plugs = v.isNotNull() & (v > 0) & (v % 1 == 0) & (v < LONG_LIMIT)
+    lat, lon = _c("latitude"), _c("longitude")
+    oid = _c("_oid")
     return {
         "source_object_id": F.when(oid != "", oid.try_cast("long")),
         "operator_raw": _c("Operator"),
@@ -147,17 +105,39 @@ def raw_columns() -> dict:
         "charger_rating_raw": _c("Charger_rating"),
         "lga_name_raw": _c("LGANAME"),
         "postcode_raw": _c("PCODE"),
+        "operator_standardised": replace_exact(_c("operator"), aliases),
+        "address_needs_review": F.coalesce(address.rlike(LOCALITY_ONLY_ADDRESS), F.lit(False)),
+        "postcode": postcode,
+        "address_postcode": address_postcode,
+        "postcode_conflict": F.coalesce(postcode != address_postcode, F.lit(False)),
+        "charger_type": F.when(t.isin("AC", "DC"), t),
+        "is_upcoming": t == F.lit("UPCOMING"),
+        "charger_power_kw": simple,
+        "charger_power_min_kw": F.when(is_complex, F.array_min("_values")),
+        "charger_power_max_kw": F.when(is_complex, F.array_max("_values")),
+        "charger_rating_needs_review": _c("Charger_rating").isNotNull() & simple.isNull() & ~is_complex,
+        "number_of_plugs": F.when(valid_plugs, v.cast("long")),
+        "number_of_plugs_invalid": ~F.coalesce(valid_plugs, F.lit(False)),
+        "coordinate_invalid": (lat.isNull() | lon.isNull() | ~lat.between(-90.0, 90.0)
+                               | ~lon.between(-180.0, 180.0)),
+        "coordinate_direction_suspicious": (F.coalesce(lat >= 0, F.lit(False))
+                                            | F.coalesce(lon <= 0, F.lit(False))),
     }
 
 
+TEMP_COLUMNS = ["_address", "_operator", "_type", "_rating", "_pcode", "_plugs", "_oid", "_simple", "_values"]
+
+
 def row_rules(lines: DataFrame) -> DataFrame:
-    """Apply every row-level rule; group-wise flags are added separately."""
+    """Apply every row-level rule; group-wise flags are added separately.
+
+    Rules run in three projections so that each raw field is normalised
+    once and later rules read the stored value instead of re-running the
+    expressions that produced it.
+    """
     require_columns(lines, SOURCE_COLUMNS, "site lines")
-    df = lines.withColumns(raw_columns()).withColumns(text_columns())
-    df = df.withColumns(postcode_columns())
-    df = df.withColumns(charger_columns())
-    df = df.withColumns(plug_columns())
-    return df.withColumns(coordinate_columns())
+    df = lines.withColumns(base_columns()).withColumns(text_columns()).withColumns(derived_columns())
+    return df.drop(*TEMP_COLUMNS)
 
 
 def plug_fences(df: DataFrame) -> DataFrame:

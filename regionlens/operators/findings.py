@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.numbers import round_half_away, safe_div
+from ..functions.rows import attach, combine
 from .gold import assigned, is_dc, is_existing
 
 
@@ -20,10 +21,6 @@ def existing_sites(enriched: DataFrame) -> DataFrame:
     return assigned(enriched).filter(is_existing())
 
 
-def _one(df: DataFrame) -> DataFrame:
-    return df.withColumn("_one", F.lit(1))
-
-
 def focus_region_coverage(enriched: DataFrame, rates: DataFrame,
                           focus: str = config.FOCUS_REGION) -> DataFrame:
     """Existing DC share and DC per 10,000 residents, focus region vs state."""
@@ -121,10 +118,8 @@ FINDINGS_COLUMNS = [
 def findings(enriched: DataFrame, rates: DataFrame, focus: str = config.FOCUS_REGION,
              k: int = config.TOP_K) -> DataFrame:
     """The published one-row findings under their published names."""
-    f = _one(focus_region_coverage(enriched, rates, focus))
-    g = _one(group_share_gap(enriched))
-    t = _one(top_k_concentration(enriched, k))
-    row = f.join(g, "_one").join(t, "_one")
+    row = combine(focus_region_coverage(enriched, rates, focus), group_share_gap(enriched),
+                  top_k_concentration(enriched, k))
     return row.select(
         F.col("state_locations").alias("existing_locations"),
         F.col("state_dc").alias("dc_locations"),
@@ -158,16 +153,13 @@ def pct(v):
 def finding_labels(enriched: DataFrame, rates: DataFrame, focus: str = config.FOCUS_REGION,
                    k: int = config.TOP_K) -> DataFrame:
     """The three dashboard sentences, from the unfiltered fact."""
-    f = _one(focus_region_coverage(enriched, rates, focus))
-    g = _one(group_share_gap(enriched))
     top = top_operators(enriched, k, include_null=False)
     names = top.agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rank", "operator_standardised"))),
                                  lambda s: s["operator_standardised"]), ", ").alias("names"),
         F.sum("locations").alias("top_sum"))
     ex = existing_sites(enriched).agg(F.count(F.lit(1)).alias("existing"))
-    t = _one(names).join(_one(ex), "_one")
-    row = f.join(g, "_one").join(t, "_one")
+    row = combine(focus_region_coverage(enriched, rates, focus), group_share_gap(enriched), names, ex)
     return row.select(
         F.concat(fixed(F.col("focus_dc_per_10000"), 2), F.lit(" DC / 10k residents; "),
                  pct(F.col("relative_dc_per_capita")), F.lit(" of NSW rate")).alias("focus_label"),
@@ -183,7 +175,7 @@ def finding_labels(enriched: DataFrame, rates: DataFrame, focus: str = config.FO
 def regions_below_state_rate(enriched: DataFrame, rates: DataFrame) -> DataFrame:
     """Regions whose existing DC rate is below the state rate (ratio of sums)."""
     state = focus_region_coverage(enriched, rates).select(F.col("state_dc_per_10000").alias("state_rate"))
-    df = _one(rates).join(_one(state), "_one")
+    df = attach(rates, state)
     df = df.filter(F.col("dc_locations_per_10000_residents") < F.col("state_rate"))
     return df.select(
         "sa4_code", "sa4_name", "gcc_name",

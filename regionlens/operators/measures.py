@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.numbers import safe_div
+from ..functions.rows import attach
 from .gold import assigned
 from .ordering import positions
 from .regions import checked_broadcast
@@ -34,6 +35,7 @@ REPORT_FACT_COLUMNS = [
 CELL_KEYS = ["sa4_code", "sa4_name", "gcc_code", "gcc_name", "charger_type_display",
              "operator_standardised", "is_upcoming"]
 CELL_MEASURES = ["n", "plugs_sum", "power_sum", "power_n", "power_max"]
+ANY = "*"  # pseudo dimension and value matched by every row
 
 
 def report_fact(enriched: DataFrame) -> DataFrame:
@@ -92,22 +94,23 @@ def select_rows(rows: DataFrame, selections: DataFrame, dims: list, ignore: tupl
     if only is not None:
         keep = keep & F.col("dimension").isin(*only)
     sel = selections.filter(keep).select("scenario", "dimension", "value").distinct()
+    # A scenario left without selections selects through a pseudo dimension
+    # that every row carries, so all scenarios use the same equi-join.
+    bare = scenarios(selections).join(sel.select("scenario"), "scenario", "left_anti")
+    sel = sel.unionByName(bare.select("scenario", F.lit(ANY).alias("dimension"), F.lit(ANY).alias("value")))
     needed = sel.groupBy("scenario").agg(F.count_distinct("dimension").alias("_need"))
-    scen = scenarios(selections).join(needed, "scenario", "left").fillna({"_need": 0})
     cols = rows.columns
     long = rows.select(*cols, F.explode(F.array(*[
-        F.struct(F.lit(d).alias("dimension"), v.alias("value")) for d, v in dims])).alias("_d"))
+        F.struct(F.lit(d).alias("dimension"), v.alias("value")) for d, v in [*dims, (ANY, F.lit(ANY))]])).alias("_d"))
     long = long.select(*cols, "_d.dimension", "_d.value")
     hit = long.join(checked_broadcast(sel), ["dimension", "value"]) \
         .groupBy("scenario", *cols).agg(F.count_distinct("dimension").alias("_got"))
-    matched = hit.join(scen, "scenario").filter(F.col("_got") == F.col("_need")).select("scenario", *cols)
-    everything = scen.filter(F.col("_need") == 0).select("scenario", F.lit(1).alias("_one"))
-    all_rows = rows.withColumn("_one", F.lit(1)).join(F.broadcast(everything), "_one").select("scenario", *cols)
-    return matched.unionByName(all_rows)
+    return hit.join(needed, "scenario").filter(F.col("_got") == F.col("_need")).select("scenario", *cols)
 
 
-def selected_cells(fact: DataFrame, selections: DataFrame, ignore: tuple = ()) -> DataFrame:
-    return select_rows(fact_cells(fact), selections, dimension_values(), ignore)
+def selected_cells(cells: DataFrame, selections: DataFrame, ignore: tuple = ()) -> DataFrame:
+    """(scenario, cell) pairs; `cells` is the output of fact_cells."""
+    return select_rows(cells, selections, dimension_values(), ignore)
 
 
 def _per_scenario(selections: DataFrame, pairs: DataFrame, *aggs) -> DataFrame:
@@ -115,8 +118,8 @@ def _per_scenario(selections: DataFrame, pairs: DataFrame, *aggs) -> DataFrame:
     return scenarios(selections).join(agg, "scenario", "left")
 
 
-def kpi_totals(fact: DataFrame, selections: DataFrame) -> DataFrame:
-    df = _per_scenario(selections, selected_cells(fact, selections),
+def kpi_totals(cells: DataFrame, selections: DataFrame) -> DataFrame:
+    df = _per_scenario(selections, selected_cells(cells, selections),
                        F.sum("n").alias("t"), F.sum("plugs_sum").alias("p"))
     return df.select(
         "scenario", F.coalesce(F.col("t"), F.lit(0)).cast("long").alias("total_charging_locations"),
@@ -124,16 +127,16 @@ def kpi_totals(fact: DataFrame, selections: DataFrame) -> DataFrame:
         safe_div(F.col("p"), F.col("t")).alias("avg_plugs_per_location"))
 
 
-def kpi_power(fact: DataFrame, selections: DataFrame) -> DataFrame:
-    df = _per_scenario(selections, selected_cells(fact, selections),
+def kpi_power(cells: DataFrame, selections: DataFrame) -> DataFrame:
+    df = _per_scenario(selections, selected_cells(cells, selections),
                        F.sum("power_sum").alias("s"), F.sum("power_n").alias("c"), F.max("power_max").alias("m"))
     return df.select("scenario", safe_div(F.col("s"), F.col("c")).alias("avg_charger_power_kw"),
                      F.col("m").alias("max_charger_power_kw"))
 
 
-def kpi_distinct(fact: DataFrame, selections: DataFrame) -> DataFrame:
+def kpi_distinct(cells: DataFrame, selections: DataFrame) -> DataFrame:
     op = F.col("operator_standardised")
-    df = _per_scenario(selections, selected_cells(fact, selections),
+    df = _per_scenario(selections, selected_cells(cells, selections),
                        F.count_distinct(F.when(op != "", op)).alias("o"),
                        F.count_distinct("sa4_code").alias("r"))
     return df.select("scenario", F.coalesce(F.col("o"), F.lit(0)).cast("long").alias("operator_count"),
@@ -144,10 +147,10 @@ def _existing():
     return F.coalesce(F.col("is_upcoming") == F.lit(False), F.lit(False))
 
 
-def kpi_status(fact: DataFrame, selections: DataFrame) -> DataFrame:
+def kpi_status(cells: DataFrame, selections: DataFrame) -> DataFrame:
     """Status counts; the status predicate replaces any status selection."""
     df = _per_scenario(
-        selections, selected_cells(fact, selections, ignore=("is_upcoming",)),
+        selections, selected_cells(cells, selections, ignore=("is_upcoming",)),
         F.sum(F.when(_existing(), F.col("n"))).alias("e"),
         F.sum(F.when(F.col("is_upcoming") == F.lit(True), F.col("n"))).alias("u"),
         F.sum(F.when(_existing() & (F.col("charger_type_display") == "DC"), F.col("n"))).alias("d"))
@@ -156,11 +159,11 @@ def kpi_status(fact: DataFrame, selections: DataFrame) -> DataFrame:
                      F.coalesce(F.col("d"), F.lit(0)).cast("long").alias("existing_dc_locations"))
 
 
-def kpi_type(fact: DataFrame, selections: DataFrame) -> DataFrame:
+def kpi_type(cells: DataFrame, selections: DataFrame) -> DataFrame:
     """AC and DC counts; the type predicate replaces a selection on the
     fact's display type, while one on the type dimension still applies."""
     d = F.col("charger_type_display")
-    df = _per_scenario(selections, selected_cells(fact, selections, ignore=("charger_type_display",)),
+    df = _per_scenario(selections, selected_cells(cells, selections, ignore=("charger_type_display",)),
                        F.sum(F.when(d == "AC", F.col("n"))).alias("a"),
                        F.sum(F.when(d == "DC", F.col("n"))).alias("c"))
     return df.select("scenario", F.coalesce(F.col("a"), F.lit(0)).cast("long").alias("ac_locations"),
@@ -180,9 +183,9 @@ def resident_population_measure(rates: DataFrame, selections: DataFrame) -> Data
     return df.select("scenario", F.col("p").cast("long").alias("resident_population"))
 
 
-def per_capita_rates(fact: DataFrame, rates: DataFrame, selections: DataFrame) -> DataFrame:
+def per_capita_rates(cells: DataFrame, rates: DataFrame, selections: DataFrame) -> DataFrame:
     """Existing and existing-DC sites per 10,000 residents, ratio of sums."""
-    s = kpi_status(fact, selections)
+    s = kpi_status(cells, selections)
     p = resident_population_measure(rates, selections)
     df = s.join(p, "scenario")
     pop = F.when(F.col("resident_population") > 0, F.col("resident_population"))
@@ -191,15 +194,15 @@ def per_capita_rates(fact: DataFrame, rates: DataFrame, selections: DataFrame) -
                      safe_div(F.col("existing_dc_locations") * 10000.0, pop).alias("existing_dc_per_10000"))
 
 
-def measure_scenarios(fact: DataFrame, rates: DataFrame, selections: DataFrame, labels: DataFrame) -> DataFrame:
+def measure_scenarios(cells: DataFrame, rates: DataFrame, selections: DataFrame, labels: DataFrame) -> DataFrame:
     """All report measures under every saved selection, one row each."""
-    parts = [kpi_totals(fact, selections), kpi_power(fact, selections), kpi_distinct(fact, selections),
-             kpi_status(fact, selections).drop("existing_dc_locations"), kpi_type(fact, selections),
-             resident_population_measure(rates, selections), per_capita_rates(fact, rates, selections)]
+    parts = [kpi_totals(cells, selections), kpi_power(cells, selections), kpi_distinct(cells, selections),
+             kpi_status(cells, selections).drop("existing_dc_locations"), kpi_type(cells, selections),
+             resident_population_measure(rates, selections), per_capita_rates(cells, rates, selections)]
     out = parts[0]
     for p in parts[1:]:
         out = out.join(p, "scenario")
-    out = out.withColumn("_one", F.lit(1)).join(F.broadcast(labels.withColumn("_one", F.lit(1))), "_one")
+    out = attach(out, labels)
     return out.select(
         "scenario", "total_charging_locations", "total_plugs", "avg_plugs_per_location",
         "avg_charger_power_kw", "max_charger_power_kw", "operator_count", "sa4_count",
@@ -208,18 +211,18 @@ def measure_scenarios(fact: DataFrame, rates: DataFrame, selections: DataFrame,
         "focus_label", "gap_label", "top_label")
 
 
-def top_n_in_selection(fact: DataFrame, selections: DataFrame, n: int = config.TOP_N_SELECTION) -> DataFrame:
+def top_n_in_selection(cells: DataFrame, selections: DataFrame, n: int = config.TOP_N_SELECTION) -> DataFrame:
     """Operators with most selected sites per scenario, ties at the cut kept."""
-    pairs = selected_cells(fact, selections).filter(F.col("operator_standardised").isNotNull())
+    pairs = selected_cells(cells, selections).filter(F.col("operator_standardised").isNotNull())
     counts = pairs.groupBy("scenario", "operator_standardised").agg(F.sum("n").cast("long").alias("site_count"))
     w = Window.partitionBy("scenario").orderBy(F.desc("site_count"))
     ranked = counts.withColumn("rank", F.rank().over(w).cast("int"))
     return ranked.filter(F.col("rank") <= n)
 
 
-def ranked_breakdown(fact: DataFrame, rates: DataFrame, selections: DataFrame) -> DataFrame:
+def ranked_breakdown(cells: DataFrame, rates: DataFrame, selections: DataFrame) -> DataFrame:
     """Bar-chart breakdowns per scenario, ranked by value descending."""
-    pairs = selected_cells(fact, selections)
+    pairs = selected_cells(cells, selections)
     d = F.col("charger_type_display")
 
     def by(name, key, value, having=None, source=pairs):
@@ -250,10 +253,12 @@ def ranked_breakdown(fact: DataFrame, rates: DataFrame, selections: DataFrame) -
     return u.withColumn("rank", F.rank().over(w).cast("int"))
 
 
-def filtered_sites(fact: DataFrame, selections: DataFrame, ignore: tuple = ()) -> DataFrame:
+def filtered_sites(fact: DataFrame, selections: DataFrame, ignore: tuple = (),
+                   cells: DataFrame | None = None) -> DataFrame:
     """(scenario, fact row) for every selected site; the matched cells are
     the broadcast side of a join on the cell keys."""
-    pairs = selected_cells(fact, selections, ignore).select("scenario", *CELL_KEYS)
+    cells = fact_cells(fact) if cells is None else cells
+    pairs = selected_cells(cells, selections, ignore).select("scenario", *CELL_KEYS)
     pairs = checked_broadcast(pairs.select("scenario", *[F.col(k).alias("_c_" + k) for k in CELL_KEYS]))
     cond = None
     for k in CELL_KEYS:
@@ -263,9 +268,9 @@ def filtered_sites(fact: DataFrame, selections: DataFrame, ignore: tuple = ()) -
     return out.drop(*["_c_" + k for k in CELL_KEYS])
 
 
-def site_details(fact: DataFrame, selections: DataFrame) -> DataFrame:
+def site_details(fact: DataFrame, selections: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     """Nine fields of each selected site, numbered per scenario by display name."""
-    rows = filtered_sites(fact, selections).select(
+    rows = filtered_sites(fact, selections, cells=cells).select(
         "scenario", "file_name", "line_number", "station_display", "operator_standardised",
         "charger_type_display", "charger_power_kw", "number_of_plugs", "is_upcoming", "latitude",
         "longitude", "sa4_name")

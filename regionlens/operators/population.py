@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import config
+from ..functions.rows import combine
 from ..sources.tables import ValidationError
 
 REGION_SHEET = "Table 3"
@@ -181,9 +182,7 @@ def reconcile_population(population: DataFrame, cells: DataFrame, region_summary
         F.sum("resident_population").cast("long").alias("region_total"))
     dups = keys.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("duplicate_population_keys"))
     st = state_total(cells, state, year)
-    one = F.lit(1).alias("_one")
-    row = (totals.select("*", one).join(st.select("*", one), "_one")
-           .join(lacking.select("*", one), "_one").join(dups.select("*", one), "_one"))
+    row = combine(totals, st, lacking, dups)
     diff = F.col("region_total") - F.col("state_total")
     return row.select(
         "region_total", "state_total", diff.alias("difference"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+from ..functions.rows import attach
 from ..functions.text import strip_ws
 from ..sources.tables import SOURCE_COLUMNS
 from .cleaning import FLAG_COLUMNS
@@ -91,12 +92,12 @@ def histogram(sites: DataFrame, column: str = "number_of_plugs", bins: int = 20)
     same = F.col("a") == F.col("b")
     stats = stats.select(F.when(same, F.col("a") - 0.5).otherwise(F.col("a")).alias("lo"),
                          F.when(same, F.col("b") + 0.5).otherwise(F.col("b")).alias("hi"))
-    stats = stats.withColumn("w", (F.col("hi") - F.col("lo")) / bins).withColumn("_one", F.lit(1))
-    grid = stats.select("lo", "w", "_one", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    grid = grid.select("bin", "_one", (F.col("lo") + F.col("bin") * F.col("w")).alias("bin_start"),
+    stats = stats.withColumn("w", (F.col("hi") - F.col("lo")) / bins)
+    grid = stats.select("lo", "w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    grid = grid.select("bin", (F.col("lo") + F.col("bin") * F.col("w")).alias("bin_start"),
                        F.when(F.col("bin") == bins - 1, F.col("lo") + bins * F.col("w"))
                        .otherwise(F.col("lo") + (F.col("bin") + 1) * F.col("w")).alias("bin_end"))
-    j = vals.withColumn("_one", F.lit(1)).join(F.broadcast(stats), "_one")
+    j = attach(vals, stats)
     raw = F.least(F.greatest(F.floor((F.col("v") - F.col("lo")) / F.col("w")), F.lit(0)), F.lit(bins - 1)).cast("int")
     # Move values that floating-point division put across an edge back into
     # the bin whose [start, end) holds them.

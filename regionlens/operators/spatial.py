@@ -110,10 +110,12 @@ def _project_points(points: DataFrame) -> DataFrame:
 
 def _region_distances(ppts: DataFrame, pedges: DataFrame, radius: float) -> DataFrame:
     """Min distance per (point, region) over edges within `radius` metres,
-    found through metre bands of height `radius` (at most three per point)."""
-    e = checked_broadcast(banded(pedges, radius, "Y1", "Y2"))
+    found through metre bands of height max(radius, BAND_METRES), so a point
+    meets at most three bands and an edge is copied into few of them."""
+    h = max(radius, config.BAND_METRES)
+    e = checked_broadcast(banded(pedges, h, "Y1", "Y2"))
     q = ppts.withColumn("band", F.explode(F.sequence(
-        F.floor((F.col("PY") - radius) / radius), F.floor((F.col("PY") + radius) / radius))))
+        F.floor((F.col("PY") - radius) / h), F.floor((F.col("PY") + radius) / h))))
     j = q.join(e, "band").filter(
         (F.least("X1", "X2") <= F.col("PX") + radius) & (F.greatest("X1", "X2") >= F.col("PX") - radius)
         & (F.least("Y1", "Y2") <= F.col("PY") + radius) & (F.greatest("Y1", "Y2") >= F.col("PY") - radius)
@@ -137,7 +139,7 @@ def nearest_within(points: DataFrame, regions: DataFrame,
                    max_m: float = config.FALLBACK_MAX_METRES) -> DataFrame:
     """Nearest region per point among regions at most `max_m` metres away
     (inclusive); points with none are absent."""
-    dist = _region_distances(_project_points(points), projected_edges(regions), max(max_m, 1e-6))
+    dist = _region_distances(_project_points(points), projected_edges(regions), max_m)
     return _nearest_of(dist.filter(F.col("distance_m") <= max_m))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import cleaning, profiling, snapshot
 from ..sources import archives, provenance, site_files
 from ..sources.tables import read_table
-from .coverage_jobs import enriched
+from .inputs import Inputs
 from .site_jobs import current_clean_sites, site_records
 
 
@@ -67,11 +67,11 @@ def top_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_operators(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.approx_distinct_operators(enriched(spark, data_dir))
+    return profiling.approx_distinct_operators(Inputs(spark, data_dir).enriched)
 
 
 def approx_plug_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.approx_plug_quantiles(enriched(spark, data_dir))
+    return profiling.approx_plug_quantiles(Inputs(spark, data_dir).enriched)
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config
+from ..functions.rows import attach
+from ..operators import audits as A
 from ..operators import findings as FND
 from ..operators import gold as G
 from ..operators import population as P
 from ..operators import regions as R
 from ..operators import spatial as S
+from ..operators.snapshot import month_of
 from ..sources.tables import read_table
-from .site_jobs import all_clean_sites, current_clean_sites
+from .inputs import Inputs
+from .site_jobs import all_clean_sites
 
 KEY = ["file_name", "line_number"]
 ASSIGN_COLUMNS = [
@@ -24,31 +28,28 @@ ASSIGN_COLUMNS = [
 
 
 def regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.build_regions(read_table(spark, data_dir, "boundaries"))
+    return Inputs(spark, data_dir).regions
 
 
 def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current sites with a valid coordinate, assigned to regions."""
-    return S.assign_sites(current_clean_sites(spark, data_dir), regions(spark, data_dir))
+    return Inputs(spark, data_dir).enriched
 
 
 def population(spark: SparkSession, data_dir: str, strict: bool = True) -> DataFrame:
-    return P.build_population(read_table(spark, data_dir, "population_cells"),
-                              read_table(spark, data_dir, "crosswalk"),
-                              regions(spark, data_dir), strict=strict)
+    return Inputs(spark, data_dir).population(strict)
 
 
 def rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.region_population_rates(enriched(spark, data_dir), population(spark, data_dir))
+    return Inputs(spark, data_dir).rates
 
 
 def build_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regions(spark, data_dir)
+    return R.build_regions(read_table(spark, data_dir, "boundaries"))
 
 
 def validate_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = read_table(spark, data_dir, "boundaries")
-    return R.validate_regions(R.study_regions(b))
+    return R.validate_regions(R.study_regions(read_table(spark, data_dir, "boundaries")))
 
 
 def geometry_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,17 +57,19 @@ def geometry_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enriched(spark, data_dir).select(*ASSIGN_COLUMNS)
+    sites = Inputs(spark, data_dir)
+    return S.assign_sites(sites.current_sites, sites.regions).select(*ASSIGN_COLUMNS)
 
 
 def make_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.points_table(current_clean_sites(spark, data_dir))
+    return S.points_table(Inputs(spark, data_dir).current_sites)
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current lines kept out of assignment or left unassigned, by reason."""
-    sites = current_clean_sites(spark, data_dir)
-    pts = S.assign_points(S.site_points(sites), regions(spark, data_dir)) \
+    i = Inputs(spark, data_dir)
+    sites = i.current_sites
+    pts = S.assign_points(S.site_points(sites), i.regions) \
         .withColumnRenamed("x", "longitude").withColumnRenamed("y", "latitude")
     joined = sites.join(pts.select("longitude", "latitude", "status"), ["longitude", "latitude"], "left")
     reason = F.when(F.col("coordinate_invalid"), F.lit("invalid_coordinate")).otherwise(F.col("status"))
@@ -78,36 +81,33 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    from ..operators.audits import validate_assignment as va
-    return va(enriched(spark, data_dir))
+    return A.validate_assignment(enriched(spark, data_dir))
 
 
 def match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    from ..operators.audits import match_audit as ma
-    return ma(enriched(spark, data_dir))
+    return A.match_audit(enriched(spark, data_dir))
 
 
-def _outside_points(spark, data_dir):
-    sites = current_clean_sites(spark, data_dir)
-    reg = regions(spark, data_dir)
-    pts = S.site_points(sites)
-    inside = S.containment(pts, reg).filter(F.col("within")).select("x", "y").distinct()
-    return sites, reg, pts.join(inside, ["x", "y"], "left_anti")
+def _strictly_outside(points: DataFrame, reg: DataFrame) -> DataFrame:
+    inside = S.containment(points, reg).filter(F.col("within")).select("x", "y").distinct()
+    return points.join(inside, ["x", "y"], "left_anti")
 
 
 def nearest_region_unbounded(spark: SparkSession, data_dir: str) -> DataFrame:
-    sites, reg, outside = _outside_points(spark, data_dir)
-    near = S.nearest_unbounded(outside, reg).withColumnRenamed("x", "longitude").withColumnRenamed("y", "latitude")
-    valid = sites.filter(~F.col("coordinate_invalid"))
+    i = Inputs(spark, data_dir)
+    outside = _strictly_outside(S.site_points(i.current_sites), i.regions)
+    near = S.nearest_unbounded(outside, i.regions).withColumnRenamed("x", "longitude") \
+        .withColumnRenamed("y", "latitude")
+    valid = i.current_sites.filter(~F.col("coordinate_invalid"))
     return valid.join(near, ["longitude", "latitude"]).select(*KEY, "sa4_code", "distance_m", "tie_count")
 
 
 def unmatched_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    e = enriched(spark, data_dir).filter(F.col("sa4_match_method").isNull())
+    i = Inputs(spark, data_dir)
+    e = i.enriched.filter(F.col("sa4_match_method").isNull())
     pts = e.select(F.col("longitude").alias("x"), F.col("latitude").alias("y")).distinct()
     # Points inside several regions have no nearest region; the join leaves them null.
-    inside = S.containment(pts, regions(spark, data_dir)).filter(F.col("within")).select("x", "y").distinct()
-    near = S.nearest_unbounded(pts.join(inside, ["x", "y"], "left_anti"), regions(spark, data_dir))
+    near = S.nearest_unbounded(_strictly_outside(pts, i.regions), i.regions)
     near = near.select(F.col("x").alias("longitude"), F.col("y").alias("latitude"),
                        F.col("sa4_code").alias("nearest_sa4_code"), "distance_m", "tie_count")
     return e.join(near, ["longitude", "latitude"], "left").select(
@@ -115,10 +115,10 @@ def unmatched_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boundary_inclusive_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    e = enriched(spark, data_dir).filter(
-        ~F.coalesce(F.col("sa4_match_method") == config.METHOD_WITHIN, F.lit(False)))
+    i = Inputs(spark, data_dir)
+    e = i.enriched.filter(~F.coalesce(F.col("sa4_match_method") == config.METHOD_WITHIN, F.lit(False)))
     pts = e.select(F.col("longitude").alias("x"), F.col("latitude").alias("y")).distinct()
-    m = S.containment(pts, regions(spark, data_dir)).filter(F.col("inclusive"))
+    m = S.containment(pts, i.regions).filter(F.col("inclusive"))
     m = m.withColumnRenamed("x", "longitude").withColumnRenamed("y", "latitude")
     return e.join(m, ["longitude", "latitude"]).select(*KEY, "sa4_code", F.col("on_boundary"))
 
@@ -133,15 +133,14 @@ def parse_population_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells = read_table(spark, data_dir, "population_cells")
-    return P.validate_crosswalk(read_table(spark, data_dir, "crosswalk"), P.study_population(cells),
-                                regions(spark, data_dir))
+    i = Inputs(spark, data_dir)
+    return P.validate_crosswalk(i.table("crosswalk"), P.study_population(i.table("population_cells")), i.regions)
 
 
 def reconcile_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells = read_table(spark, data_dir, "population_cells")
-    return P.reconcile_population(population(spark, data_dir, strict=False), cells,
-                                  G.region_summary(enriched(spark, data_dir)))
+    i = Inputs(spark, data_dir)
+    return P.reconcile_population(i.population(strict=False), i.table("population_cells"),
+                                  G.region_summary(i.enriched))
 
 
 def region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,9 +164,10 @@ def region_population_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    e = enriched(spark, data_dir)
-    return G.reconcile_gold(current_clean_sites(spark, data_dir), regions(spark, data_dir), e,
-                            G.region_summary(e), G.group_summary(e), G.type_summary(e))
+    i = Inputs(spark, data_dir)
+    e = i.enriched
+    return G.reconcile_gold(i.current_sites, i.regions, e, G.region_summary(e), G.group_summary(e),
+                            G.type_summary(e))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,8 +181,8 @@ def baseline_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def focus_region_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    e = enriched(spark, data_dir)
-    return FND.focus_region_coverage(e, G.region_population_rates(e, population(spark, data_dir)))
+    i = Inputs(spark, data_dir)
+    return FND.focus_region_coverage(i.enriched, i.rates)
 
 
 def group_share_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,43 +198,36 @@ def top_k_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    e = enriched(spark, data_dir)
-    return FND.findings(e, G.region_population_rates(e, population(spark, data_dir)))
+    i = Inputs(spark, data_dir)
+    return FND.findings(i.enriched, i.rates)
 
 
 def finding_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    e = enriched(spark, data_dir)
-    return FND.finding_labels(e, G.region_population_rates(e, population(spark, data_dir)))
+    i = Inputs(spark, data_dir)
+    return FND.finding_labels(i.enriched, i.rates)
 
 
 def regions_below_state_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    e = enriched(spark, data_dir)
-    return FND.regions_below_state_rate(e, G.region_population_rates(e, population(spark, data_dir)))
+    i = Inputs(spark, data_dir)
+    return FND.regions_below_state_rate(i.enriched, i.rates)
 
 
 def operator_group_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return FND.operator_group_share(enriched(spark, data_dir))
 
 
-def export_density_rows(rates_df: DataFrame) -> DataFrame:
-    return rates_df.select(
-        "sa4_code", "sa4_name", "gcc_name", "resident_population", "population_year",
-        "existing_charging_location_count", "existing_dc_location_count",
-        "locations_per_10000_residents", "dc_locations_per_10000_residents").orderBy("sa4_code")
-
-
 def coverage_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly existing and existing-DC rates per region over every file."""
-    from ..operators.snapshot import month_of
-    reg = regions(spark, data_dir)
-    e = S.assign_sites(all_clean_sites(spark, data_dir), reg)
-    e = G.assigned(e).withColumn("month", month_of(F.col("file_name")))
+    i = Inputs(spark, data_dir)
+    e = G.assigned(S.assign_sites(all_clean_sites(spark, data_dir), i.regions))
+    e = e.withColumn("month", month_of(F.col("file_name")))
     counts = e.groupBy("month", "sa4_code").agg(
         F.count_if(G.is_existing()).alias("existing"),
-        F.count_if(G.is_existing() & G.is_dc()).alias("existing_dc"))
-    months = e.agg(F.collect_set("month").alias("months")).withColumn("_one", F.lit(1))
-    pop = population(spark, data_dir).select("sa4_code", "resident_population").withColumn("_one", F.lit(1))
-    grid = pop.join(months, "_one").select("sa4_code", "resident_population", F.explode("months").alias("month"))
+        F.count_if(G.is_existing() & G.is_dc()).alias("existing_dc")).checkpoint()
+    # Month list (one entry per month) from the small per-(month, region) counts.
+    months = counts.agg(F.collect_set("month").alias("months"))
+    pop = i.population().select("sa4_code", "resident_population")
+    grid = attach(pop, months).select("sa4_code", "resident_population", F.explode("months").alias("month"))
     out = grid.join(counts, ["month", "sa4_code"], "left").fillna({"existing": 0, "existing_dc": 0})
     return out.select(
         "month", "sa4_code", F.col("existing").cast("long"), F.col("existing_dc").cast("long"),

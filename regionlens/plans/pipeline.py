@@ -60,8 +60,10 @@ def check_inputs(spark: SparkSession, data_dir: str, run: "Run", reused: tuple =
     landed tables reuse no raw file, so mismatches elsewhere are reported,
     not fatal. The catalogue choice and archive audit are written alongside.
     """
-    status = provenance.verify_snapshot(read_table(spark, data_dir, "downloads"),
-                                        read_table(spark, data_dir, "sidecars"))
+    downloads = read_table(spark, data_dir, "downloads")
+    sinks.write_json_records(provenance.file_manifest(downloads).drop("download_id"),
+                             run.path("evidence", "file_manifest_json"))
+    status = provenance.verify_snapshot(downloads, read_table(spark, data_dir, "sidecars"))
     status = sinks.write_table(status, run.path("evidence", "input_verification"))
     if reused:
         bad = status.filter((F.col("status") == "mismatch") & F.col("path").isin(*reused)).collect()

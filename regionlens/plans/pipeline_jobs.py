@@ -43,23 +43,24 @@ def export_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density rows ordered by region code, also written as a CSV file."""
-    from .coverage_jobs import rates
     from ..sources import sinks
-    df = PL.export_density(rates(spark, data_dir))
+    from .inputs import Inputs
+    df = PL.export_density(Inputs(spark, data_dir).rates)
     sinks.write_sorted_csv(df, run_dir(spark, "density") + "/sa4_population_density_csv")
     return df
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from .coverage_jobs import enriched, population, regions
+    from .inputs import Inputs
     from .site_jobs import all_clean_sites
     records = read_table(spark, data_dir, "site_records")
-    e = enriched(spark, data_dir)
-    pop = population(spark, data_dir)
+    i = Inputs(spark, data_dir)
+    e = i.enriched
+    pop = i.population()
     gold = {"sa4_ev_summary": G.region_summary(e), "gcc_ev_summary": G.group_summary(e),
             "operator_ev_summary": G.operator_summary(e), "charger_type_summary": G.type_summary(e)}
     return PL.table_counts(records, all_clean_sites(spark, data_dir), snapshot.current_snapshot(records),
-                           regions(spark, data_dir), G.assigned(e), pop, gold)
+                           i.regions, G.assigned(e), pop, gold)
 
 
 def verify_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,81 +5,73 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import findings as FND
-from ..operators import gold as G
 from ..operators import measures as M
-from ..sources.tables import read_table
-from .coverage_jobs import enriched, population
-
-
-def fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.report_fact(enriched(spark, data_dir))
-
-
-def selections(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "selections")
-
-
-def _rates(spark, data_dir, e):
-    return G.region_population_rates(e, population(spark, data_dir))
+from .inputs import Inputs
 
 
 def report_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fact(spark, data_dir)
+    return Inputs(spark, data_dir).fact
 
 
 def filtered_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.filtered_sites(fact(spark, data_dir), selections(spark, data_dir)).select(
-        "scenario", "file_name", "line_number")
+    i = Inputs(spark, data_dir)
+    return M.filtered_sites(i.fact, i.selections, cells=i.cells).select("scenario", "file_name", "line_number")
 
 
 def kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.kpi_totals(fact(spark, data_dir), selections(spark, data_dir))
+    i = Inputs(spark, data_dir)
+    return M.kpi_totals(i.cells, i.selections)
 
 
 def kpi_power(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.kpi_power(fact(spark, data_dir), selections(spark, data_dir))
+    i = Inputs(spark, data_dir)
+    return M.kpi_power(i.cells, i.selections)
 
 
 def kpi_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.kpi_distinct(fact(spark, data_dir), selections(spark, data_dir))
+    i = Inputs(spark, data_dir)
+    return M.kpi_distinct(i.cells, i.selections)
 
 
 def kpi_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.kpi_status(fact(spark, data_dir), selections(spark, data_dir)).drop("existing_dc_locations")
+    i = Inputs(spark, data_dir)
+    return M.kpi_status(i.cells, i.selections).drop("existing_dc_locations")
 
 
 def kpi_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.kpi_type(fact(spark, data_dir), selections(spark, data_dir))
+    i = Inputs(spark, data_dir)
+    return M.kpi_type(i.cells, i.selections)
 
 
 def resident_population_measure(spark: SparkSession, data_dir: str) -> DataFrame:
-    e = enriched(spark, data_dir)
-    return M.resident_population_measure(_rates(spark, data_dir, e), selections(spark, data_dir))
+    i = Inputs(spark, data_dir)
+    return M.resident_population_measure(i.rates, i.selections)
 
 
 def per_capita_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    e = enriched(spark, data_dir)
-    return M.per_capita_rates(M.report_fact(e), _rates(spark, data_dir, e), selections(spark, data_dir))
+    i = Inputs(spark, data_dir)
+    return M.per_capita_rates(i.cells, i.rates, i.selections)
 
 
 def measure_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
-    e = enriched(spark, data_dir)
-    r = _rates(spark, data_dir, e)
-    return M.measure_scenarios(M.report_fact(e), r, selections(spark, data_dir), FND.finding_labels(e, r))
+    i = Inputs(spark, data_dir)
+    return M.measure_scenarios(i.cells, i.rates, i.selections, FND.finding_labels(i.enriched, i.rates))
 
 
 def top_n_in_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.top_n_in_selection(fact(spark, data_dir), selections(spark, data_dir))
+    i = Inputs(spark, data_dir)
+    return M.top_n_in_selection(i.cells, i.selections)
 
 
 def ranked_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    e = enriched(spark, data_dir)
-    return M.ranked_breakdown(M.report_fact(e), _rates(spark, data_dir, e), selections(spark, data_dir))
+    i = Inputs(spark, data_dir)
+    return M.ranked_breakdown(i.cells, i.rates, i.selections)
 
 
 def site_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.site_details(fact(spark, data_dir), selections(spark, data_dir))
+    i = Inputs(spark, data_dir)
+    return M.site_details(i.fact, i.selections, cells=i.cells)
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.distinct_values(fact(spark, data_dir))
+    return M.distinct_values(Inputs(spark, data_dir).fact)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import run_dir
 from ..streaming import current, ingest
-from .coverage_jobs import regions
+from .inputs import Inputs
 
 
 def _landing(data_dir: str) -> str:
@@ -25,5 +25,5 @@ def upsert_current_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current.streaming_region_counts(spark, _landing(data_dir), regions(spark, data_dir),
+    return current.streaming_region_counts(spark, _landing(data_dir), Inputs(spark, data_dir).regions,
                                            run_dir(spark, "region-counts"))

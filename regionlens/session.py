@@ -15,6 +15,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -31,9 +32,7 @@ def build_session(master: str | None = None, app_name: str = "regionlens",
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir` (required for writes)."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by all executors; "
@@ -45,3 +44,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of `job` under the shared folder."""
     return f"{shared_dir(spark)}/regionlens-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def use_shared_checkpoints(spark: SparkSession) -> str:
+    """Point `DataFrame.checkpoint()` at the shared folder of the session."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    d = shared_dir(spark)
+    sc.setCheckpointDir(d + "/checkpoints")
+    return sc.getCheckpointDir()

@@ -98,3 +98,24 @@ SELECT download_id, path, regexp_extract(path, '([^/]*)$', 1) AS file_name,
        octet_length(content)::BIGINT AS size_bytes, sha256(content) AS sha256, modified_at
 FROM downloads
 """
+
+# Reference SQL (DuckDB dialect) for the catalogue choice.
+SELECT_CURRENT_RESOURCE_SQL = """
+WITH res AS (
+  SELECT dataset_id, fetched_at,
+         from_json(json_extract(body, '$.result.resources'),
+                   '[{"id":"VARCHAR","name":"VARCHAR","format":"VARCHAR","url":"VARCHAR"}]') AS res
+  FROM catalogue
+), items AS (
+  SELECT dataset_id, fetched_at, generate_subscripts(res, 1) - 1 AS pos, unnest(res) AS r FROM res
+), ok AS (
+  SELECT dataset_id, fetched_at, min(pos) AS pos FROM items
+  WHERE lower(coalesce(r.format, '')) = 'csv' AND NOT contains(lower(coalesce(r.name, '')), 'not updated')
+  GROUP BY dataset_id, fetched_at
+)
+SELECT c.dataset_id, c.fetched_at, ok.pos IS NOT NULL AS found, ok.pos::INTEGER AS position,
+       i.r.id AS resource_id, i.r.name AS resource_name, i.r.format AS resource_format, trim(i.r.url) AS url
+FROM catalogue c
+LEFT JOIN ok ON ok.dataset_id = c.dataset_id AND ok.fetched_at = c.fetched_at
+LEFT JOIN items i ON i.dataset_id = ok.dataset_id AND i.fetched_at = ok.fetched_at AND i.pos = ok.pos
+"""

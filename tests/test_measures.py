@@ -39,17 +39,17 @@ def test_filtered_sites(spark):
 
 
 def test_kpis(spark):
-    t = as_dict(M.kpi_totals(fact(spark), selections(spark)))
+    t = as_dict(M.kpi_totals(M.fact_cells(fact(spark)), selections(spark)))
     assert (t["all"]["total_charging_locations"], t["all"]["total_plugs"]) == (4, 7)
     assert t["all"]["avg_plugs_per_location"] == 7 / 4
     assert (t["none"]["total_charging_locations"], t["none"]["total_plugs"], t["none"]["avg_plugs_per_location"]) \
         == (0, None, None)
-    s = as_dict(M.kpi_status(fact(spark), selections(spark)))
+    s = as_dict(M.kpi_status(M.fact_cells(fact(spark)), selections(spark)))
     assert (s["up"]["existing_locations"], s["up"]["upcoming_locations"]) == (2, 1)
-    k = as_dict(M.kpi_type(fact(spark), selections(spark)))
+    k = as_dict(M.kpi_type(M.fact_cells(fact(spark)), selections(spark)))
     assert (k["disp"]["ac_locations"], k["disp"]["dc_locations"]) == (1, 2)
     assert (k["dc"]["ac_locations"], k["dc"]["dc_locations"]) == (0, 2)
-    d = as_dict(M.kpi_distinct(fact(spark), selections(spark)))
+    d = as_dict(M.kpi_distinct(M.fact_cells(fact(spark)), selections(spark)))
     assert (d["all"]["operator_count"], d["all"]["sa4_count"]) == (2, 2)
     assert (d["none"]["operator_count"], d["none"]["sa4_count"]) == (0, 0)
 
@@ -60,7 +60,7 @@ def test_population_measure_ignores_type(spark):
     p = as_dict(M.resident_population_measure(rates, selections(spark)))
     assert p["all"]["resident_population"] == 400 and p["dc"]["resident_population"] == 400
     assert p["syd"]["resident_population"] == 100 and p["syd_dc"]["resident_population"] == 100
-    r = as_dict(M.per_capita_rates(fact(spark), rates, selections(spark)))
+    r = as_dict(M.per_capita_rates(M.fact_cells(fact(spark)), rates, selections(spark)))
     assert r["all"]["existing_per_10000"] == 2 * 10000 / 400
     assert r["all"]["existing_dc_per_10000"] == 1 * 10000 / 400
 
@@ -72,7 +72,7 @@ def test_site_details_positions(spark):
 
 
 def test_top_n_keeps_ties(spark):
-    out = M.top_n_in_selection(fact(spark), selections(spark), n=1).filter("scenario = 'two'").collect()
+    out = M.top_n_in_selection(M.fact_cells(fact(spark)), selections(spark), n=1).filter("scenario = 'two'").collect()
     assert {(r["operator_standardised"], r["rank"]) for r in out} == {("Op1", 1)}
-    out = M.top_n_in_selection(fact(spark), selections(spark), n=1).filter("scenario = 'dc'").collect()
+    out = M.top_n_in_selection(M.fact_cells(fact(spark)), selections(spark), n=1).filter("scenario = 'dc'").collect()
     assert {(r["operator_standardised"], r["rank"]) for r in out} == {("Op1", 1)}

@@ -11,7 +11,7 @@ from regionlens.operators import snapshot
 from regionlens.operators.population import PARSE_POPULATION_CELLS_SQL
 from regionlens.operators.profiling import DUPLICATE_ROWS_SQL, MISSINGNESS_PATTERNS_SQL, NULL_PROFILE_SQL
 from regionlens.plans import audit_jobs, coverage_jobs, site_jobs
-from regionlens.sources.provenance import FILE_MANIFEST_SQL
+from regionlens.sources.provenance import FILE_MANIFEST_SQL, SELECT_CURRENT_RESOURCE_SQL
 
 CASES = [
     ("current_snapshot", site_jobs.current_snapshot, snapshot.CURRENT_SNAPSHOT_SQL),
@@ -22,6 +22,7 @@ CASES = [
     ("duplicate_rows", audit_jobs.duplicate_rows, DUPLICATE_ROWS_SQL),
     ("file_manifest", audit_jobs.file_manifest, FILE_MANIFEST_SQL),
     ("parse_population_cells", coverage_jobs.parse_population_cells, PARSE_POPULATION_CELLS_SQL),
+    ("select_current_resource", audit_jobs.select_current_resource, SELECT_CURRENT_RESOURCE_SQL),
 ]
 TABLES = ["site_records", "downloads", "population_cells", "boundaries", "crosswalk", "sidecars", "catalogue",
           "selections"]
