@@ -75,7 +75,12 @@ def approx_plug_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return provenance.file_manifest(read_table(spark, data_dir, "downloads"))
+    """Manifest of every landed file, also written as JSON sidecar records."""
+    from ..session import run_dir
+    from ..sources import sinks
+    m = provenance.file_manifest(read_table(spark, data_dir, "downloads"))
+    sinks.write_json_records(m, run_dir(spark, "manifest") + "/file_manifest_json")
+    return m
 
 
 def verify_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

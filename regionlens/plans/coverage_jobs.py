@@ -45,7 +45,18 @@ def rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.build_regions(read_table(spark, data_dir, "boundaries"))
+    """Silver regions, validated, written with geometry and SRID and
+    verified to read back unchanged."""
+    from ..session import run_dir
+    from ..sources import sinks
+    from ..sources.tables import ValidationError
+    regions = R.build_regions(read_table(spark, data_dir, "boundaries"))
+    path = run_dir(spark, "silver-regions") + "/regions"
+    written = sinks.write_table(regions, path)
+    check = sinks.round_trip("regions", regions, written).first()
+    if not check["ok"]:
+        raise ValidationError(f"Silver regions do not round-trip: {check.asDict()}")
+    return written
 
 
 def validate_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,17 +68,26 @@ def geometry_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    sites = Inputs(spark, data_dir)
-    return S.assign_sites(sites.current_sites, sites.regions).select(*ASSIGN_COLUMNS)
+    """Enriched current sites (point geometry in SRID 4326) written under the
+    shared folder, with the quarantine and tie/unmatched report and the
+    assignment checks written beside them."""
+    from ..session import run_dir
+    from ..sources import sinks
+    i = Inputs(spark, data_dir)
+    out = run_dir(spark, "enriched-sites")
+    enriched = sinks.write_table(i.enriched.withColumn("srid", F.lit(config.POINT_SRID)), out + "/enriched_sites")
+    sinks.write_table(quarantine_summary(spark, data_dir, inputs=i), out + "/quarantine_report")
+    sinks.write_table(A.validate_assignment(enriched), out + "/assignment_checks")
+    return enriched.select(*ASSIGN_COLUMNS)
 
 
 def make_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.points_table(Inputs(spark, data_dir).current_sites)
 
 
-def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_summary(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Current lines kept out of assignment or left unassigned, by reason."""
-    i = Inputs(spark, data_dir)
+    i = inputs or Inputs(spark, data_dir)
     sites = i.current_sites
     pts = S.assign_points(S.site_points(sites), i.regions) \
         .withColumnRenamed("x", "longitude").withColumnRenamed("y", "latitude")
@@ -118,13 +138,27 @@ def boundary_inclusive_match(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     e = i.enriched.filter(~F.coalesce(F.col("sa4_match_method") == config.METHOD_WITHIN, F.lit(False)))
     pts = e.select(F.col("longitude").alias("x"), F.col("latitude").alias("y")).distinct()
-    m = S.containment(pts, i.regions).filter(F.col("inclusive"))
-    m = m.withColumnRenamed("x", "longitude").withColumnRenamed("y", "latitude")
-    return e.join(m, ["longitude", "latitude"]).select(*KEY, "sa4_code", F.col("on_boundary"))
+    m = S.containment(pts, i.regions).filter(F.col("inclusive")).select(
+        F.col("x").alias("longitude"), F.col("y").alias("latitude"),
+        F.col("sa4_code").alias("match_code"), "on_boundary")
+    return e.join(m, ["longitude", "latitude"]).select(*KEY, F.col("match_code").alias("sa4_code"), "on_boundary")
 
 
 def build_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    return population(spark, data_dir)
+    """Silver population, written with a provenance sidecar (matched regions
+    and state total)."""
+    import json
+    from ..session import run_dir
+    from ..sources import sinks
+    i = Inputs(spark, data_dir)
+    out = run_dir(spark, "silver-population")
+    pop = sinks.write_table(i.population(), out + "/population")
+    meta = pop.agg(F.count(F.lit(1)).alias("n"), F.sum("resident_population").alias("t")).first()
+    total = P.state_total(i.table("population_cells")).first()["state_total"]
+    sinks.write_text(spark, json.dumps({"matched_regions": int(meta["n"]), "region_total": int(meta["t"] or 0),
+                                        "state_total": None if total is None else int(total),
+                                        "population_year": config.POPULATION_YEAR}), out + "/population_provenance")
+    return pop
 
 
 def parse_population_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,19 @@ def current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    return all_clean_sites(spark, data_dir)
+    """Silver sites of every landed line, written as Parquet with a CSV copy
+    under the shared folder; fails when a line was dropped or duplicated."""
+    from ..session import run_dir
+    from ..sources import sinks
+    from ..sources.tables import ValidationError
+    records = site_records(spark, data_dir)
+    lines = snapshot.landed_lines(records)
+    out = sinks.write_table(cleaning.clean_site_lines(lines), run_dir(spark, "silver-sites") + "/sites",
+                            csv_copy=True)
+    expected = records.select("file_name", "line_number").distinct().count()
+    if out.count() != expected:
+        raise ValidationError(f"Silver sites hold {out.count()} rows for {expected} distinct lines")
+    return out
 
 
 def _rule_view(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
