@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.numbers import parse_decimal
+from ..session import use_shared_checkpoints
 from ..functions.text import WS, collapse_ws, nullif_empty, replace_exact, strip_ws
 from ..sources.tables import SOURCE_COLUMNS, require_columns
 
@@ -203,10 +204,16 @@ def group_flags(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_site_lines(lines: DataFrame) -> DataFrame:
+def clean_site_lines(lines: DataFrame, materialize: bool = True) -> DataFrame:
     """Silver sites from distinct landed lines (one row each, none dropped).
 
     `lines` must hold whole files: group-wise flags are computed per file.
+    The row-rule output feeds three group-wise branches and the final
+    join-back; it is checkpointed to the shared folder so the landed table
+    is scanned and de-duplicated once rather than once per branch.
     """
-    df = group_flags(row_rules(lines))
-    return df.select(*SILVER_COLUMNS)
+    rules = row_rules(lines)
+    if materialize:
+        use_shared_checkpoints(rules.sparkSession)
+        rules = rules.checkpoint()
+    return group_flags(rules).select(*SILVER_COLUMNS)

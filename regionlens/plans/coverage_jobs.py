@@ -253,7 +253,7 @@ def operator_group_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def coverage_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly existing and existing-DC rates per region over every file."""
     i = Inputs(spark, data_dir)
-    e = G.assigned(S.assign_sites(all_clean_sites(spark, data_dir), i.regions))
+    e = G.assigned(S.assign_sites(all_clean_sites(spark, data_dir).checkpoint(), i.regions))
     e = e.withColumn("month", month_of(F.col("file_name")))
     counts = e.groupBy("month", "sa4_code").agg(
         F.count_if(G.is_existing()).alias("existing"),

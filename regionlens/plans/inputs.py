@@ -38,7 +38,7 @@ class Inputs:
 
     @cached_property
     def current_sites(self) -> DataFrame:
-        return current_clean_sites(self.spark, self.data_dir)
+        return current_clean_sites(self.spark, self.data_dir).checkpoint()
 
     @cached_property
     def enriched(self) -> DataFrame:
