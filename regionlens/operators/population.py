@@ -193,7 +193,7 @@ def reconcile_population(population: DataFrame, cells: DataFrame, region_summary
     )
 
 
-# Reference SQL (DuckDB dialect) for parsing the region sheet.
+# Expected-result SQL (DuckDB dialect) for parsing the region sheet.
 PARSE_POPULATION_CELLS_SQL = """
 WITH t3 AS (SELECT * FROM population_cells WHERE sheet = 'Table 3'),
 head AS (

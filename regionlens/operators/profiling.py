@@ -236,7 +236,7 @@ def approx_plug_quantiles(enriched: DataFrame, accuracy: int = 10000) -> DataFra
                     F.col("q")[1].cast("long").alias("q50"), F.col("q")[2].cast("long").alias("q75"))
 
 
-# Reference SQL (DuckDB dialect) for the landed-table profiles.
+# Expected-result SQL (DuckDB dialect) for the landed-table profiles.
 NULL_PROFILE_SQL = """
 SELECT position::INTEGER AS position, column_name, rows, null_count, 100.0 * null_count / rows AS null_pct FROM (
 SELECT 1 AS position, 'batch_id' AS column_name, count(*) AS rows, count(*) FILTER (WHERE batch_id IS NULL) AS null_count FROM site_records

@@ -138,7 +138,7 @@ def landing_duplicates(records: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, tables as views by name) stating what
+# Expected-result SQL (DuckDB dialect, tables as views by name) stating what
 # current_snapshot, late_file_audit and landing_duplicates return.
 CURRENT_SNAPSHOT_SQL = """
 WITH files AS (

@@ -90,7 +90,7 @@ def select_current_resource(catalogue: DataFrame) -> DataFrame:
         strip_ws(F.col("c.r.url")).alias("url"))
 
 
-# Reference SQL (DuckDB dialect) for the file manifest.
+# Expected-result SQL (DuckDB dialect) for the file manifest.
 FILE_MANIFEST_SQL = """
 SELECT download_id, path, regexp_extract(path, '([^/]*)$', 1) AS file_name,
        CASE WHEN contains(regexp_extract(path, '([^/]*)$', 1), '.')
@@ -99,7 +99,7 @@ SELECT download_id, path, regexp_extract(path, '([^/]*)$', 1) AS file_name,
 FROM downloads
 """
 
-# Reference SQL (DuckDB dialect) for the catalogue choice.
+# Expected-result SQL (DuckDB dialect) for the catalogue choice.
 SELECT_CURRENT_RESOURCE_SQL = """
 WITH res AS (
   SELECT dataset_id, fetched_at,

@@ -1,4 +1,4 @@
-"""Landed tables of the coverage workload and their column contracts."""
+"""Landed tables of the coverage workload and their required columns."""
 
 from __future__ import annotations
 

@@ -14,7 +14,7 @@ def enriched(spark, rows):
     return spark.createDataFrame(rows, ENRICHED)
 
 
-def fixture_sites(spark):
+def three_sites(spark):
     return enriched(spark, [
         ("Station A", "Operator A", "AC", 2, 22.0, "101", "R1", "1GSYD", "Greater Sydney", 100.0, "within", None, False),
         ("Station B", "Operator A", "DC", 4, 150.0, "101", "R1", "1GSYD", "Greater Sydney", 100.0,
@@ -24,7 +24,7 @@ def fixture_sites(spark):
 
 
 def test_summaries_and_reconciliation(spark):
-    e = fixture_sites(spark)
+    e = three_sites(spark)
     r = {x["sa4_code"]: x for x in G.region_summary(e).collect()}
     assert r["101"]["charging_location_count"] == 2 and r["101"]["total_plug_count"] == 6
     assert r["101"]["avg_plugs_per_location"] == 3.0 and r["101"]["avg_charger_power_kw"] == 86.0

@@ -1,4 +1,4 @@
-"""Queries compared with their reference SQL run by DuckDB on the same tables."""
+"""Queries compared with their expected-result SQL run by DuckDB on the same tables."""
 
 import datetime as dt
 import math
@@ -57,7 +57,7 @@ def duck(folder, sql):
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_reference_sql(spark, data_root, folder_name, name, job, sql):
+def test_query_matches_expected_sql(spark, data_root, folder_name, name, job, sql):
     folder = os.path.join(data_root, folder_name)
     if not os.path.isdir(folder):
         pytest.skip(f"{folder} is absent")

@@ -19,7 +19,7 @@ def assigned(spark, regs, xy, max_m=10.0):
     return {(r["x"], r["y"]): r for r in out}
 
 
-def test_albers_distance_of_fixture_point():
+def test_albers_distance_of_point_just_outside():
     a = ALBERS.project(151.01002, -33.995)
     b = ALBERS.project(151.01, -33.995)
     assert 1.80 < math.dist(a, b) < 1.90
