@@ -217,3 +217,81 @@ def clean_site_lines(lines: DataFrame, materialize: bool = True) -> DataFrame:
         use_shared_checkpoints(rules.sparkSession)
         rules = rules.checkpoint()
     return group_flags(rules).select(*SILVER_COLUMNS)
+
+
+# Expected-result SQL (DuckDB dialect) for the row-level cleaning rules. The
+# white-space class is the same character list as in functions.text.
+_WS_SQL = "[\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+_WS_CHARS_SQL = ("chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ' || chr(133) || chr(160) || chr(5760)"
+                 " || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198)"
+                 " || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239)"
+                 " || chr(8287) || chr(12288)")
+
+CLEAN_TEXT_FIELDS_SQL = f"""
+WITH lines AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_name, line_number ORDER BY batch_id) AS k
+                 FROM site_records) WHERE k = 1
+), c AS (
+  SELECT file_name, line_number,
+         trim(regexp_replace(Station_name, '{_WS_SQL}+', ' ', 'g'), ' ') AS station_name,
+         regexp_replace(trim(regexp_replace(Station_address, '{_WS_SQL}+', ' ', 'g'), ' '),
+                        '^[ ,]+|[ ,]+$', '', 'g') AS station_address,
+         trim(regexp_replace(Source, '{_WS_SQL}+', ' ', 'g'), ' ') AS source,
+         trim(regexp_replace(Operator, '{_WS_SQL}+', ' ', 'g'), ' ') AS op,
+         trim(regexp_replace(LGANAME, '{_WS_SQL}+', ' ', 'g'), ' ') AS lga_name
+  FROM lines
+), o AS (
+  SELECT *, CASE WHEN op = 'Non-Networked' THEN 'Non-networked' ELSE op END AS operator FROM c
+)
+SELECT file_name, line_number, station_name, station_address, source, operator, lga_name,
+       CASE operator WHEN 'Tesla Motors' THEN 'Tesla' WHEN 'BP Australia' THEN 'BP'
+                     WHEN 'NRMA Electric' THEN 'NRMA' ELSE operator END AS operator_standardised,
+       coalesce(regexp_full_match(station_address, '[A-Za-z .''-]+,[ ]*[0-9]{{4}}'), false) AS address_needs_review
+FROM o
+"""
+
+VALIDATE_COORDINATES_SQL = f"""
+WITH lines AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_name, line_number ORDER BY batch_id) AS k
+                 FROM site_records) WHERE k = 1
+), t AS (
+  SELECT file_name, line_number, trim(Latitude, {_WS_CHARS_SQL}) AS la, trim(Longitude, {_WS_CHARS_SQL}) AS lo
+  FROM lines
+), p AS (
+  SELECT file_name, line_number,
+         CASE WHEN regexp_full_match(la, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(la AS DOUBLE) END AS latitude,
+         CASE WHEN regexp_full_match(lo, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(lo AS DOUBLE) END AS longitude
+  FROM t
+)
+SELECT file_name, line_number, latitude, longitude,
+       (latitude IS NULL OR longitude IS NULL OR latitude NOT BETWEEN -90 AND 90
+        OR longitude NOT BETWEEN -180 AND 180) AS coordinate_invalid,
+       (coalesce(latitude >= 0, false) OR coalesce(longitude <= 0, false)) AS coordinate_direction_suspicious
+FROM p
+"""
+
+VALIDATE_PLUGS_SQL = f"""
+WITH lines AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_name, line_number ORDER BY batch_id) AS k
+                 FROM site_records) WHERE k = 1
+), p AS (
+  SELECT file_name, line_number, trim(Number_of_plugs, {_WS_CHARS_SQL}) AS t FROM lines
+), v AS (
+  SELECT file_name, line_number,
+         CASE WHEN regexp_full_match(t, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(t AS DOUBLE) END AS x
+  FROM p
+), n AS (
+  SELECT file_name, line_number,
+         CASE WHEN x > 0 AND x = floor(x) AND x < 9.2e18 THEN x::BIGINT END AS number_of_plugs
+  FROM v
+), f AS (
+  SELECT file_name, quantile_cont(number_of_plugs, 0.25) AS q1, quantile_cont(number_of_plugs, 0.75) AS q3
+  FROM n GROUP BY file_name
+)
+SELECT n.file_name, n.line_number, n.number_of_plugs, n.number_of_plugs IS NULL AS number_of_plugs_invalid,
+       coalesce(n.number_of_plugs > f.q3 + 1.5 * (f.q3 - f.q1), false) AS number_of_plugs_high_outlier
+FROM n JOIN f USING (file_name)
+"""

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from regionlens.operators import snapshot
+from regionlens.operators import cleaning, snapshot
 from regionlens.operators.population import PARSE_POPULATION_CELLS_SQL
 from regionlens.operators.profiling import DUPLICATE_ROWS_SQL, MISSINGNESS_PATTERNS_SQL, NULL_PROFILE_SQL
 from regionlens.plans import audit_jobs, coverage_jobs, site_jobs
@@ -23,6 +23,9 @@ CASES = [
     ("file_manifest", audit_jobs.file_manifest, FILE_MANIFEST_SQL),
     ("parse_population_cells", coverage_jobs.parse_population_cells, PARSE_POPULATION_CELLS_SQL),
     ("select_current_resource", audit_jobs.select_current_resource, SELECT_CURRENT_RESOURCE_SQL),
+    ("clean_text_fields", site_jobs.clean_text_fields, cleaning.CLEAN_TEXT_FIELDS_SQL),
+    ("validate_coordinates", site_jobs.validate_coordinates, cleaning.VALIDATE_COORDINATES_SQL),
+    ("validate_plugs", site_jobs.validate_plugs, cleaning.VALIDATE_PLUGS_SQL),
 ]
 TABLES = ["site_records", "downloads", "population_cells", "boundaries", "crosswalk", "sidecars", "catalogue",
           "selections"]
