@@ -295,3 +295,49 @@ SELECT n.file_name, n.line_number, n.number_of_plugs, n.number_of_plugs IS NULL
        coalesce(n.number_of_plugs > f.q3 + 1.5 * (f.q3 - f.q1), false) AS number_of_plugs_high_outlier
 FROM n JOIN f USING (file_name)
 """
+
+EXTRACT_POSTCODES_SQL = f"""
+WITH lines AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_name, line_number ORDER BY batch_id) AS k
+                 FROM site_records) WHERE k = 1
+), c AS (
+  SELECT file_name, line_number,
+         nullif(regexp_extract(trim(PCODE, {_WS_CHARS_SQL}), '([0-9]{{4}})', 1), '') AS postcode,
+         regexp_replace(trim(regexp_replace(Station_address, '{_WS_SQL}+', ' ', 'g'), ' '),
+                        '^[ ,]+|[ ,]+$', '', 'g') AS station_address
+  FROM lines
+), a AS (
+  SELECT file_name, line_number, postcode,
+         nullif(regexp_extract(station_address, '\\b([0-9]{{4}})\\b(?:,{_WS_SQL}*Australia)?{_WS_SQL}*$', 1), '')
+           AS address_postcode
+  FROM c
+)
+SELECT file_name, line_number, postcode, address_postcode,
+       coalesce(postcode <> address_postcode, false) AS postcode_conflict
+FROM a
+"""
+
+PARSE_CHARGER_FIELDS_SQL = f"""
+WITH lines AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_name, line_number ORDER BY batch_id) AS k
+                 FROM site_records) WHERE k = 1
+), c AS (
+  SELECT file_name, line_number, Charger_rating AS raw,
+         upper(trim(Charger_Type, {_WS_CHARS_SQL})) AS t,
+         trim(regexp_replace(Charger_rating, '{_WS_SQL}+', ' ', 'g'), ' ') AS r
+  FROM lines
+), p AS (
+  SELECT *,
+         TRY_CAST(nullif(regexp_extract(r, '(?i)^([0-9]+(?:\\.[0-9]+)?)\\s*(?:kW)?$', 1), '') AS DOUBLE) AS simple,
+         coalesce(regexp_matches(r, '(?i)[0-9]+{_WS_SQL}*x{_WS_SQL}*[0-9]+{_WS_SQL}*kW'), false) AS complex,
+         list_transform(regexp_extract_all(raw, '(?i)([0-9]+(?:\\.[0-9]+)?){_WS_SQL}*kW', 1),
+                        lambda v: TRY_CAST(v AS DOUBLE)) AS vals
+  FROM c
+)
+SELECT file_name, line_number, CASE WHEN t IN ('AC', 'DC') THEN t END AS charger_type,
+       t = 'UPCOMING' AS is_upcoming, simple AS charger_power_kw, complex AS charger_rating_is_complex,
+       CASE WHEN complex THEN list_min(vals) END AS charger_power_min_kw,
+       CASE WHEN complex THEN list_max(vals) END AS charger_power_max_kw,
+       (raw IS NOT NULL AND simple IS NULL AND NOT complex) AS charger_rating_needs_review
+FROM p
+"""

@@ -26,6 +26,8 @@ CASES = [
     ("clean_text_fields", site_jobs.clean_text_fields, cleaning.CLEAN_TEXT_FIELDS_SQL),
     ("validate_coordinates", site_jobs.validate_coordinates, cleaning.VALIDATE_COORDINATES_SQL),
     ("validate_plugs", site_jobs.validate_plugs, cleaning.VALIDATE_PLUGS_SQL),
+    ("extract_postcodes", site_jobs.extract_postcodes, cleaning.EXTRACT_POSTCODES_SQL),
+    ("parse_charger_fields", site_jobs.parse_charger_fields, cleaning.PARSE_CHARGER_FIELDS_SQL),
 ]
 TABLES = ["site_records", "downloads", "population_cells", "boundaries", "crosswalk", "sidecars", "catalogue",
           "selections"]
