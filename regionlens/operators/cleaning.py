@@ -341,3 +341,29 @@ SELECT file_name, line_number, CASE WHEN t IN ('AC', 'DC') THEN t END AS charger
        (raw IS NOT NULL AND simple IS NULL AND NOT complex) AS charger_rating_needs_review
 FROM p
 """
+
+FLAG_COLOCATED_SQL = f"""
+WITH coords AS ({VALIDATE_COORDINATES_SQL}),
+plugs AS ({VALIDATE_PLUGS_SQL}),
+texts AS ({CLEAN_TEXT_FIELDS_SQL}),
+types AS ({PARSE_CHARGER_FIELDS_SQL}),
+raw AS (
+  SELECT file_name, line_number, any_value(Charger_rating) AS charger_rating_raw
+  FROM site_records GROUP BY file_name, line_number
+),
+r AS (
+  SELECT c.file_name, c.line_number, c.latitude, c.longitude, c.coordinate_invalid, t.operator,
+         p.number_of_plugs, y.charger_type, w.charger_rating_raw
+  FROM coords c JOIN plugs p USING (file_name, line_number) JOIN texts t USING (file_name, line_number)
+  JOIN types y USING (file_name, line_number) JOIN raw w USING (file_name, line_number)
+), v AS (
+  SELECT *,
+         count(*) OVER (PARTITION BY file_name, latitude, longitude) AS n_coord,
+         count(*) OVER (PARTITION BY file_name, latitude, longitude, operator, number_of_plugs, charger_type,
+                                     charger_rating_raw) AS n_dup
+  FROM r WHERE NOT coordinate_invalid
+)
+SELECT r.file_name, r.line_number, coalesce(v.n_coord, 0)::BIGINT AS coordinate_record_count,
+       coalesce(v.n_coord > 1, false) AS repeated_coordinate, coalesce(v.n_dup > 1, false) AS potential_duplicate
+FROM r LEFT JOIN v USING (file_name, line_number)
+"""

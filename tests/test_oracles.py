@@ -28,6 +28,7 @@ CASES = [
     ("validate_plugs", site_jobs.validate_plugs, cleaning.VALIDATE_PLUGS_SQL),
     ("extract_postcodes", site_jobs.extract_postcodes, cleaning.EXTRACT_POSTCODES_SQL),
     ("parse_charger_fields", site_jobs.parse_charger_fields, cleaning.PARSE_CHARGER_FIELDS_SQL),
+    ("flag_colocated", site_jobs.flag_colocated, cleaning.FLAG_COLOCATED_SQL),
 ]
 TABLES = ["site_records", "downloads", "population_cells", "boundaries", "crosswalk", "sidecars", "catalogue",
           "selections"]
