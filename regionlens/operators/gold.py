@@ -42,13 +42,20 @@ def is_dc():
     return F.coalesce(F.col("charger_type") == F.lit("DC"), F.lit(False))
 
 
+def exact_mean_2dp(c: str):
+    """Mean rounded to 2 places, halves away from zero, computed in decimal
+    arithmetic so the rounding sees the exact mean of the written values
+    (a floating-point sum could land either side of a half)."""
+    return F.round(F.avg(F.col(c).cast("decimal(38,9)")), 2).cast("double")
+
+
 def core_metrics() -> list:
     """Site count, plug total, mean plugs and power (2 places), max power."""
     return [
         F.count(F.lit(1)).alias("charging_location_count"),
         F.sum("number_of_plugs").cast("long").alias("total_plug_count"),
-        round_half_away(F.avg("number_of_plugs"), 2).alias("avg_plugs_per_location"),
-        round_half_away(F.avg("charger_power_kw"), 2).alias("avg_charger_power_kw"),
+        exact_mean_2dp("number_of_plugs").alias("avg_plugs_per_location"),
+        exact_mean_2dp("charger_power_kw").alias("avg_charger_power_kw"),
         F.max("charger_power_kw").alias("max_charger_power_kw"),
     ]
 
@@ -196,3 +203,65 @@ def baseline_rankings(region_sum: DataFrame, operator_sum: DataFrame) -> DataFra
     w = Window.partitionBy("ranking").orderBy(F.desc_nulls_last("value"), F.asc("key_value"))
     return u.withColumn("position", F.row_number().over(w).cast("int")).select(
         "ranking", "position", "key_value", "label", "value")
+
+
+def _fact_sql() -> str:
+    """DuckDB CTEs ending in `fact`: assigned current sites with the cleaned
+    values the summaries read (built from the rule SQL of each step)."""
+    from .cleaning import CLEAN_TEXT_FIELDS_SQL, PARSE_CHARGER_FIELDS_SQL, VALIDATE_PLUGS_SQL
+    from .spatial import ASSIGN_REGIONS_SQL
+    return f"""
+WITH a AS ({ASSIGN_REGIONS_SQL}), pl AS ({VALIDATE_PLUGS_SQL}), tx AS ({CLEAN_TEXT_FIELDS_SQL}),
+ch AS ({PARSE_CHARGER_FIELDS_SQL}),
+fact AS (
+  SELECT a.*, pl.number_of_plugs, tx.operator_standardised, ch.charger_power_kw, ch.charger_type, ch.is_upcoming
+  FROM a JOIN pl USING (file_name, line_number) JOIN tx USING (file_name, line_number)
+  JOIN ch USING (file_name, line_number) WHERE a.sa4_code IS NOT NULL
+)"""
+
+
+def _r2(x: str) -> str:
+    """Round half away from zero on the shortest decimal text of a double."""
+    return f"round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 18)), 2)::DOUBLE"
+
+
+def _mean2(x: str) -> str:
+    """Exact mean of non-negative values with up to six decimals, rounded to
+    two places half up, in integer arithmetic."""
+    s = f"sum(CAST(round({x} * 1000000) AS HUGEINT))"
+    n = f"count({x})"
+    return f"CASE WHEN {n} > 0 THEN (({s} * 200 + {n} * 1000000) // ({n} * 2000000)) / 100.0 END"
+
+
+_CORE_SQL = (f"count(*) AS charging_location_count, sum(number_of_plugs)::BIGINT AS total_plug_count, "
+             f"{_mean2('number_of_plugs')} AS avg_plugs_per_location")
+_POWER_SQL = (f"{_mean2('charger_power_kw')} AS avg_charger_power_kw, "
+              f"max(charger_power_kw) AS max_charger_power_kw")
+
+# Expected-result SQL (DuckDB dialect) for the four Gold summaries.
+REGION_SUMMARY_SQL = _fact_sql() + f"""
+SELECT sa4_code, sa4_name, gcc_code, gcc_name, max(sa4_area_sqkm) AS sa4_area_sqkm, {_CORE_SQL},
+       count(DISTINCT operator_standardised) AS operator_count, {_POWER_SQL},
+       {_r2('count(*) * 1000.0 / max(sa4_area_sqkm)')} AS locations_per_1000_sqkm,
+       count(*) FILTER (WHERE sa4_match_method = 'nearest_fallback') AS fallback_location_count
+FROM fact GROUP BY sa4_code, sa4_name, gcc_code, gcc_name
+"""
+
+GROUP_SUMMARY_SQL = _fact_sql() + f"""
+SELECT gcc_code, gcc_name, {_CORE_SQL}, count(DISTINCT operator_standardised) AS operator_count, {_POWER_SQL},
+       count(DISTINCT sa4_code) AS sa4_count,
+       count(*) FILTER (WHERE sa4_match_method = 'nearest_fallback') AS fallback_location_count
+FROM fact GROUP BY gcc_code, gcc_name
+"""
+
+OPERATOR_SUMMARY_SQL = _fact_sql() + f"""
+SELECT operator_standardised AS operator_name, {_CORE_SQL}, count(DISTINCT sa4_code) AS sa4_coverage_count,
+       count(DISTINCT gcc_code) AS gcc_coverage_count, {_POWER_SQL}
+FROM fact WHERE operator_standardised IS NOT NULL GROUP BY operator_standardised
+"""
+
+TYPE_SUMMARY_SQL = _fact_sql() + f"""
+SELECT coalesce(charger_type, 'Unknown') AS charger_type, {_CORE_SQL}, {_POWER_SQL},
+       count(DISTINCT sa4_code) AS sa4_coverage_count
+FROM fact GROUP BY coalesce(charger_type, 'Unknown')
+"""

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.geometry import ALBERS, on_segment, point_wkt, ray_crosses, segment_distance
+from .cleaning import _WS_CHARS_SQL
 from .regions import banded, checked_broadcast, edges, rings
 
 PT = ["x", "y"]
@@ -233,3 +234,114 @@ def points_table(sites: DataFrame) -> DataFrame:
         point_wkt(F.col("longitude"), F.col("latitude")).alias("wkt"),
         F.lit(config.POINT_SRID).alias("srid"),
     )
+
+
+def _albers_sql(lon: str, lat: str) -> tuple[str, str]:
+    """Projected (x, y) of the Albers projection as DuckDB expressions."""
+    a = ALBERS
+    s = f"sin(radians({lat}))"
+    q = (f"({1 - a.e2!r} * ({s} / (1 - {a.e2!r} * {s} * {s}) "
+         f"- {1 / (2 * a.e)!r} * ln((1 - {a.e!r} * {s}) / (1 + {a.e!r} * {s}))))")
+    rho = f"({a.a!r} * sqrt({a.c!r} - {a.n!r} * {q}) / {a.n!r})"
+    theta = f"({a.n!r} * radians({lon} - {a.lon0!r}))"
+    return f"({rho} * sin({theta}))", f"({a.rho0!r} - {rho} * cos({theta}))"
+
+
+_X1, _Y1 = _albers_sql("x1", "y1")
+_X2, _Y2 = _albers_sql("x2", "y2")
+_PX, _PY = _albers_sql("x", "y")
+
+# Expected-result SQL (DuckDB dialect) for region assignment: current sites
+# with a valid coordinate, strict containment by ray crossing parity, and the
+# 10-metre nearest-region fallback in projected metres. Brute force: every
+# point is tested against every edge.
+ASSIGN_REGIONS_SQL = f"""
+WITH files AS (
+  SELECT file_name, max(retrieved_at) AS retrieved_at,
+         regexp_replace(file_name, '_[0-9]{{6}}\\.csv$', '') AS feed
+  FROM site_records GROUP BY file_name
+), cur AS (
+  SELECT file_name FROM (
+    SELECT *, row_number() OVER (PARTITION BY feed ORDER BY retrieved_at DESC, file_name DESC) AS rn FROM files)
+  WHERE rn = 1
+), lines AS (
+  SELECT * FROM (SELECT r.*, row_number() OVER (PARTITION BY r.file_name, r.line_number ORDER BY r.batch_id) AS k
+                 FROM site_records r JOIN cur USING (file_name)) WHERE k = 1
+), parsed AS (
+  SELECT file_name, line_number,
+         CASE WHEN regexp_full_match(trim(Latitude, {_WS_CHARS_SQL}),
+                                     '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(trim(Latitude, {_WS_CHARS_SQL}) AS DOUBLE) END AS latitude,
+         CASE WHEN regexp_full_match(trim(Longitude, {_WS_CHARS_SQL}),
+                                     '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(trim(Longitude, {_WS_CHARS_SQL}) AS DOUBLE) END AS longitude
+  FROM lines
+), sites AS (
+  SELECT * FROM parsed
+  WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+), regions AS (
+  SELECT SA4_CODE26 AS code, SA4_NAME26 AS name, GCC_CODE26 AS gcc_code, GCC_NAME26 AS gcc_name,
+         AREASQKM26 AS area, geometry
+  FROM boundaries WHERE STE_CODE26 = '1' AND geometry IS NOT NULL AND len(geometry) > 0
+), parts AS (
+  SELECT code, unnest(geometry) AS part, generate_subscripts(geometry, 1) AS p FROM regions
+), rings AS (
+  SELECT code, p, unnest(part) AS ring, generate_subscripts(part, 1) AS r FROM parts
+), idx AS (
+  SELECT code, p, r, ring, generate_series(1, len(ring) - 1) AS i FROM rings
+), edges AS (
+  SELECT code, p, r, ring[i].x AS x1, ring[i].y AS y1, ring[i + 1].x AS x2, ring[i + 1].y AS y2
+  FROM (SELECT code, p, r, ring, unnest(i) AS i FROM idx)
+), pts AS (
+  SELECT DISTINCT longitude AS x, latitude AS y FROM sites
+), hits AS (
+  SELECT x, y, code, p, r,
+         sum(CASE WHEN (y1 > y) <> (y2 > y)
+                   AND ((y2 > y1 AND (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1) > 0)
+                     OR (NOT (y2 > y1) AND (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1) < 0))
+                  THEN 1 ELSE 0 END) AS crossings,
+         bool_or((x2 - x1) * (y - y1) - (y2 - y1) * (x - x1) = 0
+                 AND x BETWEEN least(x1, x2) AND greatest(x1, x2)
+                 AND y BETWEEN least(y1, y2) AND greatest(y1, y2)) AS on_edge
+  FROM pts, edges GROUP BY x, y, code, p, r
+), per_part AS (
+  SELECT x, y, code, p,
+         bool_or(r = 1 AND crossings % 2 = 1 AND NOT on_edge) AS outer_in,
+         bool_or(r > 1 AND (crossings % 2 = 1 OR on_edge)) AS hole_hit
+  FROM hits GROUP BY x, y, code, p
+), within AS (
+  SELECT x, y, count(DISTINCT code) AS n, min(code) AS code
+  FROM per_part WHERE outer_in AND NOT hole_hit GROUP BY x, y
+), outside AS (
+  SELECT p.x, p.y FROM pts p LEFT JOIN within w USING (x, y) WHERE w.n IS NULL
+), proj AS (
+  SELECT x, y, {_PX} AS px, {_PY} AS py FROM outside
+), pedges AS (
+  SELECT code, {_X1} AS ex1, {_Y1} AS ey1, {_X2} AS ex2, {_Y2} AS ey2 FROM edges
+), seg AS (
+  SELECT x, y, code, px, py, ex1, ey1, ex2 - ex1 AS dx, ey2 - ey1 AS dy FROM proj, pedges
+), dist AS (
+  SELECT x, y, code, min(sqrt(power(px - (ex1 + t * dx), 2) + power(py - (ey1 + t * dy), 2))) AS d
+  FROM (SELECT *, CASE WHEN dx * dx + dy * dy = 0 THEN 0.0
+                       ELSE greatest(0.0, least(1.0, ((px - ex1) * dx + (py - ey1) * dy) / (dx * dx + dy * dy)))
+                  END AS t FROM seg)
+  GROUP BY x, y, code
+), near AS (
+  SELECT x, y, min(d) AS d FROM dist GROUP BY x, y
+), fallback AS (
+  SELECT n.x, n.y, min(t.code) AS code, n.d, count(*) AS ties
+  FROM near n JOIN dist t ON t.x = n.x AND t.y = n.y AND t.d = n.d
+  WHERE n.d <= {config.FALLBACK_MAX_METRES!r} GROUP BY n.x, n.y, n.d
+), assigned AS (
+  SELECT p.x, p.y,
+         CASE WHEN w.n = 1 THEN w.code WHEN w.n IS NULL AND f.ties = 1 THEN f.code END AS code,
+         CASE WHEN w.n = 1 THEN 'within' WHEN w.n IS NULL AND f.ties = 1 THEN 'nearest_fallback' END AS method,
+         CASE WHEN w.n IS NULL AND f.ties = 1 THEN f.d END AS distance
+  FROM pts p LEFT JOIN within w USING (x, y) LEFT JOIN fallback f USING (x, y)
+)
+SELECT s.file_name, s.line_number, s.latitude, s.longitude, {{'x': s.longitude, 'y': s.latitude}} AS geometry,
+       a.code AS sa4_code, g.name AS sa4_name, g.gcc_code, g.gcc_name, g.area AS sa4_area_sqkm,
+       a.method AS sa4_match_method, a.distance AS sa4_match_distance_m
+FROM sites s JOIN assigned a ON a.x = s.longitude AND a.y = s.latitude
+LEFT JOIN regions g ON g.code = a.code
+"""

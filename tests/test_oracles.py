@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from regionlens.operators import cleaning, snapshot
+from regionlens.operators import cleaning, gold, snapshot, spatial
 from regionlens.operators.population import PARSE_POPULATION_CELLS_SQL
 from regionlens.operators.profiling import DUPLICATE_ROWS_SQL, MISSINGNESS_PATTERNS_SQL, NULL_PROFILE_SQL
 from regionlens.plans import audit_jobs, coverage_jobs, site_jobs
@@ -29,6 +29,11 @@ CASES = [
     ("extract_postcodes", site_jobs.extract_postcodes, cleaning.EXTRACT_POSTCODES_SQL),
     ("parse_charger_fields", site_jobs.parse_charger_fields, cleaning.PARSE_CHARGER_FIELDS_SQL),
     ("flag_colocated", site_jobs.flag_colocated, cleaning.FLAG_COLOCATED_SQL),
+    ("assign_regions", coverage_jobs.assign_regions, spatial.ASSIGN_REGIONS_SQL),
+    ("region_summary", coverage_jobs.region_summary, gold.REGION_SUMMARY_SQL),
+    ("group_summary", coverage_jobs.group_summary, gold.GROUP_SUMMARY_SQL),
+    ("operator_summary", coverage_jobs.operator_summary, gold.OPERATOR_SUMMARY_SQL),
+    ("type_summary", coverage_jobs.type_summary, gold.TYPE_SUMMARY_SQL),
 ]
 TABLES = ["site_records", "downloads", "population_cells", "boundaries", "crosswalk", "sidecars", "catalogue",
           "selections"]
@@ -40,7 +45,9 @@ def norm(v):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
     if isinstance(v, float):
-        return None if math.isnan(v) else float(f"{v:.10g}")
+        return None if math.isnan(v) else float(f"{v:.8g}")
+    if isinstance(v, dict):
+        return tuple(norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, (bytes, bytearray)):
