@@ -86,14 +86,16 @@ def make_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
-    """Current lines kept out of assignment or left unassigned, by reason."""
+    """Current lines kept out of assignment or left unassigned, by reason.
+
+    Reads the assignment status kept on the enriched sites, so the spatial
+    join is not run a second time.
+    """
     i = inputs or Inputs(spark, data_dir)
-    sites = i.current_sites
-    pts = S.assign_points(S.site_points(sites), i.regions) \
-        .withColumnRenamed("x", "longitude").withColumnRenamed("y", "latitude")
-    joined = sites.join(pts.select("longitude", "latitude", "status"), ["longitude", "latitude"], "left")
-    reason = F.when(F.col("coordinate_invalid"), F.lit("invalid_coordinate")).otherwise(F.col("status"))
-    counts = joined.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("row_count"))
+    invalid = i.current_sites.filter(F.col("coordinate_invalid")).select(F.lit("invalid_coordinate").alias("reason"))
+    unassigned = i.enriched.filter(F.col("status").isin("nearest_tie", "beyond_limit", "multiple_containing")) \
+        .select(F.col("status").alias("reason"))
+    counts = invalid.unionByName(unassigned).groupBy("reason").agg(F.count(F.lit(1)).alias("row_count"))
     reasons = spark.createDataFrame(
         [("invalid_coordinate",), ("nearest_tie",), ("beyond_limit",), ("multiple_containing",)], "reason string")
     return reasons.join(counts, "reason", "left").select(
