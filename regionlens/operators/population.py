@@ -143,10 +143,12 @@ def validate_crosswalk(crosswalk: DataFrame, population: DataFrame, regions: Dat
 
 def build_population(cells: DataFrame, crosswalk: DataFrame, regions: DataFrame,
                      state: str = config.STUDY_STATE, year: int = config.POPULATION_YEAR,
-                     strict: bool = True) -> DataFrame:
+                     strict: bool = True, check_total: bool = True) -> DataFrame:
     """Silver population: one row per study region, 2025 residents carried
     through weight-one crosswalk rows. Strict mode fails on crosswalk
-    violations and when the total differs from the published state total."""
+    violations and, with `check_total`, when the total differs from the
+    published state total (consumers that only read region populations can
+    skip the total; reconcile_population reports it)."""
     pop = study_population(cells, state, year)
     if strict:
         bad = validate_crosswalk(crosswalk, pop, regions).filter(F.col("violations") > 0).collect()
@@ -161,7 +163,7 @@ def build_population(cells: DataFrame, crosswalk: DataFrame, regions: DataFrame,
         F.lit(config.POPULATION_REFERENCE_DATE).alias("population_reference_date"),
         F.lit(config.POPULATION_GEOGRAPHY).alias("population_geography"),
     )
-    if strict:
+    if strict and check_total:
         total = out.agg(F.sum("resident_population").alias("t")).first()["t"]
         expected = state_total(cells, state, year).first()["state_total"]
         if total is None or expected is None or int(total) != int(expected):

@@ -154,7 +154,8 @@ def build_population(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..sources import sinks
     i = Inputs(spark, data_dir)
     out = run_dir(spark, "silver-population")
-    pop = sinks.write_table(i.population(), out + "/population")
+    checked = P.build_population(i.table("population_cells"), i.table("crosswalk"), i.regions)
+    pop = sinks.write_table(checked, out + "/population")
     meta = pop.agg(F.count(F.lit(1)).alias("n"), F.sum("resident_population").alias("t")).first()
     total = P.state_total(i.table("population_cells")).first()["state_total"]
     sinks.write_text(spark, json.dumps({"matched_regions": int(meta["n"]), "region_total": int(meta["t"] or 0),

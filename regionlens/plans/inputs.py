@@ -52,8 +52,10 @@ class Inputs:
 
     @cached_property
     def _population(self) -> DataFrame:
+        # Region populations for rates and measures; the state-total check
+        # belongs to the population job and to reconcile_population.
         return P.build_population(self.table("population_cells"), self.table("crosswalk"),
-                                  self.regions).checkpoint()
+                                  self.regions, check_total=False).checkpoint()
 
     @cached_property
     def rates(self) -> DataFrame:

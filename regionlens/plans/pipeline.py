@@ -91,10 +91,11 @@ def build_silver(spark: SparkSession, data_dir: str, run: Run) -> dict:
     return {"sites": sites, "regions": regions, "enriched": enriched}
 
 
-def build_population_step(spark: SparkSession, data_dir: str, run: Run, regions: DataFrame) -> DataFrame:
+def build_population_step(spark: SparkSession, data_dir: str, run: Run, regions: DataFrame,
+                          check_total: bool = True) -> DataFrame:
     def build():
         return P.build_population(read_table(spark, data_dir, "population_cells"),
-                                  read_table(spark, data_dir, "crosswalk"), regions)
+                                  read_table(spark, data_dir, "crosswalk"), regions, check_total=check_total)
     pop = run.table("silver/population", build)
     meta = pop.agg(F.count(F.lit(1)).alias("matched_regions"),
                    F.sum("resident_population").alias("state_total")).first()
