@@ -231,8 +231,10 @@ def verify_round_trip(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     regions = R.build_regions(read_table(spark, data_dir, "boundaries"))
     current = sites.join(snapshot.current_files(records).select("file_name"), "file_name", "left_semi")
     enriched = S.assign_sites(current, regions)
+    # Storage is what is checked here; the state-total reconciliation is
+    # build_population's own step.
     pop = P.build_population(read_table(spark, data_dir, "population_cells"),
-                             read_table(spark, data_dir, "crosswalk"), regions)
+                             read_table(spark, data_dir, "crosswalk"), regions, check_total=False)
     tables = {
         "clean_sites": sites, "build_regions": regions,
         "assign_regions": enriched.select(
