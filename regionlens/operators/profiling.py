@@ -54,23 +54,64 @@ NUMERIC_COLUMNS = ["number_of_plugs", "charger_power_kw", "charger_power_max_kw"
                    "coordinate_record_count"]
 
 
+def exact_quantiles(long: DataFrame, group: str, value: str, probs: list[float]) -> DataFrame:
+    """Exact quantiles per group with linear interpolation at p * (n - 1).
+
+    No group's values are gathered in one place: values are reduced to
+    (group, value, count), sorted across partitions, and given cumulative
+    counts from per-partition offsets; the order statistics each quantile
+    needs are then found with a join on the group against a small table of
+    target ranks. Returns (group, p, q).
+    """
+    counts = long.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    s = counts.orderBy(group, value).withColumn("_id", F.monotonically_increasing_id())
+    s = s.withColumn("_pid", F.shiftright(F.col("_id"), 33))
+    seg = s.groupBy("_pid", group).agg(F.sum("_c").alias("_seg"))
+    before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    seg = seg.withColumn("_off", F.coalesce(F.sum("_seg").over(before), F.lit(0)))
+    within = Window.partitionBy("_pid", group).orderBy("_id").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = s.join(F.broadcast(seg.select("_pid", group, "_off")), ["_pid", group]) \
+        .withColumn("_hi", F.col("_off") + F.sum("_c").over(within)) \
+        .withColumn("_lo", F.col("_hi") - F.col("_c"))
+    n = counts.groupBy(group).agg(F.sum("_c").alias("_n"))
+    targets = n.select(group, "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
+    targets = targets.withColumn("_h", F.col("p") * (F.col("_n") - 1))
+    targets = targets.withColumns({"_r0": F.floor("_h"), "_r1": F.ceil("_h")})
+
+    def at(rank_col, name):
+        t = targets.select(group, "p", F.col(rank_col).alias("_r"))
+        j = ranked.join(F.broadcast(t), group).filter((F.col("_r") >= F.col("_lo")) & (F.col("_r") < F.col("_hi")))
+        return j.select(group, "p", F.col(value).alias(name))
+    out = targets.join(at("_r0", "_v0"), [group, "p"]).join(at("_r1", "_v1"), [group, "p"])
+    q = F.col("_v0") + (F.col("_h") - F.col("_r0")) * (F.col("_v1") - F.col("_v0"))
+    return out.select(group, "p", q.alias("q"))
+
+
+NUMERIC_COLUMNS = ["number_of_plugs", "charger_power_kw", "charger_power_max_kw", "latitude", "longitude",
+                   "coordinate_record_count"]
+
+
 def numeric_profile(sites: DataFrame, columns: list = NUMERIC_COLUMNS) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max per column.
 
-    The exact `percentile` buffer keeps one counter per distinct value, and
-    all columns are profiled in a single pass without multiplying rows.
+    Moments come from one aggregate pass; quartiles from `exact_quantiles`,
+    which never holds a column's distinct values in one task.
     """
-    aggs = []
-    for i, c in enumerate(columns):
+    def finite(c):
         v = F.col(c).cast("double")
-        v = F.when(~F.isnan(v) & (F.abs(v) != float("inf")), v)
-        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"),
-                 F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"),
-                 F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}")]
-    row = sites.agg(*aggs)
-    items = [(F.lit(c), F.col(f"n{i}"), F.col(f"m{i}"), F.col(f"s{i}"), F.col(f"lo{i}"),
-              F.col(f"q{i}")[0], F.col(f"q{i}")[1], F.col(f"q{i}")[2], F.col(f"hi{i}")) for i, c in enumerate(columns)]
-    return _stack(row, items, ("column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max"))
+        return F.when(~F.isnan(v) & (F.abs(v) != float("inf")), v)
+    arr = F.array(*[F.struct(F.lit(c).alias("column_name"), finite(c).alias("v")) for c in columns])
+    long = sites.select(F.explode(arr).alias("_x")).select("_x.column_name", "_x.v").filter(F.col("v").isNotNull())
+    stats = long.groupBy("column_name").agg(
+        F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
+        F.min("v").alias("min"), F.max("v").alias("max"))
+    q = exact_quantiles(long, "column_name", "v", [0.25, 0.5, 0.75]).groupBy("column_name").agg(
+        *[F.max(F.when(F.col("p") == p, F.col("q"))).alias(name)
+          for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))])
+    names = sites.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    out = names.join(stats, "column_name", "left").join(q, "column_name", "left")
+    return out.select("column_name", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
+                      "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 VALUE_COUNT_COLUMNS = ["operator_standardised", "charger_type", "charger_rating_raw", "lga_name", "postcode", "source"]
