@@ -43,9 +43,20 @@ class ValidationError(ValueError):
     """Raised by strict jobs when a validation reports violations."""
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table stored as `<data_dir>/<name>.parquet`."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None,
+               require_rows: bool = False) -> DataFrame:
+    """Read one landed table stored as `<data_dir>/<name>.parquet`.
+
+    `columns` projects (and is checked against the schema); `require_rows`
+    rejects an empty table with one short job.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    if columns is not None:
+        require_columns(df, columns, name)
+        df = df.select(*columns)
+    if require_rows and df.isEmpty():
+        raise ValidationError(f"{name} has no rows")
+    return df
 
 
 def require_columns(df: DataFrame, columns: list[str], what: str) -> None:

@@ -75,3 +75,20 @@ def test_select_current_resource(spark):
     r = {x["dataset_id"]: x for x in provenance.select_current_resource(df).collect()}
     assert r["d"]["found"] and r["d"]["position"] == 1 and r["d"]["url"] == "https://e/b"
     assert r["e"]["found"] is False and r["e"]["resource_id"] is None
+
+
+def test_read_table_projects_and_rejects_empty(spark):
+    import os
+    import tempfile
+
+    import pytest
+
+    from regionlens.sources.tables import SchemaError, ValidationError, read_table
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([(1, "a")], "k int, v string").write.parquet(os.path.join(folder, "t.parquet"))
+    spark.createDataFrame([], "k int").write.parquet(os.path.join(folder, "e.parquet"))
+    assert read_table(spark, folder, "t", columns=["v"]).columns == ["v"]
+    with pytest.raises(SchemaError):
+        read_table(spark, folder, "t", columns=["missing"])
+    with pytest.raises(ValidationError):
+        read_table(spark, folder, "e", require_rows=True)
