@@ -197,3 +197,49 @@ def operator_group_share(enriched: DataFrame) -> DataFrame:
         (F.col("sites") / F.sum("sites").over(g)).alias("share"),
         F.rank().over(ranked).cast("int").alias("rank_in_group"),
     )
+
+
+def _existing_sql() -> str:
+    from .gold import _fact_sql
+    return _fact_sql() + ", ex AS (SELECT * FROM fact WHERE is_upcoming = false)"
+
+
+# Expected-result SQL (DuckDB dialect) for the findings parts that need no
+# population.
+GROUP_SHARE_GAP_SQL = _existing_sql() + f"""
+SELECT count(*) FILTER (WHERE gcc_name = '{config.METRO_GROUP_NAME}') AS sydney_locations,
+       count(*) FILTER (WHERE gcc_name = '{config.METRO_GROUP_NAME}' AND charger_type = 'DC') AS sydney_dc,
+       count(*) FILTER (WHERE gcc_name = '{config.REST_GROUP_NAME}') AS rest_locations,
+       count(*) FILTER (WHERE gcc_name = '{config.REST_GROUP_NAME}' AND charger_type = 'DC') AS rest_dc,
+       sydney_dc / nullif(sydney_locations, 0)::DOUBLE AS sydney_dc_share,
+       rest_dc / nullif(rest_locations, 0)::DOUBLE AS rest_dc_share,
+       (sydney_dc_share - rest_dc_share) * 100 AS dc_gap_percentage_points
+FROM ex
+"""
+
+TOP_OPERATORS_SQL = _existing_sql() + f"""
+SELECT row_number() OVER (ORDER BY locations DESC, operator_standardised ASC NULLS LAST)::INTEGER AS rank,
+       operator_standardised, locations
+FROM (SELECT operator_standardised, count(*) AS locations FROM ex GROUP BY operator_standardised)
+ORDER BY locations DESC, operator_standardised ASC NULLS LAST
+LIMIT {config.TOP_K}
+"""
+
+TOP_K_CONCENTRATION_SQL = _existing_sql() + f"""
+, top AS (
+  SELECT count(*) AS locations FROM ex GROUP BY operator_standardised
+  ORDER BY locations DESC, operator_standardised ASC NULLS LAST LIMIT {config.TOP_K}
+), totals AS (
+  SELECT (SELECT coalesce(sum(locations), 0) FROM top)::BIGINT AS top_locations,
+         (SELECT count(*) FROM ex) AS existing_locations
+)
+SELECT {config.TOP_K}::INTEGER AS k, top_locations, existing_locations,
+       top_locations / nullif(existing_locations, 0)::DOUBLE AS top_share
+FROM totals
+"""
+
+OPERATOR_GROUP_SHARE_SQL = _existing_sql() + """
+SELECT gcc_code, operator_standardised, sites, sites / sum(sites) OVER (PARTITION BY gcc_code) AS share,
+       rank() OVER (PARTITION BY gcc_code ORDER BY sites DESC)::INTEGER AS rank_in_group
+FROM (SELECT gcc_code, operator_standardised, count(*) AS sites FROM ex GROUP BY gcc_code, operator_standardised)
+"""

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from regionlens.operators import cleaning, gold, snapshot, spatial
+from regionlens.operators import cleaning, findings, gold, snapshot, spatial
 from regionlens.operators.population import PARSE_POPULATION_CELLS_SQL
 from regionlens.operators.profiling import DUPLICATE_ROWS_SQL, MISSINGNESS_PATTERNS_SQL, NULL_PROFILE_SQL
 from regionlens.plans import audit_jobs, coverage_jobs, site_jobs
@@ -34,6 +34,10 @@ CASES = [
     ("group_summary", coverage_jobs.group_summary, gold.GROUP_SUMMARY_SQL),
     ("operator_summary", coverage_jobs.operator_summary, gold.OPERATOR_SUMMARY_SQL),
     ("type_summary", coverage_jobs.type_summary, gold.TYPE_SUMMARY_SQL),
+    ("group_share_gap", coverage_jobs.group_share_gap, findings.GROUP_SHARE_GAP_SQL),
+    ("top_operators", coverage_jobs.top_operators, findings.TOP_OPERATORS_SQL),
+    ("top_k_concentration", coverage_jobs.top_k_concentration, findings.TOP_K_CONCENTRATION_SQL),
+    ("operator_group_share", coverage_jobs.operator_group_share, findings.OPERATOR_GROUP_SHARE_SQL),
 ]
 TABLES = ["site_records", "downloads", "population_cells", "boundaries", "crosswalk", "sidecars", "catalogue",
           "selections"]
