@@ -265,3 +265,27 @@ SELECT coalesce(charger_type, 'Unknown') AS charger_type, {_CORE_SQL}, {_POWER_S
        count(DISTINCT sa4_code) AS sa4_coverage_count
 FROM fact GROUP BY coalesce(charger_type, 'Unknown')
 """
+
+# Expected-result SQL (DuckDB dialect) for the region table with population.
+def _with_population(sql: str) -> str:
+    from .population import _population_sql
+    extra = _population_sql().strip()
+    assert extra.startswith("WITH ")
+    return sql.replace("WITH ", extra + ",\n", 1)
+
+
+REGION_POPULATION_RATES_SQL = REGION_SUMMARY_SQL.replace(
+    "\nSELECT sa4_code, sa4_name, gcc_code, gcc_name, max(sa4_area_sqkm)",
+    "\n, summary AS (SELECT sa4_code, sa4_name, gcc_code, gcc_name, max(sa4_area_sqkm)", 1).rstrip() + """)
+, counts AS (
+  SELECT sa4_code, count(*) FILTER (WHERE is_upcoming = false) AS existing_charging_location_count,
+         count(*) FILTER (WHERE is_upcoming = false AND charger_type = 'DC') AS existing_dc_location_count
+  FROM fact GROUP BY sa4_code
+)
+SELECT s.*, p.resident_population, p.population_year, p.population_reference_date, p.population_geography,
+       c.existing_charging_location_count, c.existing_dc_location_count,
+       c.existing_charging_location_count * 10000.0 / nullif(p.resident_population, 0) AS locations_per_10000_residents,
+       c.existing_dc_location_count * 10000.0 / nullif(p.resident_population, 0) AS dc_locations_per_10000_residents
+FROM summary s JOIN pop p USING (sa4_code) JOIN counts c USING (sa4_code)
+"""
+REGION_POPULATION_RATES_SQL = _with_population(REGION_POPULATION_RATES_SQL)

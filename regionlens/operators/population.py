@@ -223,3 +223,26 @@ JOIN t3 c ON c.file_name = r.file_name AND c.row_num = r.row_num
 JOIN years y ON y.file_name = c.file_name AND y.col_num = c.col_num
 WHERE r.st IS NOT NULL AND r.code IS NOT NULL
 """
+
+
+def _population_sql() -> str:
+    """DuckDB CTEs ending in `pop`: study-region populations for the year."""
+    return f"""
+WITH cells AS ({PARSE_POPULATION_CELLS_SQL}),
+study AS (
+  SELECT SA4_CODE26 AS code FROM boundaries
+  WHERE STE_CODE26 = '{config.STUDY_STATE}' AND geometry IS NOT NULL AND len(geometry) > 0
+),
+pop AS (
+  SELECT x.SA4_CODE_2026 AS sa4_code, x.SA4_NAME_2026 AS sa4_name, c.resident_population,
+         {config.POPULATION_YEAR}::BIGINT AS population_year,
+         '{config.POPULATION_REFERENCE_DATE}' AS population_reference_date,
+         '{config.POPULATION_GEOGRAPHY}' AS population_geography
+  FROM crosswalk x JOIN study s ON s.code = x.SA4_CODE_2026
+  LEFT JOIN cells c ON c.sa4_code_2021 = x.SA4_CODE_2021 AND c.state_code = '{config.STUDY_STATE}'
+                   AND c.year = {config.POPULATION_YEAR}
+)"""
+
+
+# Expected-result SQL (DuckDB dialect) for the Silver population rows.
+BUILD_POPULATION_SQL = _population_sql() + "\nSELECT * FROM pop\n"
