@@ -243,3 +243,37 @@ SELECT gcc_code, operator_standardised, sites, sites / sum(sites) OVER (PARTITIO
        rank() OVER (PARTITION BY gcc_code ORDER BY sites DESC)::INTEGER AS rank_in_group
 FROM (SELECT gcc_code, operator_standardised, count(*) AS sites FROM ex GROUP BY gcc_code, operator_standardised)
 """
+
+
+def _focus_sql() -> str:
+    from .gold import REGION_POPULATION_RATES_SQL, _fact_sql
+    focus = config.FOCUS_REGION
+    return f"""
+WITH rates AS ({REGION_POPULATION_RATES_SQL}),
+ex AS ({_fact_sql()} SELECT * FROM fact WHERE is_upcoming = false),
+t AS (
+  SELECT count(*) FILTER (WHERE sa4_code = '{focus}') AS focus_locations,
+         count(*) FILTER (WHERE sa4_code = '{focus}' AND charger_type = 'DC') AS focus_dc,
+         count(*) AS state_locations, count(*) FILTER (WHERE charger_type = 'DC') AS state_dc
+  FROM ex
+), p AS (
+  SELECT sum(resident_population) FILTER (WHERE sa4_code = '{focus}')::BIGINT AS focus_population,
+         sum(resident_population)::BIGINT AS state_population
+  FROM rates
+), v AS (
+  SELECT *, focus_dc / nullif(focus_locations, 0)::DOUBLE AS focus_dc_share,
+         state_dc / nullif(state_locations, 0)::DOUBLE AS state_dc_share,
+         focus_dc * 10000.0 / nullif(focus_population, 0) AS focus_dc_per_10000,
+         state_dc * 10000.0 / nullif(state_population, 0) AS state_dc_per_10000
+  FROM t, p
+)
+SELECT focus_locations, focus_dc, state_locations, state_dc, focus_dc_share, state_dc_share,
+       focus_dc_share / nullif(state_dc_share, 0) AS relative_dc_share, focus_population, state_population,
+       focus_dc_per_10000, state_dc_per_10000,
+       focus_dc_per_10000 / nullif(state_dc_per_10000, 0) AS relative_dc_per_capita
+FROM v
+"""
+
+
+# Expected-result SQL (DuckDB dialect) for the focus-region coverage.
+FOCUS_REGION_COVERAGE_SQL = _focus_sql()

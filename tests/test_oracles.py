@@ -40,6 +40,7 @@ CASES = [
     ("operator_group_share", coverage_jobs.operator_group_share, findings.OPERATOR_GROUP_SHARE_SQL),
     ("region_population_rates", coverage_jobs.region_population_rates, gold.REGION_POPULATION_RATES_SQL),
     ("build_population", coverage_jobs.build_population, population.BUILD_POPULATION_SQL),
+    ("focus_region_coverage", coverage_jobs.focus_region_coverage, findings.FOCUS_REGION_COVERAGE_SQL),
 ]
 TABLES = ["site_records", "downloads", "population_cells", "boundaries", "crosswalk", "sidecars", "catalogue",
           "selections"]
