@@ -85,6 +85,22 @@ def operator_counts(enriched: DataFrame, include_null: bool = True) -> DataFrame
     return ex.groupBy("operator_standardised").agg(F.count(F.lit(1)).alias("locations"))
 
 
+def operator_coverage_over_time(enriched: DataFrame) -> DataFrame:
+    """Per month and operator: existing sites and distinct regions covered.
+
+    `enriched` carries a `month` column and sites of every monthly file. The
+    distinct count is a two-level aggregate: rows are first combined per
+    (month, operator, region), map-side before the shuffle, so an operator
+    holding most of the sites never lands in one task as raw rows. A null
+    operator label is its own group, as in the operator rankings.
+    """
+    per_region = existing_sites(enriched).groupBy("month", "operator_standardised", "sa4_code") \
+        .agg(F.count(F.lit(1)).alias("_n"))
+    return per_region.groupBy("month", "operator_standardised").agg(
+        F.sum("_n").cast("long").alias("existing_locations"),
+        F.count(F.lit(1)).cast("long").alias("regions_covered"))
+
+
 def top_operators(enriched: DataFrame, k: int = config.TOP_K, include_null: bool = True) -> DataFrame:
     """The k labels with most existing sites; ties by label, null last."""
     order = [F.desc("locations"), F.asc_nulls_last("operator_standardised")]

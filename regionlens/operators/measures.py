@@ -243,7 +243,7 @@ def ranked_breakdown(cells: DataFrame, rates: DataFrame, selections: DataFrame)
     pop = rates.select("sa4_code", "resident_population")
     reg = pairs.groupBy("scenario", "sa4_code", "sa4_name").agg(
         F.sum(F.when(_existing(), F.col("n")).otherwise(0)).alias("e"))
-    reg = reg.join(F.broadcast(pop), "sa4_code", "left")
+    reg = reg.join(checked_broadcast(pop), "sa4_code", "left")
     parts.append(reg.select("scenario", F.lit("rate_by_region").alias("breakdown"), F.col("sa4_name").alias("category"),
                             safe_div(F.col("e") * 10000.0, F.col("resident_population")).alias("value")))
     u = parts[0]

@@ -18,7 +18,10 @@ PARTITION_SHIFT = 33  # monotonically_increasing_id puts the partition index abo
 def positions(df: DataFrame, group: str, order: list, name: str = "position") -> DataFrame:
     """Add `name`: 1, 2, ... within each `group` value in `order`.
 
-    `order` must make a total order inside each group.
+    `order` must make a total order inside each group, and `group` should
+    have few values: the per-(partition, group) offset table that is
+    broadcast has at most partitions + groups rows, because the range sort
+    gives each partition a contiguous run of groups.
     """
     s = df.orderBy(F.col(group), *order).withColumn("_id", F.monotonically_increasing_id())
     s = s.withColumn("_pid", F.shiftright(F.col("_id"), PARTITION_SHIFT))

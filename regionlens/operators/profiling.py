@@ -61,7 +61,9 @@ def exact_quantiles(long: DataFrame, group: str, value: str, probs: list[float])
     (group, value, count), sorted across partitions, and given cumulative
     counts from per-partition offsets; the order statistics each quantile
     needs are then found with a join on the group against a small table of
-    target ranks. Returns (group, p, q).
+    target ranks. Returns (group, p, q). `group` should have few values (the
+    callers use column names): the broadcast offset table has at most
+    partitions + groups rows and the target table groups * len(probs) rows.
     """
     counts = long.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
     s = counts.orderBy(group, value).withColumn("_id", F.monotonically_increasing_id())

@@ -177,11 +177,11 @@ def validate_regions(regions: DataFrame, srid: int = config.BOUNDARY_SRID) -> Da
         any_null = any_null | F.col(c).isNull()
     invalid = invalid_geometry_keys(regions).withColumn("_invalid", F.lit(True))
     flagged = regions.join(invalid, "sa4_code", "left")
-    code_dups = regions.groupBy("sa4_code").count().agg(
-        F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("v"))
-    name_dups = regions.groupBy("sa4_name").count().agg(
-        F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("v"))
-    main = flagged.agg(
+    def extra_copies(c):
+        # rows beyond the first per value; a null value counts as one value
+        groups = F.count_distinct(c) + F.coalesce(F.max(F.col(c).isNull().cast("int")), F.lit(0))
+        return (F.count(F.lit(1)) - groups).alias("duplicate_" + c.split("_")[1])
+    row = flagged.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("srid").isNull() | (F.col("srid") != srid)).alias("srid"),
         F.count_if(any_null).alias("null_values"),
@@ -189,9 +189,9 @@ def validate_regions(regions: DataFrame, srid: int = config.BOUNDARY_SRID) -> Da
                    | F.exists("geometry", lambda p: F.size(p) == 0)).alias("empty_geometry"),
         F.count_if(F.coalesce(F.col("_invalid"), F.lit(False))).alias("invalid_geometry"),
         F.count_if(~(F.col("area_sqkm") > 0)).alias("non_positive_area"),
+        extra_copies("sa4_code"),
+        extra_copies("sa4_name"),
     )
-    row = main.crossJoin(code_dups.select(F.col("v").alias("duplicate_code"))) \
-        .crossJoin(name_dups.select(F.col("v").alias("duplicate_name")))
     checks = [
         ("no_rows", F.when(F.col("rows") == 0, 1).otherwise(0)),
         ("column_order", F.lit(column_order)),

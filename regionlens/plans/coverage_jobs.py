@@ -270,3 +270,10 @@ def coverage_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
         "month", "sa4_code", F.col("existing").cast("long"), F.col("existing_dc").cast("long"),
         (F.col("existing") * 10000.0 / F.col("resident_population")).alias("existing_per_10000"),
         (F.col("existing_dc") * 10000.0 / F.col("resident_population")).alias("dc_per_10000"))
+
+
+def operator_coverage_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly distinct regions and existing sites per operator over every file."""
+    i = Inputs(spark, data_dir)
+    e = S.assign_sites(all_clean_sites(spark, data_dir).checkpoint(), i.regions)
+    return FND.operator_coverage_over_time(e.withColumn("month", month_of(F.col("file_name"))))

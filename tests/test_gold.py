@@ -1,3 +1,5 @@
+from collections import defaultdict
+
 import pytest
 
 from regionlens.operators import findings as FND
@@ -132,3 +134,22 @@ def test_unsafe_crosswalks(spark, rows, pops, check):
          P.validate_crosswalk(crosswalk(spark, rows), P.study_population(cells), study(spark)).collect()}
     assert v[check] > 0
     assert len(v) == 8
+
+
+def test_operator_coverage_over_time_matches_brute_force(spark):
+    rows = [("2026-01", "Alpha", "101", False), ("2026-01", "Alpha", "101", False),
+            ("2026-01", "Alpha", "102", False), ("2026-01", "Alpha", "103", True),
+            ("2026-01", None, "101", False), ("2026-01", "Beta", None, False),
+            ("2026-01", "Beta", "102", None), ("2026-02", "Alpha", "103", False),
+            ("2026-02", "Beta", "102", False), ("2026-02", "Beta", "102", False)]
+    df = spark.createDataFrame(rows, "month string, operator_standardised string, sa4_code string, "
+                                     "is_upcoming boolean")
+    got = {(r["month"], r["operator_standardised"]): (r["existing_locations"], r["regions_covered"])
+           for r in FND.operator_coverage_over_time(df).collect()}
+    sites, regions = defaultdict(int), defaultdict(set)
+    for month, op, code, upcoming in rows:
+        if code is not None and upcoming is False:
+            sites[(month, op)] += 1
+            regions[(month, op)].add(code)
+    assert got == {k: (sites[k], len(regions[k])) for k in sites}
+    assert got[("2026-01", "Alpha")] == (3, 2) and ("2026-01", "Beta") not in got

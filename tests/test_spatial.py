@@ -131,3 +131,13 @@ def test_assignment_plan_has_no_nested_loop(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert F is not None
+
+
+def test_validate_regions_counts_repeated_and_null_keys(spark):
+    codes = ["101", "101", "101", None, None, "102"]
+    regs = regions(spark, [(c, "1RNSW", [box(0, 0, 1, 1)]) for c in codes])
+    regs = regs.withColumn("sa4_name", F.when(F.col("sa4_code") == "102", "Region 101").otherwise(F.col("sa4_name")))
+    v = {r["check"]: r["violations"] for r in R.validate_regions(regs).collect()}
+    names = [r["sa4_name"] for r in regs.collect()]
+    assert v["duplicate_code"] == len(codes) - len(set(codes)) == 3
+    assert v["duplicate_name"] == len(names) - len(set(names)) == 4
