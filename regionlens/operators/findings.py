@@ -293,3 +293,26 @@ FROM v
 
 # Expected-result SQL (DuckDB dialect) for the focus-region coverage.
 FOCUS_REGION_COVERAGE_SQL = _focus_sql()
+
+
+def _every_file_sql() -> str:
+    """The existing-site CTEs over the sites of every monthly file."""
+    current_only = "FROM site_records r JOIN cur USING (file_name)"
+    base = _existing_sql()
+    if current_only not in base:
+        raise ValueError("assignment SQL no longer selects current files as expected")
+    return base.replace(current_only, "FROM site_records r")
+
+
+def _operator_coverage_sql() -> str:
+    from .snapshot import MONTH_PATTERN
+    return _every_file_sql() + f"""
+SELECT regexp_extract(file_name, '{MONTH_PATTERN}', 1) AS month, operator_standardised,
+       count(*) AS existing_locations, count(DISTINCT sa4_code) AS regions_covered
+FROM ex GROUP BY ALL
+"""
+
+
+# Expected-result SQL (DuckDB dialect) for monthly operator coverage over
+# every file.
+OPERATOR_COVERAGE_OVER_TIME_SQL = _operator_coverage_sql()

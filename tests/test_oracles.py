@@ -41,6 +41,8 @@ CASES = [
     ("region_population_rates", coverage_jobs.region_population_rates, gold.REGION_POPULATION_RATES_SQL),
     ("build_population", coverage_jobs.build_population, population.BUILD_POPULATION_SQL),
     ("focus_region_coverage", coverage_jobs.focus_region_coverage, findings.FOCUS_REGION_COVERAGE_SQL),
+    ("operator_coverage_over_time", coverage_jobs.operator_coverage_over_time,
+     findings.OPERATOR_COVERAGE_OVER_TIME_SQL),
 ]
 TABLES = ["site_records", "downloads", "population_cells", "boundaries", "crosswalk", "sidecars", "catalogue",
           "selections"]
