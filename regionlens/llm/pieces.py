@@ -56,7 +56,7 @@ class PieceEncoder:
     starts anew, which changes only the time taken.
     """
 
-    def __init__(self, tokenizer_json: str, max_pieces: int = 600_000):
+    def __init__(self, tokenizer_json: str, max_pieces: int = 2_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -105,11 +105,13 @@ class PieceEncoder:
             counts.append(n)
             at.append(used + np.cumsum(n) - n)
             used += len(got)
-        order = np.array(order)
-        keys = np.concatenate([self.keys, keys[order]])
+        keys = keys[order]
         by = np.argsort(keys)
-        self.keys, self.ids = keys[by], np.concatenate(ids)
-        self.at, self.counts = np.concatenate([self.at, *at])[by], np.concatenate([self.counts, *counts])[by]
+        place = np.searchsorted(self.keys, keys[by])
+        self.ids = np.concatenate(ids)
+        self.keys = np.insert(self.keys, place, keys[by])
+        self.at = np.insert(self.at, place, np.concatenate(at)[by])
+        self.counts = np.insert(self.counts, place, np.concatenate(counts)[by])
 
     def _slots(self, buf: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The remembered place of every piece, and each text's first piece."""
