@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import config
+from ..sources.tables import ValidationError
 
 
 def _stack(row: DataFrame, checks: list[tuple[str, object]], name="check", value="violations") -> DataFrame:
@@ -13,8 +14,11 @@ def _stack(row: DataFrame, checks: list[tuple[str, object]], name="check", value
     return row.select(F.explode(arr).alias("_c")).select(f"_c.{name}", f"_c.{value}")
 
 
-def validate_assignment(enriched: DataFrame, srid: int = config.POINT_SRID) -> DataFrame:
-    """Violation count per enriched-site rule, every check present."""
+def validate_assignment(enriched: DataFrame, srid: int = config.POINT_SRID, strict: bool = False) -> DataFrame:
+    """Violation count per enriched-site rule, every check present.
+
+    With `strict` any violation fails the job and is named.
+    """
     attrs = ["sa4_code", "sa4_name", "gcc_code", "gcc_name", "sa4_area_sqkm"]
     null_region = F.lit(False)
     for c in attrs:
@@ -36,7 +40,12 @@ def validate_assignment(enriched: DataFrame, srid: int = config.POINT_SRID) -> D
     )
     names = ["no_rows", "null_region", "null_method", "unknown_method", "invalid_point", "srid",
              "fallback_without_distance", "within_with_distance"]
-    return _stack(row, [(n, n) for n in names])
+    checks = _stack(row, [(n, n) for n in names])
+    if strict:
+        found = {r["check"]: r["violations"] for r in checks.collect() if r["violations"]}
+        if found:
+            raise ValidationError(f"region assignment breaks its rules: {found}")
+    return checks
 
 
 def match_audit(enriched: DataFrame) -> DataFrame:

@@ -158,12 +158,12 @@ def findings(enriched: DataFrame, rates: DataFrame, focus: str = config.FOCUS_RE
 
 def fixed(v, places: int):
     """Number text rounded half away from zero; '' for null."""
-    return F.coalesce(F.format_string(f"%.{places}f", round_half_away(v, places)), F.lit(""))
+    return F.when(v.isNotNull(), F.format_string(f"%.{places}f", round_half_away(v, places))).otherwise("")
 
 
 def pct(v):
     """100 * v with one decimal and '%'; '' for null."""
-    return F.concat(fixed(v * 100.0, 1), F.lit("%"))
+    return F.when(v.isNotNull(), F.concat(fixed(v * 100.0, 1), F.lit("%"))).otherwise("")
 
 
 def finding_labels(enriched: DataFrame, rates: DataFrame, focus: str = config.FOCUS_REGION,

@@ -46,7 +46,7 @@ def exact_mean_2dp(c: str):
     """Mean rounded to 2 places, halves away from zero, computed in decimal
     arithmetic so the rounding sees the exact mean of the written values
     (a floating-point sum could land either side of a half)."""
-    return F.round(F.avg(F.col(c).cast("decimal(38,9)")), 2).cast("double")
+    return F.round(F.try_avg(F.col(c).try_cast("decimal(38,9)")), 2).cast("double")
 
 
 def core_metrics() -> list:

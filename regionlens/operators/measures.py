@@ -241,8 +241,11 @@ def ranked_breakdown(cells: DataFrame, rates: DataFrame, selections: DataFrame)
            having=F.col("c") > 0),
     ]
     pop = rates.select("sa4_code", "resident_population")
-    reg = pairs.groupBy("scenario", "sa4_code", "sa4_name").agg(
+    # Existing sites replace a selection on status, as in kpi_status, but only regions with a selected row appear.
+    region = ["scenario", "sa4_code", "sa4_name"]
+    any_status = selected_cells(cells, selections, ignore=("is_upcoming",)).groupBy(*region).agg(
         F.sum(F.when(_existing(), F.col("n")).otherwise(0)).alias("e"))
+    reg = any_status.join(pairs.select(*region).distinct(), region, "left_semi")
     reg = reg.join(checked_broadcast(pop), "sa4_code", "left")
     parts.append(reg.select("scenario", F.lit("rate_by_region").alias("breakdown"), F.col("sa4_name").alias("category"),
                             safe_div(F.col("e") * 10000.0, F.col("resident_population")).alias("value")))

@@ -91,11 +91,11 @@ def state_total(cells: DataFrame, state: str = config.STUDY_STATE,
 
 
 def study_population(cells: DataFrame, state: str = config.STUDY_STATE,
-                     year: int = config.POPULATION_YEAR) -> DataFrame:
-    """Region populations of the study state in one year (2021 codes)."""
+                     year: int = config.POPULATION_YEAR, last_row: int | None = LAST_REGION_ROW) -> DataFrame:
+    """Region populations of the study state in one year (2021 codes), up to the sheet's `last_row`."""
     p = parse_population_cells(cells)
-    return p.filter((F.col("state_code") == state) & (F.col("year") == year)
-                    & (F.col("row_num") <= LAST_REGION_ROW))
+    p = p.filter((F.col("state_code") == state) & (F.col("year") == year))
+    return p if last_row is None else p.filter(F.col("row_num") <= last_row)
 
 
 def study_mapping(crosswalk: DataFrame, regions: DataFrame) -> DataFrame:

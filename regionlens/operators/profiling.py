@@ -262,11 +262,12 @@ def top_records(sites: DataFrame, k: int = 20) -> DataFrame:
         top("plug_outliers", F.col("number_of_plugs_high_outlier"), "number_of_plugs"))
 
 
-def approx_distinct_operators(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct operators per region (relative error `rsd`)."""
+def approx_distinct_operators(enriched: DataFrame, precision: int = 14) -> DataFrame:
+    """Distinct operators per region from a HyperLogLog sketch, which is exact for small counts."""
     a = enriched.filter(F.col("sa4_code").isNotNull())
     return a.groupBy("sa4_code").agg(
-        F.approx_count_distinct("operator_standardised", rsd).cast("long").alias("approx_operator_count"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("operator_standardised", precision)), F.lit(0)).cast("long")
+        .alias("approx_operator_count"),
         F.count(F.lit(1)).alias("exact_site_count"))
 
 

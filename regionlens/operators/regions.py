@@ -166,17 +166,18 @@ def invalid_geometry_keys(regions: DataFrame, key: str = "sa4_code",
 
 def validate_regions(regions: DataFrame, srid: int = config.BOUNDARY_SRID) -> DataFrame:
     """Violation count per Silver region rule, every check present."""
-    spark = regions.sparkSession
     column_order = 0 if regions.columns == REGION_COLUMNS else 1
-    if column_order:
-        return spark.createDataFrame(
-            [("no_rows", 0), ("column_order", 1)], "check string, violations bigint")
+    types = {"area_sqkm": "double", "srid": "int", "geometry": "array<array<array<struct<x:double,y:double>>>>"}
+    missing = {c: F.lit(None).cast(types.get(c, "string")) for c in REGION_COLUMNS if c not in regions.columns}
+    regions = regions.withColumns(missing).select(*REGION_COLUMNS).withColumn("_row", F.monotonically_increasing_id())
     attrs = [c for c in REGION_COLUMNS if c not in ("geometry",)]
     any_null = F.lit(False)
     for c in attrs:
         any_null = any_null | F.col(c).isNull()
-    invalid = invalid_geometry_keys(regions).withColumn("_invalid", F.lit(True))
-    flagged = regions.join(invalid, "sa4_code", "left")
+    # By row, because codes may be null or repeated.
+    shaped = regions.where(F.col("geometry").isNotNull()).select("_row", "geometry")
+    invalid = invalid_geometry_keys(shaped, key="_row").withColumn("_invalid", F.lit(True))
+    flagged = regions.join(invalid, "_row", "left")
     def extra_copies(c):
         # rows beyond the first per value; a null value counts as one value
         groups = F.count_distinct(c) + F.coalesce(F.max(F.col(c).isNull().cast("int")), F.lit(0))

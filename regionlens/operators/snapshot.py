@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.numbers import parse_decimal
+from ..functions.text import strip_ws
 from ..sources.tables import LANDING_COLUMNS, SOURCE_COLUMNS
+from .regions import checked_broadcast
 
 FEED_SUFFIX = r"_[0-9]{6}\.csv$"
 MONTH_PATTERN = r"_([0-9]{6})\.csv$"
@@ -59,11 +62,10 @@ def current_files(records: DataFrame) -> DataFrame:
 def current_snapshot(records: DataFrame) -> DataFrame:
     """Lines of every feed's current file, each landed line once.
 
-    The current-file table has one row per feed, so Spark broadcasts it at
-    run time; the semi-join then prunes the wide scan before the
-    de-duplicating shuffle.
+    The current-file table has one row per feed and is broadcast after a
+    check of its size, so the wide rows are filtered before any shuffle.
     """
-    current = current_files(records).select("feed", "file_name")
+    current = checked_broadcast(current_files(records).select("feed", "file_name"))
     lines = records.join(current, "file_name", "inner")
     lines = landed_lines(lines)
     return lines.select(
@@ -71,6 +73,22 @@ def current_snapshot(records: DataFrame) -> DataFrame:
     )
 
 
+def _coordinate_problem(text, limit: float):
+    """What keeps a coordinate from being used; null if nothing does."""
+    value = parse_decimal(text)
+    return (F.when(text.isNull() | (strip_ws(text) == ""), "missing").when(value.isNull() | F.isnan(value), "not_a_number")
+            .when(~value.between(-limit, limit), "out_of_range"))
+
+
+def quarantined_sites(records: DataFrame) -> DataFrame:
+    """Current lines that an unusable coordinate keeps out of region
+    assignment, as landed, with the problem of each coordinate."""
+    lines = current_snapshot(records).select("file_name", "line_number", *SOURCE_COLUMNS)
+    return lines.withColumn("latitude_problem", _coordinate_problem(F.col("Latitude"), 90.0)) \
+        .withColumn("longitude_problem", _coordinate_problem(F.col("Longitude"), 180.0)) \
+        .where("latitude_problem is not null or longitude_problem is not null")
+
+
 def late_file_audit(records: DataFrame) -> DataFrame:
     """Files that landed after a newer file of the same feed.
 
@@ -111,9 +129,9 @@ def landing_duplicates(records: DataFrame) -> DataFrame:
     of every column but batch_id (copies that agree hash alike), so the
     per-file aggregate runs over pre-combined rows.
     """
-    content = F.xxhash64(
-        *[c for c in LANDING_COLUMNS if c != "batch_id"], *SOURCE_COLUMNS
-    )
+    # Null flags keep (x, null) and (null, x) apart, which the hash alone does not.
+    columns = [c for c in LANDING_COLUMNS if c != "batch_id"] + SOURCE_COLUMNS
+    content = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
     per_line = records.groupBy("file_name", "line_number").agg(
         F.count(F.lit(1)).alias("copies"),
         F.max(content).alias("h_max"),

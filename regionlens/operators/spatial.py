@@ -97,10 +97,15 @@ def containment(points: DataFrame, regions: DataFrame, cell: float = config.CELL
 
 
 def projected_edges(regions: DataFrame) -> DataFrame:
-    """Region edges with end points in EPSG:9473 metres."""
-    e = edges(regions)
-    X1, Y1 = ALBERS.columns(F.col("x1"), F.col("y1"))
-    X2, Y2 = ALBERS.columns(F.col("x2"), F.col("y2"))
+    """Region edges with end points in EPSG:9473 metres.
+
+    The end points are put in one order first: neighbours walk a shared border
+    in opposite directions, and must get the same distance to the last bit.
+    """
+    first, second = (F.struct(F.col(x).alias("x"), F.col(y).alias("y")) for x, y in (("x1", "y1"), ("x2", "y2")))
+    e = edges(regions).withColumn("a", F.least(first, second)).withColumn("b", F.greatest(first, second))
+    X1, Y1 = ALBERS.columns(F.col("a.x"), F.col("a.y"))
+    X2, Y2 = ALBERS.columns(F.col("b.x"), F.col("b.y"))
     return e.select("sa4_code", X1.alias("X1"), Y1.alias("Y1"), X2.alias("X2"), Y2.alias("Y2"))
 
 
@@ -211,7 +216,7 @@ def assign_sites(sites: DataFrame, regions: DataFrame,
                  max_m: float = config.FALLBACK_MAX_METRES) -> DataFrame:
     """Sites with a valid coordinate plus point geometry and region fields.
 
-    Quarantined rows (invalid coordinates) are left out; see `quarantine`.
+    Rows with invalid coordinates are left out; see `snapshot.quarantined_sites`.
     """
     valid = sites.filter(~F.col("coordinate_invalid"))
     pts = site_points(sites)

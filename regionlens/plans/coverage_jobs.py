@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions.rows import attach
 from ..operators import audits as A
+from ..operators import cleaning
 from ..operators import findings as FND
 from ..operators import gold as G
 from ..operators import population as P
 from ..operators import regions as R
 from ..operators import spatial as S
+from ..operators import snapshot
+from ..operators.changes import region_site_changes as site_changes
 from ..operators.snapshot import month_of
 from ..sources.tables import read_table
 from .inputs import Inputs
-from .site_jobs import all_clean_sites
 
 KEY = ["file_name", "line_number"]
 ASSIGN_COLUMNS = [
@@ -77,6 +79,7 @@ def assign_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "enriched-sites")
     enriched = sinks.write_table(i.enriched.withColumn("srid", F.lit(config.POINT_SRID)), out + "/enriched_sites")
     sinks.write_table(quarantine_summary(spark, data_dir, inputs=i), out + "/quarantine_report")
+    sinks.write_table(snapshot.quarantined_sites(i.table("site_records")), out + "/quarantined_sites")
     sinks.write_table(A.validate_assignment(enriched), out + "/assignment_checks")
     return enriched.select(*ASSIGN_COLUMNS)
 
@@ -171,7 +174,7 @@ def parse_population_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return P.validate_crosswalk(i.table("crosswalk"), P.study_population(i.table("population_cells")), i.regions)
+    return P.validate_crosswalk(i.table("crosswalk"), P.study_population(i.table("population_cells"), last_row=None), i.regions)
 
 
 def reconcile_population(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,16 +256,31 @@ def operator_group_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return FND.operator_group_share(enriched(spark, data_dir))
 
 
+def all_assigned_sites(spark: SparkSession, data_dir: str, inputs: Inputs) -> DataFrame:
+    """Sites of every monthly file with their region; only what monthly reports need."""
+    lines = snapshot.landed_lines(inputs.table("site_records"))
+    sites = cleaning.row_rules(lines).select(
+        *KEY, "station_name", "station_address", "operator_standardised", "is_upcoming", "charger_type", "latitude",
+        "longitude", "coordinate_invalid")
+    return S.assign_sites(sites.checkpoint(), inputs.regions)
+
+
+def region_site_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Existing and DC sites gained and lost per region since the previous monthly file."""
+    i = Inputs(spark, data_dir)
+    return site_changes(all_assigned_sites(spark, data_dir, i), i.table("site_records"), i.regions)
+
+
 def coverage_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly existing and existing-DC rates per region over every file."""
     i = Inputs(spark, data_dir)
-    e = G.assigned(S.assign_sites(all_clean_sites(spark, data_dir).checkpoint(), i.regions))
+    e = G.assigned(all_assigned_sites(spark, data_dir, i))
     e = e.withColumn("month", month_of(F.col("file_name")))
     counts = e.groupBy("month", "sa4_code").agg(
         F.count_if(G.is_existing()).alias("existing"),
         F.count_if(G.is_existing() & G.is_dc()).alias("existing_dc")).checkpoint()
-    # Month list (one entry per month) from the small per-(month, region) counts.
-    months = counts.agg(F.collect_set("month").alias("months"))
+    # From the file names, so that a month without assigned sites appears too.
+    months = i.table("site_records").agg(F.collect_set(month_of(F.col("file_name"))).alias("months"))
     pop = i.population().select("sa4_code", "resident_population")
     grid = attach(pop, months).select("sa4_code", "resident_population", F.explode("months").alias("month"))
     out = grid.join(counts, ["month", "sa4_code"], "left").fillna({"existing": 0, "existing_dc": 0})
@@ -275,5 +293,5 @@ def coverage_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def operator_coverage_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly distinct regions and existing sites per operator over every file."""
     i = Inputs(spark, data_dir)
-    e = S.assign_sites(all_clean_sites(spark, data_dir).checkpoint(), i.regions)
+    e = all_assigned_sites(spark, data_dir, i)
     return FND.operator_coverage_over_time(e.withColumn("month", month_of(F.col("file_name"))))

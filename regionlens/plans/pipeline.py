@@ -28,9 +28,10 @@ SILVER_TABLES = ["sites", "regions", "enriched_sites"]
 
 
 def default_run_dir(spark: SparkSession, data_dir: str) -> str:
-    """A run folder under the shared folder, fixed for one input folder so a
-    rerun on the same inputs resumes."""
-    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    """A run folder under the shared folder, fixed for one state of the input
+    files: a rerun on the same inputs resumes, changed inputs start anew."""
+    state = json.dumps([data_dir.rstrip("/"), sinks.file_states(spark, data_dir)])
+    key = hashlib.sha256(state.encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/regionlens-refresh/{key}"
 
 
@@ -47,9 +48,13 @@ class Run:
     def table(self, name: str, build, csv_copy: bool = False) -> DataFrame:
         """Re-read `name` when it is complete, else build, write and re-read."""
         p = self.path(name)
-        if sinks.exists(self.spark, p):
-            return self.spark.read.parquet(p)
-        return sinks.write_table(build(), p, csv_copy=csv_copy)
+        if sinks.exists(self.spark, p) and sinks.exists(self.spark, p + "_rows"):
+            df = self.spark.read.parquet(p)
+            if df.count() == self.spark.read.json(p + "_rows", schema="rows bigint").first()["rows"]:
+                return df
+        df = sinks.write_table(build(), p, csv_copy=csv_copy)
+        sinks.write_json_records(df.agg(F.count(F.lit(1)).alias("rows")), p + "_rows")
+        return df
 
 
 def check_inputs(spark: SparkSession, data_dir: str, run: "Run", reused: tuple = ()) -> DataFrame:
@@ -97,10 +102,9 @@ def build_population_step(spark: SparkSession, data_dir: str, run: Run, regions:
         return P.build_population(read_table(spark, data_dir, "population_cells"),
                                   read_table(spark, data_dir, "crosswalk"), regions, check_total=check_total)
     pop = run.table("silver/population", build)
-    meta = pop.agg(F.count(F.lit(1)).alias("matched_regions"),
-                   F.sum("resident_population").alias("state_total")).first()
+    total = P.state_total(read_table(spark, data_dir, "population_cells")).first()["state_total"]
     sinks.write_text(spark, json.dumps({
-        "matched_regions": int(meta["matched_regions"]), "state_total": int(meta["state_total"] or 0),
+        "matched_regions": pop.count(), "state_total": total,
         "population_year": config.POPULATION_YEAR, "geography": config.POPULATION_GEOGRAPHY,
     }), run.path("silver/population_provenance"))
     return pop
@@ -139,7 +143,7 @@ def findings_document(spark: SparkSession, enriched: DataFrame, rates: DataFrame
     """The findings evidence as one JSON text; refuses non-finite numbers."""
     row = FND.findings(enriched, rates).first().asDict()
     for k, v in row.items():
-        if isinstance(v, float) and not math.isfinite(v):
+        if v is None or not math.isfinite(v):
             raise ValidationError(f"finding {k} is not a finite number: {v}")
     top = [{"operator_standardised": r["operator_standardised"], "locations": int(r["locations"])}
            for r in FND.top_operators(enriched).orderBy("rank").collect()]
@@ -200,7 +204,7 @@ def refresh_all(spark: SparkSession, data_dir: str, out_dir: str, reused: tuple
     export_findings(spark, enriched, gold["sa4_ev_summary"], data_dir, run)
     records = read_table(spark, data_dir, "site_records")
     current = snapshot.current_snapshot(records)
-    return table_counts(records, silver["sites"], current, silver["regions"], G.assigned(enriched), pop, gold)
+    return table_counts(records, silver["sites"], current, silver["regions"], enriched, pop, gold)
 
 
 def refresh_from_silver(spark: SparkSession, data_dir: str, silver_dir: str, out_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     gold = {"sa4_ev_summary": G.region_summary(e), "gcc_ev_summary": G.group_summary(e),
             "operator_ev_summary": G.operator_summary(e), "charger_type_summary": G.type_summary(e)}
     return PL.table_counts(records, all_clean_sites(spark, data_dir), snapshot.current_snapshot(records),
-                           i.regions, G.assigned(e), pop, gold)
+                           i.regions, e, pop, gold)
 
 
 def verify_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

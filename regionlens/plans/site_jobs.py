@@ -109,6 +109,19 @@ def landing_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.landing_duplicates(site_records(spark, data_dir))
 
 
+def quarantined_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current lines with unusable coordinates, written as a table for repair."""
+    from ..session import run_dir
+    from ..sources import sinks
+    return sinks.write_table(snapshot.quarantined_sites(site_records(spark, data_dir)),
+                             run_dir(spark, "quarantine") + "/quarantined_sites")
+
+
+def upcoming_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.changes import upcoming_outcomes as outcomes
+    return outcomes(cleaning.row_rules(snapshot.landed_lines(site_records(spark, data_dir))))
+
+
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators.changes import snapshot_changes as changes
-    return changes(all_clean_sites(spark, data_dir))
+    return changes(cleaning.row_rules(snapshot.landed_lines(site_records(spark, data_dir))))

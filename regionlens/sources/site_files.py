@@ -1,14 +1,16 @@
 """Landed site CSV files read from their raw bytes.
 
 Files arrive as binary content in the landing table (byte-order marks, CRLF
-endings and quoted line breaks included). Each file is parsed inside a task
-with a small RFC 4180 tokenizer that keeps the difference between an empty
-unquoted field (null) and a quoted empty string, and rows are emitted in
-Arrow batches, so a large file never becomes one giant row.
+endings and quoted line breaks included). Each file is parsed inside a task;
+an empty field is null and a quoted empty one is an empty string. Rows are
+emitted in batches, so a large file never becomes one giant row.
 """
 
 from __future__ import annotations
 
+import csv
+import io
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -23,59 +25,27 @@ BATCH_ROWS = 10_000
 
 def csv_records(text: str) -> Iterator[list]:
     """Records of RFC 4180 text; unquoted empty fields are None."""
-    i, n = 0, len(text)
-    field: list[str] = []
-    record: list = []
-    quoted = False
-    while i < n:
-        ch = text[i]
-        if ch == '"' and not field and not quoted:
-            quoted = True
-            i += 1
-            while i < n:
-                ch = text[i]
-                if ch == '"':
-                    if i + 1 < n and text[i + 1] == '"':
-                        field.append('"')
-                        i += 2
-                        continue
-                    i += 1
-                    break
-                field.append(ch)
-                i += 1
-            continue
-        if ch == ",":
-            record.append("".join(field) if field or quoted else None)
-            field, quoted = [], False
-            i += 1
-        elif ch in "\r\n":
-            record.append("".join(field) if field or quoted else None)
-            field, quoted = [], False
-            yield record
-            record = []
-            i += 2 if ch == "\r" and i + 1 < n and text[i + 1] == "\n" else 1
-        else:
-            field.append(ch)
-            i += 1
-    if field or quoted or record:
-        record.append("".join(field) if field or quoted else None)
-        yield record
+    csv.field_size_limit(sys.maxsize)
+    return csv.reader(io.StringIO(text, newline=""), quoting=csv.QUOTE_NOTNULL)
+
+
+def _fields(record: list) -> list:
+    """The record's 12 fields. Missing ones are null; text beyond the last stays in the last."""
+    n = len(SOURCE_COLUMNS)
+    if len(record) > n:
+        return [*record[:n - 1], ",".join(f or "" for f in record[n - 1:])]
+    return record + [None] * (n - len(record))
 
 
 def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
-            text = bytes(content).decode("utf-8")
-            if text.startswith("\ufeff"):
-                text = text[1:]
-            records = csv_records(text)
-            header = next(records, None)
-            if header != SOURCE_COLUMNS:
+            records = csv_records(bytes(content).decode("utf-8-sig"))
+            if next(records, None) != SOURCE_COLUMNS:
                 continue
             rows = []
-            for k, rec in enumerate(records, start=1):
-                rec = (rec + [None] * len(SOURCE_COLUMNS))[: len(SOURCE_COLUMNS)]
-                rows.append([path, k, *rec])
+            for k, record in enumerate(records, start=1):
+                rows.append([path, k, *_fields(record)])
                 if len(rows) >= BATCH_ROWS:
                     yield pd.DataFrame(rows, columns=["path", "record_number", *SOURCE_COLUMNS])
                     rows = []
@@ -86,7 +56,9 @@ def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def load_site_files(downloads: DataFrame, require: bool = True) -> DataFrame:
     """One row per data record of every landed site CSV (all text)."""
     files = downloads.filter(F.col("path").endswith(".csv")).select("path", "content")
-    out = files.mapInPandas(_parse_files, OUTPUT_SCHEMA)
-    if require and out.isEmpty():
+    header = ",".join(SOURCE_COLUMNS)
+    # The header is looked for in the first bytes, so no file is parsed twice.
+    start = F.substring("content", 1, 2 * len(header) + 3).cast("string")
+    if require and files.where(F.contains(F.replace(start, F.lit('"'), F.lit("")), F.lit(header))).isEmpty():
         raise SchemaError("no landed site file with the 12-column header was found")
-    return out
+    return files.mapInPandas(_parse_files, OUTPUT_SCHEMA)

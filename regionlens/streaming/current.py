@@ -1,11 +1,9 @@
-"""Current-file state per feed, merged batch by batch, and live region counts.
-
-The state holds one file per feed: the newest retrieved so far. A landing
-batch either brings a newer file (which replaces all of the feed's lines),
-more lines of the current file (added once), or lines of older files, which
-change nothing. Region counts are kept per feed and recomputed only for the
-feeds a batch changed, so a superseded file's counts are retracted when its
-feed's rows are replaced.
+"""Current sites per feed and live region counts, kept while batches stream in.
+
+A feed's current file is the newest retrieved one among all its landed lines.
+After each micro-batch only the feeds that it brought lines for are looked at
+again, and only their partitions of the state are replaced: late older files
+change nothing, and a superseded file's rows and counts go with its partition.
 """
 
 from __future__ import annotations
@@ -14,103 +12,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, gold as G, snapshot, spatial as S
-from ..sources.tables import SOURCE_COLUMNS
-from .landing import landing_stream, run_in_batch_order
-from .state import Progress, VersionedTable
+from .landing import landing_stream, run_to_end
+from .state import LINE_COLUMNS, LINE_SCHEMA, LandedLines, read_table, replace_partitions
 
-CURRENT_SCHEMA = ("feed string, file_name string, line_number bigint, retrieved_at timestamp, "
-                  + ", ".join(f"{c} string" for c in SOURCE_COLUMNS))
+CURRENT_SCHEMA = LINE_SCHEMA.replace("epoch bigint", "feed string")
 COUNT_SCHEMA = "feed string, sa4_code string, site_count bigint, existing_count bigint, existing_dc_count bigint"
-CURRENT_COLUMNS = ["feed", "file_name", "line_number", "retrieved_at", *SOURCE_COLUMNS]
-
-
-def merge_batch(current: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """New current state after one landing batch, and the feeds it changed."""
-    lines = batch.withColumn("feed", snapshot.feed_of(F.col("file_name"))).select(*CURRENT_COLUMNS)
-    best = lines.groupBy("feed").agg(F.max(F.struct("retrieved_at", "file_name")).alias("b"))
-    cur = current.groupBy("feed").agg(F.max(F.struct("retrieved_at", "file_name")).alias("c"))
-    decide = best.join(cur, "feed", "full")
-    newer = decide.filter(F.col("c").isNull() | (F.col("b") > F.col("c"))).select(
-        "feed", F.col("b.file_name").alias("keep_file"))
-    same = decide.filter(F.col("b") == F.col("c")).select("feed", F.col("c.file_name").alias("keep_file"))
-    changed = newer.unionByName(same)
-    replaced = lines.join(newer, (lines["feed"] == newer["feed"]) & (lines["file_name"] == newer["keep_file"]),
-                          "left_semi")
-    added = lines.join(same, (lines["feed"] == same["feed"]) & (lines["file_name"] == same["keep_file"]),
-                       "left_semi")
-    untouched = current.join(newer.select("feed"), "feed", "left_anti")
-    merged = snapshot.landed_lines(untouched.unionByName(added).unionByName(replaced))
-    return merged, changed.select("feed")
 
 
 class CurrentSites:
+    """The current lines of every feed; with `regions` also its region counts."""
+
     def __init__(self, spark: SparkSession, state_dir: str, regions: DataFrame | None = None):
-        self.spark = spark
-        self.dir = state_dir.rstrip("/")
-        self.table = VersionedTable(spark, f"{self.dir}/current", CURRENT_SCHEMA)
-        self.counts = VersionedTable(spark, f"{self.dir}/region_counts", COUNT_SCHEMA)
-        self.progress = Progress(spark, f"{self.dir}/progress")
-        self.regions = regions
-        self.changed: set[str] = set()
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        merged, changed = merge_batch(self.table.read(), batch)
-        self.table.write(merged)
-        self.changed |= {r[0] for r in changed.collect()}
-
-    def recount(self, batch_id: int) -> None:
-        """Replace the region counts of the feeds changed since the last
-        recount (their superseded counts are retracted)."""
-        if not self.changed:
+        self.spark, self.regions = spark, regions
+        self.landed = LandedLines(spark, state_dir)
+        self.dir = self.landed.dir
+
+    def add(self, micro: DataFrame, epoch: int) -> None:
+        """Store a micro-batch and bring the feeds it touches up to date."""
+        self.landed.add(micro, epoch)
+        self.refresh()
+
+    def refresh(self) -> None:
+        newest, files = self.landed.unfinished()
+        feeds = files.select(snapshot.feed_of(F.col("file_name")).alias("feed")).distinct()
+        if feeds.isEmpty():
             return
-        changed = self.spark.createDataFrame([(f,) for f in sorted(self.changed)], "feed string")
-        self._recount(self.table.read(), changed, batch_id)
-        self.changed = set()
-
-    def _recount(self, current: DataFrame, changed: DataFrame, batch_id: int) -> None:
-        lines = current.join(changed, "feed", "left_semi")
-        feed_of_file = lines.select("feed", "file_name").distinct()
-        sites = cleaning.clean_site_lines(lines.drop("feed"))
-        e = G.assigned(S.assign_sites(sites, self.regions)).join(feed_of_file, "file_name")
-        fresh = e.groupBy("feed", "sa4_code").agg(
-            F.count(F.lit(1)).alias("site_count"),
+        lines = self.landed.read().withColumn("feed", snapshot.feed_of(F.col("file_name"))).join(feeds, "feed", "left_semi")
+        keep = lines.groupBy("feed").agg(F.max(F.struct("retrieved_at", "file_name")).alias("best")) \
+            .select("feed", "best.file_name")
+        current = snapshot.landed_lines(lines.join(keep, ["feed", "file_name"], "left_semi"))
+        replace_partitions(current.select("feed", *LINE_COLUMNS), f"{self.dir}/current", "feed")
+        if self.regions is not None:
+            self._recount(self.lines().join(feeds, "feed", "left_semi"))
+        self.landed.finish(newest)
+
+    def _recount(self, lines: DataFrame) -> None:
+        """Replace the region counts of the feeds that `lines` belong to."""
+        sites = S.assign_sites(cleaning.clean_site_lines(lines.drop("feed")), self.regions)
+        # Unassigned sites keep a row without a region, so that a feed that lost all its sites is replaced too.
+        counts = lines.select("feed", "file_name").distinct().join(sites, "file_name", "left").groupBy("feed", "sa4_code").agg(
+            F.count("line_number").alias("site_count"),
             F.count_if(G.is_existing()).alias("existing_count"),
             F.count_if(G.is_existing() & G.is_dc()).alias("existing_dc_count"))
-        kept = self.counts.read().join(changed, "feed", "left_anti")
-        self.counts.write(kept.unionByName(fresh))
+        replace_partitions(counts, f"{self.dir}/region_counts", "feed")
+
+    def lines(self) -> DataFrame:
+        return read_table(self.spark, f"{self.dir}/current", CURRENT_SCHEMA)
 
     def summary(self) -> DataFrame:
-        return self.table.read().groupBy("feed", "file_name").agg(
+        return self.lines().groupBy("feed", "file_name").agg(
             F.max("retrieved_at").alias("retrieved_at"), F.count(F.lit(1)).alias("line_count"))
 
     def region_counts(self) -> DataFrame:
-        return self.counts.read().groupBy("sa4_code").agg(
-            F.sum("site_count").cast("long").alias("site_count"),
-            F.sum("existing_count").cast("long").alias("existing_count"),
-            F.sum("existing_dc_count").cast("long").alias("existing_dc_count"))
+        counts = read_table(self.spark, f"{self.dir}/region_counts", COUNT_SCHEMA).where("sa4_code is not null")
+        return counts.groupBy("sa4_code").agg(*[F.sum(c).cast("long").alias(c) for c in
+                                                ("site_count", "existing_count", "existing_dc_count")])
 
 
 def upsert_current_sites(spark: SparkSession, landing_path: str, state_dir: str,
                          max_files: int | None = None) -> DataFrame:
     """Run (or resume) the merge and return one row per feed."""
-    c = CurrentSites(spark, state_dir)
-    run_in_batch_order(landing_stream(spark, landing_path, max_files), c.apply, c.progress,
-                       f"{c.dir}/checkpoint", "current_sites")
-    return c.summary()
-
-
-def current_lines(spark: SparkSession, state_dir: str) -> DataFrame:
-    return CurrentSites(spark, state_dir).table.read()
+    sites = CurrentSites(spark, state_dir)
+    run_to_end(landing_stream(spark, landing_path, max_files), sites.add, f"{sites.dir}/checkpoint", "current_sites")
+    return sites.summary()
 
 
 def streaming_region_counts(spark: SparkSession, landing_path: str, regions: DataFrame, state_dir: str,
                             max_files: int | None = None) -> DataFrame:
     """Run (or resume) live region counts of current sites."""
-    c = CurrentSites(spark, state_dir, regions)
-    # A restart may find feeds changed by batches applied before the stop
-    # but not yet recounted: recount all feeds once in that case.
-    c.changed = {r[0] for r in c.table.read().select("feed").distinct().collect()}
-    run_in_batch_order(landing_stream(spark, landing_path, max_files), c.apply, c.progress,
-                       f"{c.dir}/checkpoint", "region_counts", after=c.recount)
-    c.recount(max(c.progress.done() or {0}))
-    return c.region_counts()
+    sites = CurrentSites(spark, state_dir, regions)
+    run_to_end(landing_stream(spark, landing_path, max_files), sites.add, f"{sites.dir}/checkpoint", "region_counts")
+    return sites.region_counts()

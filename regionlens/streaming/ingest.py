@@ -1,89 +1,30 @@
-"""Incremental ingest of landing batches into an append-only Silver history.
+"""Incremental ingest of landed site lines into the Silver history.
 
-Per-file flags need whole files, so lines wait in a pending table until
-their file is complete: a file is complete when a landing batch after the
-one holding its lines brings none of them, or at the end of input. Complete
-files are cleaned with the batch cleaning job and appended to the history,
-skipping keys already there, so replays and re-landed chunks never write a
-line twice.
+Some flags of a line depend on its whole file. When more lines of a file
+arrive, in a later batch or after a restart, the file is cleaned again from
+all its stored lines and its part of the history is replaced; the history of
+other files is only ever appended to. The result never depends on how the
+lines were split or ordered, and a re-landed line counts once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import cleaning, snapshot
-from ..sources.tables import LANDING_COLUMNS, SOURCE_COLUMNS
-from .landing import landing_stream, run_in_batch_order
-from .state import Progress, VersionedTable, list_names
-
-LINE_COLUMNS = ["file_name", "line_number", "retrieved_at", *SOURCE_COLUMNS]
-LINE_SCHEMA = ("file_name string, line_number bigint, retrieved_at timestamp, "
-               + ", ".join(f"{c} string" for c in SOURCE_COLUMNS))
-KEY = ["file_name", "line_number"]
-
-
-class SiteHistory:
-    def __init__(self, spark: SparkSession, state_dir: str):
-        self.spark = spark
-        self.dir = state_dir.rstrip("/")
-        self.pending = VersionedTable(spark, f"{self.dir}/pending", LINE_SCHEMA)
-        self.progress = Progress(spark, f"{self.dir}/progress")
-        self.history_path = f"{self.dir}/history"
-
-    def history(self, files: list[str] | None = None) -> DataFrame | None:
-        """History keys, pruned to the partitions of `files` when given."""
-        if not list_names(self.spark, self.history_path):
-            return None
-        h = self.spark.read.parquet(self.history_path)
-        return h if files is None else h.filter(F.col("file_name").isin(*files))
-
-    @staticmethod
-    def _files(df: DataFrame) -> list[str]:
-        # File names of one landing batch: a handful of rows of metadata.
-        return [r[0] for r in df.select("file_name").distinct().collect()]
-
-    def _append(self, lines: DataFrame) -> None:
-        """Clean whole files and append lines not yet in the history."""
-        rows = cleaning.clean_site_lines(snapshot.landed_lines(lines))
-        hist = self.history(self._files(lines))
-        if hist is not None:
-            rows = rows.join(hist.select(*KEY), KEY, "left_anti")
-        rows.write.mode("append").partitionBy("file_name").parquet(self.history_path)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        pending = self.pending.read()
-        incoming = batch.select(*LINE_COLUMNS)
-        open_files = incoming.select("file_name").distinct()
-        complete = pending.join(open_files, "file_name", "left_anti")
-        if not complete.isEmpty():
-            self._append(complete)
-        kept = pending.join(open_files, "file_name", "left_semi").unionByName(incoming)
-        hist = self.history(self._files(incoming))
-        if hist is not None:
-            kept = kept.join(hist.select(*KEY), KEY, "left_anti")
-        self.pending.write(snapshot.landed_lines(kept))
-
-    def finish(self) -> DataFrame:
-        """End of input: every pending file is complete."""
-        pending = self.pending.read()
-        if not pending.isEmpty():
-            self._append(pending)
-            last = max(self.progress.done() or {0})
-            self.pending.write(self.spark.createDataFrame([], LINE_SCHEMA))
-        return self.spark.read.parquet(self.history_path).select(*cleaning.SILVER_COLUMNS)
+from .landing import landing_stream, run_to_end
+from .state import LINE_COLUMNS, LandedLines, replace_partitions
 
 
 def incremental_site_ingest(spark: SparkSession, landing_path: str, state_dir: str,
                             max_files: int | None = None) -> DataFrame:
     """Run (or resume) the ingest over everything landed so far and return
     the Silver history."""
-    h = SiteHistory(spark, state_dir)
-    stream = landing_stream(spark, landing_path, max_files)
-    run_in_batch_order(stream, h.apply, h.progress, f"{h.dir}/checkpoint", "site_ingest")
-    return h.finish()
-
-
-# Columns that identify a landing row in the stream (kept for readers).
-STREAM_COLUMNS = LANDING_COLUMNS + SOURCE_COLUMNS
+    landed = LandedLines(spark, state_dir)
+    run_to_end(landing_stream(spark, landing_path, max_files), landed.add, f"{landed.dir}/checkpoint", "site_ingest")
+    epoch, files = landed.unfinished()
+    if not files.isEmpty():
+        lines = landed.read().join(files, "file_name", "left_semi").select(*LINE_COLUMNS)
+        replace_partitions(cleaning.clean_site_lines(snapshot.landed_lines(lines)), f"{landed.dir}/history", "file_name")
+        landed.finish(epoch)
+    return spark.read.parquet(f"{landed.dir}/history").select(*cleaning.SILVER_COLUMNS)

@@ -1,18 +1,14 @@
-"""Reading landed site lines as a stream and driving per-batch handlers.
+"""Reading landed site lines as a stream.
 
 The landing table is read with the file stream source, so new landing files
-in its folder become new micro-batches. Inside a micro-batch, landing
-batches are applied strictly in batch_id order; each handler commits its
-state before the batch is marked done, so a restarted query (which replays
-the last micro-batch from its checkpoint) skips what was already applied.
+in its folder become new micro-batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Callable
 
-from .state import Progress, batch_ids
+from pyspark.sql import DataFrame, SparkSession
 
 
 def landing_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -24,27 +20,13 @@ def landing_stream(spark: SparkSession, path: str, max_files: int | None = None)
     return reader.parquet(path)
 
 
-def run_in_batch_order(stream: DataFrame, handler, progress: Progress, checkpoint: str,
-                       name: str, after=None) -> None:
-    """Apply `handler(rows_of_one_landing_batch, batch_id)` to every landing
-    batch not yet marked done, in batch_id order, until the input is drained;
-    `after(last_batch_id)` then runs once per micro-batch that applied any."""
-
-    def each(micro: DataFrame, epoch: int) -> None:
-        done = progress.done()
-        last = None
-        for b in batch_ids(micro):
-            if b in done:
-                continue
-            handler(micro.filter(F.col("batch_id") == b), b)
-            if after is None:
-                progress.mark(b)
-            last = b
-        if after is not None and last is not None:
-            after(last)
-            for b in batch_ids(micro):
-                progress.mark(b)
-
-    q = (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).queryName(name).start())
-    q.awaitTermination()
+def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, name: str) -> None:
+    """Apply `handler(rows, micro-batch number)` until the input is drained.
+
+    A restarted query repeats its last micro-batch under the same number, so
+    the handler must leave the same state when it is repeated. A landing batch
+    may be spread over any number of micro-batches.
+    """
+    query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).queryName(name).start())
+    query.awaitTermination()

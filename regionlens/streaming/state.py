@@ -1,13 +1,22 @@
-"""Durable state for streaming jobs: versioned tables and progress marks.
+"""Durable state of the streaming jobs, in a folder shared by all executors.
 
-State lives in a folder shared by all executors. A table version is written
-completely before its commit mark, so a stop at any point leaves either the
-previous or the new version visible, never a partial one.
+Every landed line is stored once per micro-batch before anything is derived
+from it. Derived tables are recomputed from the stored lines and replaced
+partition by partition, and only then is the micro-batch marked as finished. A
+stop at any point therefore leaves either finished work or work that the next
+run does again with the same result.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..sources.tables import SOURCE_COLUMNS
+
+LINE_COLUMNS = ["file_name", "line_number", "retrieved_at", *SOURCE_COLUMNS]
+LINE_SCHEMA = ("epoch bigint, file_name string, line_number bigint, retrieved_at timestamp, "
+               + ", ".join(f"{c} string" for c in SOURCE_COLUMNS))
 
 
 def _fs(spark: SparkSession, path: str):
@@ -28,45 +37,38 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-class Progress:
-    """Landing batches whose effects are committed (one empty mark each)."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
+def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at `path`, empty if nothing was written yet."""
+    if not list_names(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
-    def done(self) -> set[int]:
-        return {int(n) for n in list_names(self.spark, self.path) if n.isdigit()}
 
-    def mark(self, batch_id: int) -> None:
-        touch(self.spark, f"{self.path}/{batch_id}")
+def replace_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Replace the partitions of `column` that `df` has rows for; keep the others."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
 
-class VersionedTable:
-    """A Parquet table replaced atomically by writing numbered versions."""
+class LandedLines:
+    """The landed lines of all micro-batches, by micro-batch and file."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+    def __init__(self, spark: SparkSession, state_dir: str):
+        self.spark, self.dir = spark, state_dir.rstrip("/")
 
-    def _committed(self) -> list[int]:
-        return sorted(int(n) for n in list_names(self.spark, f"{self.path}/_commits") if n.isdigit())
+    def add(self, micro: DataFrame, epoch: int) -> None:
+        """Store one micro-batch; storing it again changes nothing."""
+        micro.select(*LINE_COLUMNS).write.mode("overwrite").partitionBy("file_name").parquet(f"{self.dir}/lines/epoch={epoch}")
 
     def read(self) -> DataFrame:
-        versions = self._committed()
-        if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(f"{self.path}/v{versions[-1]:012d}")
-
-    def write(self, df: DataFrame) -> DataFrame:
-        """Write `df` as the next version and commit it; never overwrites
-        the version being read."""
-        versions = self._committed()
-        version = (versions[-1] + 1) if versions else 0
-        target = f"{self.path}/v{version:012d}"
-        df.write.mode("overwrite").parquet(target)
-        touch(self.spark, f"{self.path}/_commits/{version}")
-        return self.spark.read.parquet(target)
-
-
-def batch_ids(batch: DataFrame) -> list[int]:
-    """Landing batch ids present in a micro-batch, ascending (metadata only)."""
-    return sorted(r[0] for r in batch.select("batch_id").distinct().collect())
+        return read_table(self.spark, f"{self.dir}/lines", LINE_SCHEMA)
+
+    def unfinished(self) -> tuple[int, DataFrame]:
+        """The newest micro-batch, and the files with lines in micro-batches not finished yet."""
+        done = max((int(n) for n in list_names(self.spark, f"{self.dir}/finished") if n.isdigit()), default=-1)
+        epochs = [int(n.split("=")[1]) for n in list_names(self.spark, f"{self.dir}/lines") if n.startswith("epoch=")]
+        return max(epochs, default=-1), self.read().where(F.col("epoch") > done).select("file_name").distinct()
+
+    def finish(self, epoch: int) -> None:
+        """Everything derived from micro-batches up to `epoch` is written."""
+        if epoch >= 0:
+            touch(self.spark, f"{self.dir}/finished/{epoch}")
