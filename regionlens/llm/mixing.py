@@ -65,7 +65,7 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
         return counts - fit_budget(lengths, counts, total - budget)
     order = np.argsort(lengths)
     length, count = lengths[order].astype(np.int64), counts[order].astype(np.int64)
-    gap = min(4 * int(length[-1]), KNAPSACK_WORDS) if len(length) else 0
+    gap = min(max(4 * int(length[-1]), 1 << 12), KNAPSACK_WORDS)
     share = max(0, budget - gap) / max(1, total)
     take = np.minimum(np.diff(np.floor(np.cumsum(count) * share).astype(np.int64), prepend=0), count)
     missing = budget - int(length @ take)

@@ -28,11 +28,14 @@ _ROWS = 64          # steps convolved at once, so that they fit the processor's
 
 
 def _steps(buf: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Texts cut into rows of STEP bytes, zeros after each text, and each text's first row."""
+    """Texts cut into rows of STEP bytes, and each text's first row.
+
+    Zeros stand before each text, so that no filter sees two texts at once.
+    """
     lengths = np.diff(offsets)
     first = np.concatenate([[0], np.cumsum(-(-(lengths + WIDTH - 1) // STEP))])
     out = np.zeros(first[-1] * STEP + WIDTH - 1, np.uint8)
-    out[np.arange(len(buf)) + np.repeat(first[:-1] * STEP - offsets[:-1], lengths)] = buf
+    out[np.arange(len(buf)) + np.repeat(first[:-1] * STEP + WIDTH - 1 - offsets[:-1], lengths)] = buf
     return out, first
 
 

@@ -37,9 +37,9 @@ def _header(headers: str, name: str) -> Column:
 
 
 def _lower_names(headers: Column) -> Column:
-    """Headers with lower-case names; of equal names the last counts, and null is no header."""
+    """Headers with lower-case names; of equal names the largest value counts, and null is no header."""
     entries = F.map_entries(F.coalesce(headers, F.create_map().cast("map<string,string>")))
-    lower = F.transform(entries, lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))
+    lower = F.array_sort(F.transform(entries, lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value"))))
     last = F.filter(lower, lambda e, i: ~F.exists(F.slice(lower, i + 2, F.size(lower)), lambda later: later["key"] == e["key"]))
     return F.map_from_entries(last)
 
