@@ -13,6 +13,7 @@ def spark():
 
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     s = (SparkSession.builder.master("local[*]")
+         .config("spark.driver.memory", "4g")
          .config("spark.sql.shuffle.partitions", "8")
          .config("spark.ui.enabled", "false")
          .config("spark.ui.showConsoleProgress", "false")

@@ -1,129 +1,94 @@
-from pyspark.sql import functions as F
+"""Cleaning rules on made-up site lines, with expected values worked out by hand."""
+
+import pytest
 
 from regionlens.operators import cleaning
+from regionlens.operators.snapshot import landed_lines
 from tests.helpers import site_lines
 
 
-def by_line(df):
-    return {r["line_number"]: r for r in df.collect()}
+def cleaned(spark, rows):
+    return [r.asDict() for r in cleaning.clean_site_lines(site_lines(spark, rows)).orderBy("file_name", "line_number").collect()]
 
 
-def test_whole_chain_keeps_every_row(spark):
+def test_every_line_becomes_one_typed_row(spark):
     rows = [
-        dict(OBJECTID="1", Station_name=" Station A ", Station_address="Sydney NSW 2000", Operator=" Tesla Motors ",
-             Number_of_plugs="4", Charger_Type="DC", Charger_rating="250 kW", Latitude="-33.86", Longitude="151.21",
-             LGANAME="Sydney", PCODE="2000", Source="Test"),
-        dict(OBJECTID="2", Station_name="Station B", Station_address="Wollongong NSW 2500", Operator="Chargefox",
-             Number_of_plugs="2", Charger_Type="AC", Charger_rating="22 kW", Latitude="-34.42", Longitude="150.89",
-             LGANAME="Wollongong", PCODE="NSW 2500", Source="Test"),
-        dict(OBJECTID="3", Station_name=None, Station_address="Somewhere NSW 2001", Operator="Non-Networked",
-             Number_of_plugs="6", Charger_Type="Upcoming", Charger_rating="AC", Latitude="-33.90", Longitude="151.15",
-             LGANAME="Sydney", PCODE="2001", Source="Test"),
+        dict(OBJECTID=" 77", Station_name="Harbour  Car Park", Station_address="9 Quay Rd, Newtown NSW 2042",
+             Operator="BP Australia", Number_of_plugs="3", Charger_Type="dc ", Charger_rating="75 kW", Latitude="-33.9",
+             Longitude="151.18", LGANAME="Inner West", PCODE="2042", Source="Made up"),
+        dict(Station_name="Silo", Charger_Type="upcoming", Operator="non-networked"),
+        dict(),
     ]
-    out = cleaning.clean_site_lines(site_lines(spark, rows))
-    assert out.columns == cleaning.SILVER_COLUMNS
-    r = by_line(out)
-    assert len(r) == 3
-    assert r[2]["station_name"] == "Station A" and r[2]["operator_standardised"] == "Tesla"
-    assert r[3]["postcode"] == "2500" and r[3]["charger_power_kw"] == 22.0
-    assert r[4]["is_upcoming"] is True and r[4]["charger_type"] is None
-    assert r[4]["operator"] == "Non-networked"
-    for f in cleaning.FLAG_COLUMNS:
-        assert all(row[f] is not None for row in r.values())
-
-
-def test_text_and_address_rules(spark):
-    # A no-break space and tabs are white space too (made-up addresses).
-    rows = [dict(Station_name="  Test \t Station ", Station_address=", Muswellbrook, 2333 "),
-            dict(Station_name="A  B", Station_address="1 Main St, Town NSW 2000, Australia"),
-            dict(Station_name="", Station_address=None)]
-    r = by_line(cleaning.row_rules(site_lines(spark, rows)))
-    assert r[2]["station_name"] == "Test Station"
-    assert r[2]["station_address"] == "Muswellbrook, 2333" and r[2]["address_needs_review"] is True
-    assert r[3]["station_name"] == "A B" and r[3]["address_postcode"] == "2000"
-    assert r[4]["station_name"] == "" and r[4]["address_needs_review"] is False
-
-
-def test_postcodes(spark):
-    rows = [dict(PCODE="NSW 2500", Station_address="Wollongong NSW 2500"),
-            dict(PCODE="2000", Station_address="Sydney NSW 2001"),
-            dict(PCODE="0800", Station_address=None), dict(PCODE="N/A", Station_address="x 2000")]
-    r = by_line(cleaning.row_rules(site_lines(spark, rows)))
-    assert (r[2]["postcode"], r[2]["postcode_conflict"]) == ("2500", False)
-    assert r[3]["postcode_conflict"] is True
-    assert r[4]["postcode"] == "0800" and r[4]["postcode_conflict"] is False
-    assert r[5]["postcode"] is None and r[5]["address_postcode"] == "2000"
-
-
-def test_ratings(spark):
-    rows = [dict(Charger_rating="22 kW"), dict(Charger_rating="2x350kW & 2x175kW"), dict(Charger_rating="AC"),
-            dict(Charger_rating="2x7.4kW"), dict(Charger_rating="50"), dict(Charger_rating=""),
-            dict(Charger_rating=None)]
-    r = by_line(cleaning.row_rules(site_lines(spark, rows)))
-    assert r[2]["charger_power_kw"] == 22.0 and not r[2]["charger_rating_needs_review"]
-    assert r[3]["charger_rating_is_complex"] and (r[3]["charger_power_min_kw"], r[3]["charger_power_max_kw"]) == (175.0, 350.0)
-    assert r[4]["charger_rating_needs_review"]
-    assert not r[5]["charger_rating_is_complex"] and r[5]["charger_rating_needs_review"]
-    assert r[6]["charger_power_kw"] == 50.0
-    assert r[7]["charger_rating_needs_review"] is True
-    assert r[8]["charger_rating_needs_review"] is False and r[8]["charger_rating_is_complex"] is False
-
-
-def test_plugs_and_fence(spark):
-    vals = ["1", "2", "4", "20", "0", "-1", "2.5", "unknown", "NaN", "4.0", None]
-    out = cleaning.clean_site_lines(site_lines(spark, [dict(Number_of_plugs=v) for v in vals]))
-    r = by_line(out)
-    plugs = [r[i]["number_of_plugs"] for i in range(2, 2 + len(vals))]
-    assert plugs == [1, 2, 4, 20, None, None, None, None, None, 4, None]
-    assert [r[i]["number_of_plugs_invalid"] for i in range(2, 2 + len(vals))] == \
-        [False, False, False, False, True, True, True, True, True, False, True]
-    # Valid counts 1, 2, 4, 4, 20: Q1 = 2, Q3 = 4, fence 7.
-    assert [i for i in r if r[i]["number_of_plugs_high_outlier"]] == [5]
-
-
-def test_fence_is_per_file(spark):
-    a = [dict(Number_of_plugs=v) for v in ["1", "2", "4", "20"]]
-    b = [dict(Number_of_plugs=v, file_name="sites_001_202602.csv") for v in ["20", "20", "20", "21"]]
-    out = cleaning.clean_site_lines(site_lines(spark, a).unionByName(site_lines(spark, b)))
-    flagged = {(r["file_name"], r["number_of_plugs"]) for r in out.filter("number_of_plugs_high_outlier").collect()}
-    assert flagged == {("sites_001_202601.csv", 20), ("sites_001_202602.csv", 21)}
-
-
-def test_coordinates(spark):
-    rows = [dict(Latitude="-33.86", Longitude="151.21"), dict(Latitude="120", Longitude="151"),
-            dict(Latitude="-34", Longitude="-151"), dict(Latitude="33", Longitude="151"),
-            dict(Latitude=None, Longitude="150"), dict(Latitude="NaN", Longitude="150"),
-            dict(Latitude=" 0 ", Longitude="0"), dict(Latitude="", Longitude="")]
-    r = by_line(cleaning.row_rules(site_lines(spark, rows)))
-    got = [(r[i]["coordinate_invalid"], r[i]["coordinate_direction_suspicious"]) for i in range(2, 10)]
-    assert got == [(False, False), (True, True), (False, True), (False, True), (True, False), (True, False),
-                   (False, True), (True, False)]
-    assert r[3]["latitude"] == 120.0
-
-
-def test_duplicates_and_colocation(spark):
-    tesla = dict(Operator="Tesla", Number_of_plugs="4", Charger_Type="DC", Charger_rating="250 kW",
-                 Latitude="-33", Longitude="151")
-    rows = [tesla, dict(tesla), dict(Operator="Chargefox", Number_of_plugs="2", Charger_Type="AC",
-                                     Charger_rating="22 kW", Latitude="-33", Longitude="151"),
-            dict(Operator="NRMA", Number_of_plugs="6", Charger_Type="DC", Charger_rating="150 kW",
-                 Latitude="-34", Longitude="150"),
-            dict(Operator=None, Latitude="-35", Longitude="150"), dict(Operator=None, Latitude="-35", Longitude="150"),
-            dict(Latitude="x", Longitude="y"), dict(Latitude="x", Longitude="y")]
-    r = by_line(cleaning.clean_site_lines(site_lines(spark, rows)))
-    assert [r[i]["coordinate_record_count"] for i in range(2, 10)] == [3, 3, 3, 1, 2, 2, 0, 0]
-    assert [r[i]["potential_duplicate"] for i in range(2, 10)] == [True, True, False, False, True, True, False, False]
+    out = cleaned(spark, rows)
+    assert [list(r) for r in out] == [cleaning.SILVER_COLUMNS] * 3
+    first = out[0]
+    assert (first["source_object_id"], first["station_name"], first["operator"]) == (77, "Harbour Car Park", "BP Australia")
+    assert (first["operator_standardised"], first["charger_type"], first["charger_power_kw"]) == ("BP", "DC", 75.0)
+    assert (out[1]["is_upcoming"], out[1]["charger_type"], out[1]["operator"]) == (True, None, "non-networked")
+    assert all(r[f] is not None for r in out for f in cleaning.FLAG_COLUMNS)
+
+
+@pytest.mark.parametrize("name, address, expected", [
+    ("\tMill\n Lane  North ", " , Cobar, 2835,,", ("Mill Lane North", "Cobar, 2835", True, "2835")),
+    (" ", "Unit 4, 12 Mill Lane, Dubbo NSW 2830", ("", "Unit 4, 12 Mill Lane, Dubbo NSW 2830", False, "2830")),
+    (None, None, (None, None, False, None)),
+])
+def test_names_and_addresses(spark, name, address, expected):
+    r = cleaned(spark, [dict(Station_name=name, Station_address=address)])[0]
+    assert (r["station_name"], r["station_address"], r["address_needs_review"], r["address_postcode"]) == expected
+
+
+def test_postcodes_conflict_only_if_both_are_known(spark):
+    address = "12 Mill Lane, Dubbo NSW 2830"
+    rows = [dict(PCODE=p, Station_address=a) for p, a in
+            [("Dubbo 2830", address), ("2835", address), ("283", address), ("2835", None)]]
+    assert [(r["postcode"], r["postcode_conflict"]) for r in cleaned(spark, rows)] == [
+        ("2830", False), ("2835", True), (None, False), ("2835", False)]
+
+
+def test_ratings_are_simple_complex_or_for_review(spark):
+    rows = [dict(Charger_rating=v) for v in ("7 kW", "11", "3x120kW & 1x60kW", "fast", None)]
+    out = [(r["charger_power_kw"], r["charger_power_min_kw"], r["charger_power_max_kw"], r["charger_rating_needs_review"])
+           for r in cleaned(spark, rows)]
+    assert out == [(7.0, None, None, False), (11.0, None, None, False), (None, 60.0, 120.0, False),
+                   (None, None, None, True), (None, None, None, False)]
+
+
+def test_plug_counts_against_the_fence_of_their_own_file(spark):
+    # Valid counts 3, 3, 3, 5, 6, 30: quartiles 3 and 5.75, fence 9.875.
+    rows = [dict(Number_of_plugs=v) for v in ("3", "3", "5", "6", "30", "3.0", "-4", "two", "1.5")]
+    # A file where 30 is the rule: fence 30.
+    rows += [dict(Number_of_plugs="30", file_name="sites_002_202601.csv") for _ in range(4)]
+    out = cleaned(spark, rows)
+    assert [r["number_of_plugs"] for r in out[:9]] == [3, 3, 5, 6, 30, 3, None, None, None]
+    assert [r["number_of_plugs_invalid"] for r in out[:9]] == [False] * 6 + [True] * 3
+    assert [i for i, r in enumerate(out) if r["number_of_plugs_high_outlier"]] == [4]
+
+
+@pytest.mark.parametrize("latitude, longitude, invalid, suspicious", [
+    ("-30.5", "149.2", False, False), (" -30 ", "180", False, False), ("-95", "149", True, False),
+    ("30.5", "149.2", False, True), ("149.2", "-30.5", True, True), ("1e1", "x", True, True), (None, None, True, False),
+])
+def test_coordinates(spark, latitude, longitude, invalid, suspicious):
+    r = cleaned(spark, [dict(Latitude=latitude, Longitude=longitude)])[0]
+    assert (r["coordinate_invalid"], r["coordinate_direction_suspicious"]) == (invalid, suspicious)
+
+
+def test_lines_at_one_position(spark):
+    pole = dict(Operator="Evie", Number_of_plugs="1", Charger_Type="AC", Charger_rating="7 kW", Latitude="-31.5", Longitude="150.1")
+    rows = [pole, pole, pole, pole | dict(Charger_rating="11 kW"), pole | dict(Latitude="-31.6"), dict(Latitude="?"), dict(Latitude="?")]
+    out = cleaned(spark, rows)
+    assert [r["coordinate_record_count"] for r in out] == [4, 4, 4, 4, 1, 0, 0]
+    assert [r["potential_duplicate"] for r in out] == [True] * 3 + [False] * 4
 
 
 def test_relanded_lines_count_once(spark):
-    rows = [dict(Latitude="-33", Longitude="151", line_number=5), dict(Latitude="-33", Longitude="151", line_number=5)]
-    from regionlens.operators.snapshot import landed_lines
-    out = cleaning.clean_site_lines(landed_lines(site_lines(spark, rows)))
-    assert out.count() == 1 and out.first()["coordinate_record_count"] == 1
+    lines = site_lines(spark, [dict(Latitude="-31.5", Longitude="150.1", line_number=5)] * 2)
+    out = cleaning.clean_site_lines(landed_lines(lines)).collect()
+    assert [r["coordinate_record_count"] for r in out] == [1]
 
 
 def test_cleaning_plan_has_no_python(spark):
     df = cleaning.clean_site_lines(site_lines(spark, [dict(Latitude="-33", Longitude="151")]))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-    assert F is not None

@@ -19,24 +19,24 @@ def assigned(spark, regs, xy, max_m=10.0):
     return {(r["x"], r["y"]): r for r in out}
 
 
-def test_albers_distance_of_point_just_outside():
-    a = ALBERS.project(151.01002, -33.995)
-    b = ALBERS.project(151.01, -33.995)
-    assert 1.80 < math.dist(a, b) < 1.90
-
-
-def test_within_and_fallback(spark):
-    regs = regions(spark, [("101", "1RNSW", [box(151.00, -34.00, 151.01, -33.99)]),
-                           ("102", "1GSYD", [box(151.02, -34.00, 151.03, -33.99)])])
-    r = assigned(spark, regs, [(151.005, -33.995), (151.025, -33.995), (151.01002, -33.995)])
-    assert (r[(151.005, -33.995)]["sa4_code"], r[(151.005, -33.995)]["sa4_match_method"]) == ("101", "within")
-    assert r[(151.025, -33.995)]["sa4_code"] == "102"
-    c = r[(151.01002, -33.995)]
-    assert (c["sa4_code"], c["sa4_match_method"]) == ("101", "nearest_fallback")
-    assert 1.8 < c["sa4_match_distance_m"] < 1.9
-    r = assigned(spark, regs, [(151.01002, -33.995)], max_m=0.1)
-    assert r[(151.01002, -33.995)]["sa4_code"] is None
-    assert r[(151.01002, -33.995)]["status"] == "beyond_limit"
+def test_a_point_north_of_a_region_falls_back_within_the_limit(spark):
+    # 0.00005 degrees of latitude are about 5.5 metres.
+    regs = regions(spark, [("301", "1RNSW", [box(149.0, -31.0, 149.5, -30.5)]),
+                           ("302", "1GSYD", [box(149.6, -31.0, 150.0, -30.5)])])
+    inside, north = (149.7, -30.9), (149.2, -30.49995)
+    r = assigned(spark, regs, [inside, north])
+    assert (r[inside]["sa4_code"], r[inside]["sa4_match_method"], r[inside]["sa4_match_distance_m"]) == ("302", "within", None)
+    assert (r[north]["sa4_code"], r[north]["sa4_match_method"]) == ("301", "nearest_fallback")
+    assert 5.3 < r[north]["sa4_match_distance_m"] < 5.8
+    r = assigned(spark, regs, [north], max_m=5.0)
+    assert (r[north]["sa4_code"], r[north]["status"]) == (None, "beyond_limit")
+
+
+def test_every_point_of_a_shared_border_is_a_tie(spark):
+    regs = regions(spark, [("201", "1RNSW", [box(150.0, -34.0, 151.0, -33.0)]), ("204", "1GSYD", [box(151.0, -34.0, 152.0, -33.0)])])
+    border = [(151.0, -34.0 + k / 97) for k in range(1, 97)]
+    r = assigned(spark, regs, border)
+    assert {r[p]["status"] for p in border} == {"nearest_tie"}
 
 
 def test_holes_islands_edges_and_ties(spark):
