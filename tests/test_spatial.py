@@ -19,17 +19,17 @@ def assigned(spark, regs, xy, max_m=10.0):
     return {(r["x"], r["y"]): r for r in out}
 
 
-def test_a_point_north_of_a_region_falls_back_within_the_limit(spark):
-    # 0.00005 degrees of latitude are about 5.5 metres.
+def test_a_point_east_of_a_region_falls_back_within_the_limit(spark):
+    # 0.00005 degrees of longitude are about 4.8 metres here; meridians stay straight in the projection.
     regs = regions(spark, [("301", "1RNSW", [box(149.0, -31.0, 149.5, -30.5)]),
                            ("302", "1GSYD", [box(149.6, -31.0, 150.0, -30.5)])])
-    inside, north = (149.7, -30.9), (149.2, -30.49995)
-    r = assigned(spark, regs, [inside, north])
+    inside, east = (149.7, -30.9), (149.50005, -30.7)
+    r = assigned(spark, regs, [inside, east])
     assert (r[inside]["sa4_code"], r[inside]["sa4_match_method"], r[inside]["sa4_match_distance_m"]) == ("302", "within", None)
-    assert (r[north]["sa4_code"], r[north]["sa4_match_method"]) == ("301", "nearest_fallback")
-    assert 5.3 < r[north]["sa4_match_distance_m"] < 5.8
-    r = assigned(spark, regs, [north], max_m=5.0)
-    assert (r[north]["sa4_code"], r[north]["status"]) == (None, "beyond_limit")
+    assert (r[east]["sa4_code"], r[east]["sa4_match_method"]) == ("301", "nearest_fallback")
+    assert 4.6 < r[east]["sa4_match_distance_m"] < 5.0
+    r = assigned(spark, regs, [east], max_m=4.0)
+    assert (r[east]["sa4_code"], r[east]["status"]) == (None, "beyond_limit")
 
 
 def test_every_point_of_a_shared_border_is_a_tie(spark):
