@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import cleaning, profiling, snapshot
-from ..sources import archives, provenance, site_files
+from ..operators import cleaning, editions, profiling, snapshot
+from ..session import run_dir
+from ..sources import archives, provenance, shapefiles, site_files, workbooks
 from ..sources.tables import read_table
 from .inputs import Inputs
 from .site_jobs import current_clean_sites, site_records
@@ -76,7 +77,6 @@ def approx_plug_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manifest of every landed file, also written as JSON sidecar records."""
-    from ..session import run_dir
     from ..sources import sinks
     m = provenance.file_manifest(read_table(spark, data_dir, "downloads"))
     sinks.write_json_records(m, run_dir(spark, "manifest") + "/file_manifest_json")
@@ -98,3 +98,20 @@ def audit_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_site_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_files.load_site_files(read_table(spark, data_dir, "downloads"))
+
+
+def ingest_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features of all landed boundary archives that verify; the rejected ones are listed beside them."""
+    found, _ = shapefiles.ingest_boundaries(read_table(spark, data_dir, "boundary_archives"), run_dir(spark, "boundaries"))
+    return found
+
+
+def ingest_population_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of all landed workbooks that verify; the rejected ones are listed beside them."""
+    found, _ = workbooks.ingest_workbooks(read_table(spark, data_dir, "population_workbooks"), run_dir(spark, "workbooks"))
+    return found
+
+
+def reconcile_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each landed edition of the boundaries changes against the boundary table."""
+    return editions.compare_editions(ingest_boundaries(spark, data_dir), read_table(spark, data_dir, "boundaries"))

@@ -18,6 +18,7 @@ from ..operators import regions as R
 from ..operators import spatial as S
 from ..operators import snapshot
 from ..operators.changes import region_site_changes as site_changes
+from ..operators.proximity import nearest_dc_distance as dc_distance
 from ..operators.snapshot import month_of
 from ..sources.tables import read_table
 from .inputs import Inputs
@@ -295,3 +296,8 @@ def operator_coverage_over_time(spark: SparkSession, data_dir: str) -> DataFrame
     i = Inputs(spark, data_dir)
     e = all_assigned_sites(spark, data_dir, i)
     return FND.operator_coverage_over_time(e.withColumn("month", month_of(F.col("file_name"))))
+
+
+def nearest_dc_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every existing site without DC charging is from the nearest DC site."""
+    return dc_distance(Inputs(spark, data_dir).enriched)

@@ -125,3 +125,11 @@ def upcoming_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators.changes import snapshot_changes as changes
     return changes(cleaning.row_rules(snapshot.landed_lines(site_records(spark, data_dir))))
+
+
+def site_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All monthly files as one history table, from which any of them can be restored."""
+    from ..operators.history import site_history as history
+    from ..session import run_dir
+    from ..sources import sinks
+    return sinks.write_table(history(site_records(spark, data_dir)), run_dir(spark, "history") + "/site_history")
