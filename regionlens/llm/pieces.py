@@ -24,6 +24,9 @@ _KIND[[9, 10, 11, 12, 13, 32]] |= _BLANK
 _KIND[10] |= _FEED
 _KIND[0xC3] |= _LATIN  # first byte of U+00C0 to U+00FF
 
+# Pieces handed to the library at once; few large calls cost less than many small ones.
+CALL_PIECES = 20_000
+
 
 def piece_starts(buf: np.ndarray, offsets: np.ndarray, whole: np.ndarray) -> np.ndarray:
     """Where pieces start. Texts flagged in `whole` stay in one piece.
@@ -98,7 +101,7 @@ class PieceEncoder:
         special = [found and any(a.encode() in p for a in self.added) for p in pieces]
         order = [i for i, s in enumerate(special) if not s] + [i for i, s in enumerate(special) if s]
         plain = len(pieces) - sum(special)
-        groups = [order[i:min(i + 2000, plain)] for i in range(0, plain, 2000)] + [[i] for i in order[plain:]]
+        groups = [order[i:min(i + CALL_PIECES, plain)] for i in range(0, plain, CALL_PIECES)] + [[i] for i in order[plain:]]
         for group in groups:
             got, n = self._encode([pieces[i] for i in group], self.separator is not None and not special[group[0]])
             ids.append(got)
