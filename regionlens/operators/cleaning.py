@@ -18,6 +18,7 @@ from ..functions.numbers import parse_decimal
 from ..session import use_shared_checkpoints
 from ..functions.text import WS, collapse_ws, nullif_empty, replace_exact, strip_ws
 from ..sources.tables import SOURCE_COLUMNS, require_columns
+from .regions import checked_broadcast
 
 LINE_KEY = ["file_name", "line_number"]
 
@@ -175,9 +176,19 @@ def colocation_counts(df: DataFrame) -> DataFrame:
     return fine.join(coarse, ["file_name", "latitude", "longitude"])
 
 
-def group_flags(df: DataFrame) -> DataFrame:
-    """Add the per-file plug fence, coordinate counts and duplicate flags."""
-    fences = plug_fences(df)
+def plug_flags(df: DataFrame) -> DataFrame:
+    """Add the flag of plug counts above their file's fence.
+
+    The fences have one row per file and are broadcast after a check of their
+    size, so the wide rows are not shuffled by file.
+    """
+    high = F.coalesce(_c("number_of_plugs") > _c("plug_fence"), F.lit(False))
+    return df.join(checked_broadcast(plug_fences(df)), "file_name", "left") \
+        .withColumn("number_of_plugs_high_outlier", high).drop("plug_fence")
+
+
+def colocation_flags(df: DataFrame) -> DataFrame:
+    """Add coordinate counts and the flags of repeated coordinates and potential duplicates."""
     keys = ["file_name", *DUPLICATE_KEY]
     counts = colocation_counts(df).select(
         *[F.col(k).alias("_k_" + k) for k in keys], "dup_count", "coordinate_record_count"
@@ -185,23 +196,16 @@ def group_flags(df: DataFrame) -> DataFrame:
     cond = ~F.col("coordinate_invalid")
     for k in keys:
         cond = cond & F.col(k).eqNullSafe(F.col("_k_" + k))
-    joined = (
-        df.join(fences, "file_name", "left")
-        .join(counts, cond, "left")
-        .drop(*["_k_" + k for k in keys])
-    )
+    joined = df.join(counts, cond, "left").drop(*["_k_" + k for k in keys])
     return joined.withColumns(
         {
-            "number_of_plugs_high_outlier": F.coalesce(
-                _c("number_of_plugs") > _c("plug_fence"), F.lit(False)
-            ),
             "coordinate_record_count": F.coalesce(
                 _c("coordinate_record_count"), F.lit(0)
             ).cast("long"),
             "repeated_coordinate": F.coalesce(_c("coordinate_record_count") > 1, F.lit(False)),
             "potential_duplicate": F.coalesce(_c("dup_count") > 1, F.lit(False)),
         }
-    )
+    ).drop("dup_count")
 
 
 def clean_site_lines(lines: DataFrame, materialize: bool = True) -> DataFrame:
@@ -216,7 +220,7 @@ def clean_site_lines(lines: DataFrame, materialize: bool = True) -> DataFrame:
     if materialize:
         use_shared_checkpoints(rules.sparkSession)
         rules = rules.checkpoint()
-    return group_flags(rules).select(*SILVER_COLUMNS)
+    return colocation_flags(plug_flags(rules)).select(*SILVER_COLUMNS)
 
 
 # Expected-result SQL (DuckDB dialect) for the row-level cleaning rules. The

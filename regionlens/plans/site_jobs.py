@@ -83,12 +83,14 @@ def validate_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_plugs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return all_clean_sites(spark, data_dir).select(
+    plugs = _rule_view(spark, data_dir, ["number_of_plugs", "number_of_plugs_invalid"])
+    return cleaning.plug_flags(plugs).select(
         *KEY, "number_of_plugs", "number_of_plugs_invalid", "number_of_plugs_high_outlier")
 
 
 def flag_colocated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return all_clean_sites(spark, data_dir).select(
+    sites = _rule_view(spark, data_dir, ["coordinate_invalid", *cleaning.DUPLICATE_KEY])
+    return cleaning.colocation_flags(sites).select(
         *KEY, "coordinate_record_count", "repeated_coordinate", "potential_duplicate")
 
 

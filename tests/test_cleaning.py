@@ -92,3 +92,15 @@ def test_cleaning_plan_has_no_python(spark):
     df = cleaning.clean_site_lines(site_lines(spark, [dict(Latitude="-33", Longitude="151")]))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_wide_rows_are_not_shuffled_by_file(spark):
+    rules = cleaning.row_rules(site_lines(spark, [dict(Number_of_plugs=str(n)) for n in (1, 1, 2, 2, 90)]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        flagged = cleaning.plug_flags(rules)
+        plan = flagged._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert [r.number_of_plugs_high_outlier for r in flagged.orderBy("line_number").collect()] == [False] * 4 + [True]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
