@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType
 from ..functions.rows import attach
 from ..functions.text import strip_ws
 from ..sources.tables import SOURCE_COLUMNS
-from .cleaning import FLAG_COLUMNS
+from .cleaning import FLAG_COLUMNS, row_rules
 
 
 def _stack(row: DataFrame, items: list, names: tuple) -> DataFrame:
@@ -212,16 +212,18 @@ def quality_summary(sites: DataFrame) -> DataFrame:
     return _stack(row, items, ("check", "row_count", "share"))
 
 
-def format_audit(rules: DataFrame) -> DataFrame:
+def format_audit(lines: DataFrame) -> DataFrame:
     """Stray commas, postcodes that are not four digits, unparsed ratings.
 
-    `rules` holds the landed source columns with the row-level cleaning
-    columns (cleaning.row_rules).
+    The address is judged as landed; cleaning stores its result under the
+    same name, so the landed one is kept beside it.
     """
-    addr = strip_ws(F.col("Station_address"))
+    rules = row_rules(lines.withColumn("landed_address", F.col("Station_address")))
+    landed = F.col("landed_address")
+    addr = strip_ws(landed)
     pc = F.col("PCODE")
     checks = {
-        "address_stray_comma": (addr.startswith(",") | addr.endswith(","), F.col("Station_address")),
+        "address_stray_comma": (addr.startswith(",") | addr.endswith(","), landed),
         "postcode_not_four_digits": (pc.isNotNull() & ~strip_ws(pc).rlike("^[0-9]{4}$"), pc),
         "rating_unparsed": (F.col("charger_rating_needs_review"), F.col("Charger_rating")),
     }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import cleaning, editions, profiling, snapshot
+from ..operators import editions, profiling, snapshot
 from ..session import run_dir
 from ..sources import archives, provenance, shapefiles, site_files, workbooks
 from ..sources.tables import read_table
@@ -55,8 +55,7 @@ def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = snapshot.current_snapshot(site_records(spark, data_dir))
-    return profiling.format_audit(cleaning.row_rules(lines))
+    return profiling.format_audit(snapshot.current_snapshot(site_records(spark, data_dir)))
 
 
 def coordinate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
