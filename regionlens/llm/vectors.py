@@ -3,12 +3,14 @@
 The tree is fitted on a bounded sample; every vector is then filed under the
 leaf it descends to. A query walks the tree best branch first with a priority
 queue and searches the leaves in that order. How many leaves are searched is
-calibrated on queries whose true neighbours are known from a full scan.
+calibrated on queries whose true neighbours are known from a full scan; where
+these hold too few rows, the query goes on to further leaves.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -74,17 +76,26 @@ class CentreTree:
                     work.append((child, at[own == c]))
         return out
 
-    def walk(self, query: np.ndarray, leaves: int) -> list[int]:
-        """The first `leaves` leaves in best-bin-first order."""
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < leaves:
+    def walk(self, query: np.ndarray) -> Iterator[int]:
+        """All leaves in best-bin-first order."""
+        queue = [(0.0, 0)]
+        while queue:
             _, node = heapq.heappop(queue)
             if node < 0:
-                found.append(-1 - node)
+                yield -1 - node
                 continue
             centres, children = self.nodes[node]
             for score, child in zip((centres @ query).tolist(), children):
                 heapq.heappush(queue, (-score, child))
+
+    def search_plan(self, query: np.ndarray, visits: int, sizes: np.ndarray, k: int) -> list[int]:
+        """The first `visits` leaves, and further ones until they hold `k` rows besides the query's own."""
+        found, rows = [], 0
+        for leaf in self.walk(query):
+            if len(found) >= visits and rows > k:
+                break
+            found.append(leaf)
+            rows += sizes[leaf]
         return found
 
 
@@ -141,7 +152,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, sample_ro
     """The `k` nearest other vectors of each row that `is_query` (SQL) selects.
 
     Returns query_id, rank (from 1), vec_id and score (the inner product in
-    double precision). The tree has up to `branches` ** `levels` leaves and is
+    double precision); a query has fewer than `k` rows only if there are fewer
+    other vectors. vec_id must be unique. The tree has up to `branches` ** `levels` leaves and is
     fitted on at most `sample_rows` rows, but files every row. The number of
     leaves searched is the smallest that reaches `recall` on at most
     `calibration_queries` queries against a full scan. See `usable_vectors`
@@ -170,11 +182,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, sample_ro
     visits = _calibrated_visits(tree, some, _exact_neighbours(filed, some, k).select("query_id", "leaf").collect(), recall)
 
     # At most one row for each leaf, whose number the sample bounds.
-    parts = filed.groupBy("leaf").agg((F.floor(F.count("*") / PART_ROWS) + 1).cast("int").alias("parts"))
+    counts = filed.groupBy("leaf").count()
+    parts = counts.select("leaf", (F.floor(F.col("count") / PART_ROWS) + 1).cast("int").alias("parts"))
+    sizes = np.zeros(tree.leaves, np.int64)
+    for leaf, n in counts.collect():
+        sizes[leaf] = n
 
     def route(batches):
         for batch in batches:
-            walks = [tree.walk(q, visits) for q in _matrix(batch.column("query"))]
+            walks = [tree.search_plan(q, visits, sizes, k) for q in _matrix(batch.column("query"))]
             at = np.repeat(np.arange(len(walks)), [len(w) for w in walks])
             yield pa.RecordBatch.from_arrays([*(c.take(pa.array(at)) for c in batch.columns),
                                               pa.array(np.concatenate(walks).astype(np.int32))], names=["query_id", "query", "leaf"])
@@ -204,7 +220,7 @@ def _calibrated_visits(tree: CentreTree, queries, neighbours, recall: float) ->
     wanted: dict[int, list[int]] = {}
     for query_id, leaf in neighbours:
         wanted.setdefault(query_id, []).append(leaf)
-    walks = [(tree.walk(np.array(v), tree.leaves), wanted.get(q, [])) for q, v in queries]
+    walks = [(list(tree.walk(np.array(v))), wanted.get(q, [])) for q, v in queries]
     places = np.sort([{leaf: n for n, leaf in enumerate(walk)}[leaf] for walk, leaves in walks for leaf in leaves])
     visits = 1
     while len(places) and np.searchsorted(places, visits) < recall * len(places):

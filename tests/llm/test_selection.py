@@ -113,6 +113,14 @@ def test_nearest_vectors_reach_the_recall_and_break_ties_by_id(spark, monkeypatc
     assert [v for v, _ in found[0]] == list(range(300, 320))
 
 
+def test_a_rare_vector_among_groups_of_copies_gets_all_its_neighbours(spark):
+    points = np.repeat(10 * np.eye(24), 50, axis=0)
+    points[0] = -100                                    # alone in its leaf
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    rows = vectors.nearest_neighbours(table, "vec_id % 20 = 0", k=20).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in rows} == dict.fromkeys(range(0, 1200, 20), 20)
+
+
 def test_few_or_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 2.0]), (1, [2.0, 1.0]), (2, [0.5, 0.5])], "vec_id long, embedding array<double>")
     rows = vectors.nearest_neighbours(table, "vec_id = 0").collect()
