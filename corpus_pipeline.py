@@ -27,10 +27,19 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest doc_id."""
-    groups = near_duplicate_groups(docs, shingle_words=3, max_distance=2)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["kept_id"]), "left_semi")
+    """Exactly one document of each near-duplicate group: the one with the smallest doc_id.
+
+    A null doc_id comes after all others; of rows with the same doc_id, any one stays.
+    """
+    # Row numbers hold only once written: computed again, they could fall on other rows.
+    path = run_dir(spark, "numbered")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "document.text"), shingle_words=3, max_distance=2)
+    order = F.struct(F.col("document.doc_id").isNull(), "document.doc_id", "row")
+    first = rows.select("row", order.alias("order")).join(groups.withColumnRenamed("doc_id", "row"), "row") \
+        .groupBy("component_id").agg(F.min_by("row", "order").alias("row"))
+    return rows.join(first, "row", "left_semi").select("document.*")
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 import pytest
 import xxhash
 
+import corpus_pipeline
 from regionlens.llm import contamination, simhash, substring_dedup
 from regionlens.llm.components import connected_components
 
@@ -103,6 +104,17 @@ def test_groups_take_the_smallest_id_and_keep_all_rows(spark):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_where_ids_repeat_or_are_null(spark):
+    long = " ".join(f"word{i}" for i in range(400))
+    rows = [(5, long), (5, long), (None, long), (9, long), (None, "only null ids"), (None, "only null ids"), (None, "another text"),
+            (5, "an id of another group"), (7, "last one")]
+    docs = spark.createDataFrame([(*r, "z") for r in rows], "doc_id long, text string, row string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or -1, r["text"]) for r in kept.collect()) == [
+        (-1, "another text"), (-1, "only null ids"), (5, "an id of another group"), (5, long), (7, "last one")]
+
+
 def test_components_of_a_long_chain_and_a_wide_star(spark):
     links = [(i, i + 1) for i in range(100, 180)] + [(7, n) for n in range(1000, 1300)] + [(5, 5)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
