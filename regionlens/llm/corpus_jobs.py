@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionlens.llm.contamination import find_contamination
+from regionlens.llm.language import learn_languages, predict_language
 from regionlens.llm.mixing import mix_sources, word_count
 from regionlens.llm.quality import QualityNetwork, labelled_sample, score_quality, train
 from regionlens.llm.sharding import assign_shards
 from regionlens.llm.simhash import near_duplicate_groups
+from regionlens.llm.source_audit import audit_sources
 from regionlens.llm.substring_dedup import remove_repeated_passages
 from regionlens.llm.token_counts import token_counts
 from regionlens.llm.token_files import part_offsets, read_token_files, write_token_files
@@ -106,3 +108,16 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_quality(docs, quality_network(docs, read_table(spark, data_dir, "labels")))
     return scored.select("document.doc_id", "score").select(
         "doc_id", F.expr(HELD_OUT).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the 50 terms that each source overuses most."""
+    return audit_sources(read_table(spark, data_dir, "documents"), min_documents=30, top_terms=50)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from all documents that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    found = predict_language(docs, learn_languages(docs.where(f"not ({HELD_OUT})")))
+    return found.select("document.doc_id", "lang_pred", "score").select(
+        "doc_id", F.expr(HELD_OUT).alias("held_out"), "lang_pred", "score")
