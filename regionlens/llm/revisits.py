@@ -21,7 +21,7 @@ KEPT_HEADERS = ["connection", "content-encoding", "content-length", "content-md5
 PERIOD_SECONDS = 30 * 86400
 
 
-def canonical_url(url: Column) -> Column:
+def canonical_url(url: Column | str) -> Column:
     """The URL without scheme, `www.`, default port and fragment, host in lower case, query fields sorted."""
     bare = F.regexp_replace(F.trim(url), r"#.*$", "")
     host = F.lower(F.regexp_extract(bare, r"^(?:[A-Za-z][A-Za-z0-9+.-]*://)?([^/?]*)", 1))
@@ -56,8 +56,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     common validator the revisit is taken at its word. Of responses at one
     time, the one with the larger record_id is the latest, and a response at
     the revisit's own time is earlier if its record_id is smaller. Revisits
-    with a null URL or time have no earlier response; other columns are
-    ignored.
+    with a null URL or time have no earlier response. Rows with one record_id
+    are copies of one record: each copy of a revisit gives one row, and copies
+    of a response count once. Other columns are ignored, and a table without
+    revisits gives no rows.
     """
     rows = records.select("record_id", "url", "fetched_at", F.coalesce("is_revisit", F.lit(False)).alias("is_revisit"),
                           _lower_names(F.col("headers")).alias("headers"), "payload")
@@ -73,11 +75,14 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     periods = captures.groupBy("page", "period").agg(F.max(F.when(~F.col("is_revisit"), when)).alias("latest")) \
         .select("page", "period", F.last("latest.record_id", ignorenulls=True).over(before).alias("far"))
     linked = inside.join(periods, ["page", "period"]) \
-        .select(F.col("record_id").alias("revisit_id"), F.coalesce("near", "far").alias("original_id"))
+        .groupBy(F.col("record_id").alias("revisit_id")).agg(F.max(F.coalesce("near", "far")).alias("original_id"))
 
     revisits = rows.where("is_revisit").drop("payload", "is_revisit").join(linked, F.col("record_id") == F.col("revisit_id"), "left")
-    stored = rows.where("not is_revisit").select(F.col("record_id").alias("stored_id"), F.col("headers").alias("stored"), "payload")
-    both = revisits.join(stored, F.col("original_id") == F.col("stored_id"), "left")
+    stored = rows.where("not is_revisit").groupBy(F.col("record_id").alias("stored_id")).agg(
+        F.max_by(F.struct(F.col("headers").alias("stored"), "payload"), F.coalesce("payload", F.lit(""))).alias("response"))
+    # Revisits without an earlier response spread by their own id instead of meeting in one task.
+    spread = F.coalesce("original_id", "record_id")
+    both = revisits.join(stored, (spread == F.col("stored_id")) & F.col("original_id").isNotNull(), "left").select("*", "response.*")
 
     def strong(headers: str) -> Column:
         return F.regexp_replace(_header(headers, "etag"), r"^W/", "")

@@ -162,6 +162,15 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert resolve_revisits(records.limit(0)).count() == 0
 
 
+def test_repeated_records_do_not_multiply(spark):
+    rows = [_record(1, "http://a.org", 0, False, {"ETag": "1"}, "one"), _record(2, "http://a.org", 5, True, {"ETag": "1"}),
+            _record(3, "http://b.org", 5, True, None)]
+    schema = ("record_id long, url string, fetched_at timestamp, is_revisit boolean, headers map<string,string>, payload string, "
+              "outcome string")
+    found = [(r["record_id"], r["original_id"], r["payload"]) for r in resolve_revisits(spark.createDataFrame(rows * 2, schema)).collect()]
+    assert sorted(found) == [(2, 1, "one"), (2, 1, "one"), (3, None, None), (3, None, None)]
+
+
 def test_spellings_of_one_url(spark):
     urls = ["HTTP://WWW.a.com", "a.com/#x", "https://a.com:443/", "http://a.com/?"]
     rows = spark.createDataFrame([(u,) for u in urls], "u string").select(canonical_url(F.col("u")).alias("c")).collect()
