@@ -40,6 +40,6 @@ METHOD_FALLBACK = "nearest_fallback"
 
 # Grid sizes of the spatial index (degrees for containment, metres for the
 # nearest-region search). They only change performance, never results.
-CELL_DEGREES = 0.25
+CELL_DEGREES = 1 / 32
 BAND_DEGREES = 0.05
 BAND_METRES = 2000.0

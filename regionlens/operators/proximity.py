@@ -1,53 +1,13 @@
-"""Distance from every point to the nearest of many others.
-
-Both sides grow with the data, so neither is scanned for the other. The targets
-are summed up in nested square cells, each with the box around its targets. Every
-point descends from the largest cell and keeps only those that can still hold
-its nearest target, a handful at each level whatever the density.
-"""
+"""How far sites are from fast charging."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geometry import ALBERS
 from .gold import is_dc, is_existing
-
-# Cell sizes in metres, each a multiple of the next; the first spans the whole projection.
-CELL_METRES = (2 ** 26, 2 ** 20, 2 ** 17, 2 ** 14, 2 ** 11, 2 ** 8)
-
-
-def _cell(size: int) -> Column:
-    """The cell of (X, Y); coordinates are shifted so that one largest cell holds them all."""
-    half = CELL_METRES[0] // 2
-    return F.struct(*[F.floor((F.col(c) + half) / size).alias(c) for c in ("X", "Y")])
-
-
-def _squared(dx: Column, dy: Column) -> Column:
-    return dx * dx + dy * dy
-
-
-def nearest_distance(points: DataFrame, targets: DataFrame) -> DataFrame:
-    """Distinct (X, Y) of `points` with `distance` to the nearest (X, Y) of `targets`.
-
-    Coordinates are planar metres. Without targets there are no rows.
-    """
-    targets = targets.select("X", "Y").distinct().checkpoint()
-    zero = F.lit(0.0)
-    found = points.select("X", "Y").distinct().withColumn("cell", _cell(CELL_METRES[0]))
-    for outer, inner in zip(CELL_METRES, CELL_METRES[1:]):
-        boxes = targets.groupBy(_cell(outer).alias("cell"), _cell(inner).alias("inner")).agg(
-            F.min("X").alias("x1"), F.max("X").alias("x2"), F.min("Y").alias("y1"), F.max("Y").alias("y2"))
-        x, y = F.col("X"), F.col("Y")
-        least = _squared(F.greatest(F.col("x1") - x, x - F.col("x2"), zero), F.greatest(F.col("y1") - y, y - F.col("y2"), zero))
-        most = _squared(F.greatest(x - F.col("x1"), F.col("x2") - x), F.greatest(y - F.col("y1"), F.col("y2") - y))
-        found = found.join(boxes, "cell").select("X", "Y", "inner", least.alias("least"), most.alias("most")) \
-            .withColumn("bound", F.min("most").over(Window.partitionBy("X", "Y"))) \
-            .where("least <= bound").select("X", "Y", F.col("inner").alias("cell"))
-    near = targets.select(F.col("X").alias("tx"), F.col("Y").alias("ty"), _cell(CELL_METRES[-1]).alias("cell"))
-    distance = F.sqrt(_squared(F.col("X") - F.col("tx"), F.col("Y") - F.col("ty")))
-    return found.join(near, "cell").groupBy("X", "Y").agg(F.min(distance).alias("distance"))
+from .nearest import nearest_distance
 
 
 def nearest_dc_distance(enriched: DataFrame) -> DataFrame:

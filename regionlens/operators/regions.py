@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.geometry import cross
+from ..session import use_shared_checkpoints
 from ..sources.tables import BOUNDARY_ATTRIBUTES, SchemaError, ValidationError, require_columns
 
 REGION_COLUMNS = [
@@ -20,15 +21,17 @@ REGION_COLUMNS = [
 ]
 RENAMES = dict(zip(BOUNDARY_ATTRIBUTES, REGION_COLUMNS[:7]))
 
-# Largest edge table broadcast to every executor; beyond it the joins fall
-# back to shuffled joins on the same keys.
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest table, as text, that is sent to every executor; a larger one is
+# joined by a shuffle on the same keys.
+MAX_BROADCAST_BYTES = 128 << 20
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint when `df` has at most `max_rows` rows, else `df` as is."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def checked_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """`df`, built once and stored, with a broadcast hint if it is small enough."""
+    use_shared_checkpoints(df.sparkSession)
+    stored = df.checkpoint()
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(stored) if (size or 0) <= max_bytes else stored
 
 
 def study_regions(boundaries: DataFrame, state: str = config.STUDY_STATE) -> DataFrame:
@@ -92,6 +95,29 @@ def banded(e: DataFrame, band: float, ylo: str = "y1", yhi: str = "y2") -> DataF
     return e.withColumn("band", F.explode(F.sequence(lo, hi)))
 
 
+def in_cells(e: DataFrame, cell: float) -> DataFrame:
+    """Copy each edge into every square cell (cx, cy) of side `cell` that it passes through.
+
+    An edge is followed row by row, so a long slanting edge is copied into the
+    cells along it, not into its whole bounding box. Edges that touch a cell
+    within rounding count as passing through. Edges with a non-finite end point
+    are left out.
+    """
+    finite = [~F.isnan(c) & (F.abs(c) != float("inf")) for c in ("x1", "y1", "x2", "y2")]
+    rows = banded(e.where(finite[0] & finite[1] & finite[2] & finite[3]), cell).withColumnRenamed("band", "cy")
+    run, rise = F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")
+
+    def x_at(y):
+        inside = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (y - F.col("y1")) / rise))
+        return F.col("x1") + inside * run
+    level = rise == 0
+    ends = [F.when(level, F.col("x1")).otherwise(x_at(F.col("cy") * cell)),
+            F.when(level, F.col("x2")).otherwise(x_at((F.col("cy") + 1) * cell))]
+    slack = 1e-9
+    return rows.withColumn("cx", F.explode(F.sequence(
+        F.floor((F.least(*ends) - slack) / cell), F.floor((F.greatest(*ends) + slack) / cell))))
+
+
 def ring_checks(regions: DataFrame, key: str = "sa4_code") -> DataFrame:
     """Per geometry row: whether any ring is open, short, non-finite or has
     zero area (shoelace sum)."""
@@ -111,20 +137,20 @@ def ring_checks(regions: DataFrame, key: str = "sa4_code") -> DataFrame:
 
 
 def crossing_edges(regions: DataFrame, key: str = "sa4_code",
-                   band: float = config.BAND_DEGREES) -> DataFrame:
+                   cell: float = config.CELL_DEGREES) -> DataFrame:
     """Keys of geometries with two edges that cross or overlap, other than
     adjacent edges meeting at their shared end point.
 
-    Edges are paired only within a horizontal band (two intersecting edges
-    always share a band), so the self-join grows with local edge density
-    rather than with the square of a region's edge count.
+    Edges are paired only within a cell of the grid (two intersecting edges
+    share the cell where they meet), so an edge meets its neighbours, not all
+    edges at its latitude, however many a region has.
     """
-    e = banded(edges(regions, key), band)
+    e = in_cells(edges(regions, key), cell)
     a = e.select(*[F.col(c).alias("a_" + c) for c in e.columns])
     b = e.select(*[F.col(c).alias("b_" + c) for c in e.columns])
     pairs = a.join(
         b,
-        (F.col("a_" + key) == F.col("b_" + key)) & (F.col("a_band") == F.col("b_band"))
+        (F.col("a_" + key) == F.col("b_" + key)) & (F.col("a_cx") == F.col("b_cx")) & (F.col("a_cy") == F.col("b_cy"))
         & (F.struct("a_part", "a_ring", "a_edge") < F.struct("b_part", "b_ring", "b_edge"))
         & (F.greatest("a_x1", "a_x2") >= F.least("b_x1", "b_x2"))
         & (F.greatest("b_x1", "b_x2") >= F.least("a_x1", "a_x2")),
@@ -158,10 +184,10 @@ def crossing_edges(regions: DataFrame, key: str = "sa4_code",
 
 
 def invalid_geometry_keys(regions: DataFrame, key: str = "sa4_code",
-                          band: float = config.BAND_DEGREES) -> DataFrame:
+                          cell: float = config.CELL_DEGREES) -> DataFrame:
     """Keys whose geometry fails the validity rule (rings or crossings)."""
     bad_rings = ring_checks(regions, key).filter(F.col("bad_ring") == 1).select(key)
-    return bad_rings.unionByName(crossing_edges(regions, key, band)).distinct()
+    return bad_rings.unionByName(crossing_edges(regions, key, cell)).distinct()
 
 
 def validate_regions(regions: DataFrame, srid: int = config.BOUNDARY_SRID) -> DataFrame:

@@ -3,17 +3,17 @@
 Spark has no spatial join, so both are expressed as equi-joins on grid keys
 followed by exact tests:
 
-* Containment: each distinct site coordinate is keyed by a grid cell and
-  joined to the region parts whose bounding box covers that cell, then to
-  the part's edges in the point's latitude band. The crossing-number parity
-  of the ray towards +x decides inside/outside per ring; edges touching the
-  point mark it as on the boundary. Only edges that straddle the point's
-  latitude can be crossed, and all of them lie in its band.
-* Distance: points and edges are projected to metres (EPSG:9473) and joined
-  on metre bands around the point; the exact point-to-segment distance is
-  the minimum over the edges found. An unbounded search widens the window
-  level by level, so a point only meets edges near it unless it is far from
-  everything.
+* Containment: regions are cut into square tiles that lie wholly inside a
+  region or on its border. A point takes its tile's region if the tile is
+  inside; only points in border tiles meet edges, those of the tile's region
+  in the point's latitude band. The crossing-number parity of the ray towards
+  +x decides inside/outside per ring; edges touching the point mark it as on
+  the boundary. Only edges that straddle the point's latitude can be crossed,
+  and all of them lie in its band.
+* Distance: points and edges are projected to metres (EPSG:9473). Within a
+  limit, they are joined on metre bands around the point. Without one, each
+  point descends through nested boxes of edges and keeps only those that can
+  still hold the nearest edge, so that a far point meets few edges too.
 
 The build sides (cells and edges) come from the fixed boundary table and are
 broadcast after a row-count check; the site side is never shuffled to meet
@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions.geometry import ALBERS, on_segment, point_wkt, ray_crosses, segment_distance
 from .cleaning import _WS_CHARS_SQL
-from .regions import banded, checked_broadcast, edges, rings
+from .nearest import edge_candidates
+from .regions import banded, checked_broadcast, edges, in_cells
 
 PT = ["x", "y"]
 REGION_ATTRS = ["sa4_code", "sa4_name", "gcc_code", "gcc_name", "sa4_area_sqkm"]
@@ -40,59 +41,73 @@ def site_points(sites: DataFrame) -> DataFrame:
     return valid.select(F.col("longitude").alias("x"), F.col("latitude").alias("y")).distinct()
 
 
-def part_cells(regions: DataFrame, cell: float = config.CELL_DEGREES) -> DataFrame:
-    """Grid cells covered by the bounding box of each region part."""
-    outer = rings(regions).filter(F.col("ring") == 0)
-    xs = F.transform("vertices", lambda p: p.x)
-    ys = F.transform("vertices", lambda p: p.y)
-    box = outer.select(
-        "sa4_code", "part",
-        F.array_min(xs).alias("xmin"), F.array_max(xs).alias("xmax"),
-        F.array_min(ys).alias("ymin"), F.array_max(ys).alias("ymax"),
-    )
-    box = box.withColumn("cx", F.explode(F.sequence(F.floor(F.col("xmin") / cell),
-                                                    F.floor(F.col("xmax") / cell))))
-    return box.withColumn("cy", F.explode(F.sequence(F.floor(F.col("ymin") / cell),
-                                                     F.floor(F.col("ymax") / cell))))
+def region_tiles(regions: DataFrame, cell: float = config.CELL_DEGREES) -> DataFrame:
+    """Tiles (cx, cy) of each region: wholly `inside` it, or on its border.
+
+    An edge passes through every border tile. In a row of the others, the edges
+    that cross the middle of the row bound the inside stretches in pairs.
+    """
+    cells = in_cells(edges(regions), cell).select("sa4_code", "part", "cx", "cy", "x1", "y1", "x2", "y2")
+    border = cells.select("sa4_code", "cx", "cy").distinct()
+    middle = (F.col("cy") + 0.5) * cell
+    x = F.col("x1") + (middle - F.col("y1")) * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))
+    crossings = cells.where((F.col("y1") > middle) != (F.col("y2") > middle)).where(F.floor(x / cell) == F.col("cx")) \
+        .groupBy("sa4_code", "part", "cy").agg(F.sort_array(F.collect_list(x)).alias("x"))
+    pairs = F.transform(F.sequence(F.lit(0), F.size("x") - 2, F.lit(2)),
+                        lambda i: F.struct(F.floor(F.get("x", i) / cell).alias("a"), F.floor(F.get("x", i + 1) / cell).alias("b")))
+    inner = crossings.where(F.size("x") >= 2).select("sa4_code", "cy", F.explode(pairs).alias("p")).where("p.b > p.a + 1") \
+        .select("sa4_code", F.explode(F.sequence(F.col("p.a") + 1, F.col("p.b") - 1)).alias("cx"), "cy").distinct()
+    marked = border.withColumn("inside", F.lit(False)).unionByName(inner.withColumn("inside", F.lit(True)))
+    return marked.groupBy("sa4_code", "cx", "cy").agg(F.min("inside").alias("inside"))
+
+
+def tile_candidates(points: DataFrame, regions: DataFrame, cell: float = config.CELL_DEGREES) -> DataFrame:
+    """(point, region) wherever the point's tile is `inside` the region or on its border.
+
+    A point without any such region has one row with a null region.
+    """
+    tiles = checked_broadcast(region_tiles(regions, cell))
+    return points.select(*PT, F.floor(F.col("x") / cell).alias("cx"), F.floor(F.col("y") / cell).alias("cy")) \
+        .join(tiles, ["cx", "cy"], "left").select(*PT, "sa4_code", F.coalesce("inside", F.lit(False)).alias("inside"))
 
 
 def containment(points: DataFrame, regions: DataFrame, cell: float = config.CELL_DEGREES,
                 band: float = config.BAND_DEGREES) -> DataFrame:
     """Per (point, candidate region): strict `within`, boundary-inclusive
-    `inclusive` and `on_boundary` flags.
+    `inclusive` and `on_boundary` flags. Points without a candidate have one
+    row with a null region and no flag set.
 
     Strict: inside the outer ring of a part (not on it) and neither inside
     nor on any hole of that part. Inclusive: inside or on an outer ring and
     not strictly inside a hole.
     """
-    cells = checked_broadcast(part_cells(regions, cell))
-    pts = points.select(*PT, F.floor(F.col("x") / cell).alias("cx"),
-                        F.floor(F.col("y") / cell).alias("cy"))
-    cand = pts.join(cells, ["cx", "cy"]).filter(
-        F.col("x").between(F.col("xmin"), F.col("xmax"))
-        & F.col("y").between(F.col("ymin"), F.col("ymax"))
-    ).select(*PT, "sa4_code", "part", F.floor(F.col("y") / band).alias("band"))
+    # All grouping below starts with the point, so points that are spread by
+    # (x, y) are not moved again.
+    found = tile_candidates(points, regions, cell).withColumn("band", F.when(~F.col("inside"), F.floor(F.col("y") / band)))
     e = checked_broadcast(
         banded(edges(regions), band).select("sa4_code", "part", "ring", "band", "x1", "y1", "x2", "y2"))
     x1, y1, x2, y2 = (F.col(c) for c in ("x1", "y1", "x2", "y2"))
     px, py = F.col("x"), F.col("y")
-    hits = cand.join(e, ["sa4_code", "part", "band"]).groupBy(*PT, "sa4_code", "part", "ring").agg(
+    hits = found.join(e, ["sa4_code", "band"], "left").groupBy(*PT, "sa4_code", "inside", "part", "ring").agg(
         F.sum(ray_crosses(x1, y1, x2, y2, px, py).cast("int")).alias("crossings"),
         F.max(on_segment(x1, y1, x2, y2, px, py)).alias("on_edge"),
     )
     odd = (F.col("crossings") % 2) == 1
     outer = F.col("ring") == 0
-    per_part = hits.groupBy(*PT, "sa4_code", "part").agg(
+    per_part = hits.groupBy(*PT, "sa4_code", "inside", "part").agg(
         F.max(outer & odd & ~F.col("on_edge")).alias("outer_in"),
         F.max(outer & F.col("on_edge")).alias("outer_on"),
         F.max(~outer & (odd | F.col("on_edge"))).alias("hole_hit"),
         F.max(~outer & odd & ~F.col("on_edge")).alias("hole_in"),
         F.max(F.col("on_edge")).alias("on_any"),
     )
+
+    def flag(found):
+        return F.coalesce(F.max(found), F.lit(False))
     return per_part.groupBy(*PT, "sa4_code").agg(
-        F.max(F.col("outer_in") & ~F.col("hole_hit")).alias("within"),
-        F.max((F.col("outer_in") | F.col("outer_on")) & ~F.col("hole_in")).alias("inclusive"),
-        F.max("on_any").alias("on_boundary"),
+        flag(F.col("inside") | (F.col("outer_in") & ~F.col("hole_hit"))).alias("within"),
+        flag(F.col("inside") | ((F.col("outer_in") | F.col("outer_on")) & ~F.col("hole_in"))).alias("inclusive"),
+        flag(F.col("on_any")).alias("on_boundary"),
     )
 
 
@@ -132,13 +147,11 @@ def _region_distances(ppts: DataFrame, pedges: DataFrame, radius: float) -> Data
 
 def _nearest_of(dist: DataFrame) -> DataFrame:
     """Per point: nearest region (smallest code on ties), distance, tie count."""
-    best = dist.groupBy(*PT).agg(F.min("distance_m").alias("best"))
-    at_best = dist.join(best, PT).filter(F.col("distance_m") == F.col("best"))
-    return at_best.groupBy(*PT).agg(
-        F.min("sa4_code").alias("sa4_code"),
-        F.first("best").alias("distance_m"),
-        F.count(F.lit(1)).cast("int").alias("tie_count"),
-    )
+    near = F.array_sort(F.collect_list(F.struct("distance_m", "sa4_code")))        # one entry for each region at most
+    best = F.col("near")[0]
+    return dist.groupBy(*PT).agg(near.alias("near")).select(
+        *PT, best["sa4_code"].alias("sa4_code"), best["distance_m"].alias("distance_m"),
+        F.size(F.filter("near", lambda n: n["distance_m"] == best["distance_m"])).alias("tie_count"))
 
 
 def nearest_within(points: DataFrame, regions: DataFrame,
@@ -149,36 +162,13 @@ def nearest_within(points: DataFrame, regions: DataFrame,
     return _nearest_of(dist.filter(F.col("distance_m") <= max_m))
 
 
-# Search radii (metres) of the unbounded nearest-region search; the last one
-# covers any finite position.
-SEARCH_LEVELS = (2_000.0, 16_000.0, 128_000.0, 1_024_000.0, 1.0e9)
-
-
-def nearest_unbounded(points: DataFrame, regions: DataFrame,
-                      levels: tuple = SEARCH_LEVELS) -> DataFrame:
-    """Nearest region and distance for every point, however far.
-
-    Level k looks at edges within r_k of the point; a point whose nearest
-    edge found is within r_k is final (no unseen edge can be closer). Points
-    left over move on to the next, wider level. Unresolved points are
-    checkpointed between levels so each level's plan stays short.
-    """
-    pedges = projected_edges(regions)
-    todo = _project_points(points)
-    done = []
-    for i, r in enumerate(levels):
-        found = _nearest_of(_region_distances(todo, pedges, r).filter(F.col("distance_m") <= r))
-        done.append(found)
-        if i == len(levels) - 1:
-            break
-        todo = todo.join(found.select(*PT), PT, "left_anti")
-        todo = todo.checkpoint()
-        if todo.isEmpty():
-            break
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
-    return out
+def nearest_unbounded(points: DataFrame, regions: DataFrame) -> DataFrame:
+    """Nearest region and distance for every point, however far."""
+    ppts = _project_points(points).checkpoint()
+    near = edge_candidates(ppts.select(F.col("PX").alias("X"), F.col("PY").alias("Y")).distinct(), projected_edges(regions).checkpoint())
+    d = segment_distance(*(F.col(c) for c in ("X1", "Y1", "X2", "Y2", "X", "Y")))
+    dist = near.groupBy(F.col("X").alias("PX"), F.col("Y").alias("PY"), "sa4_code").agg(F.min(d).alias("distance_m"))
+    return _nearest_of(ppts.join(dist, ["PX", "PY"]).select(*PT, "sa4_code", "distance_m"))
 
 
 def assign_points(points: DataFrame, regions: DataFrame,
@@ -186,10 +176,9 @@ def assign_points(points: DataFrame, regions: DataFrame,
     """Per distinct point: the assigned region code, method, distance and a
     status ('within', 'nearest_fallback', 'multiple_containing',
     'nearest_tie', 'beyond_limit')."""
-    contained = containment(points, regions).filter(F.col("within"))
-    counts = contained.groupBy(*PT).agg(
-        F.count(F.lit(1)).alias("n_within"), F.min("sa4_code").alias("within_code"))
-    status = points.join(counts, PT, "left").fillna({"n_within": 0})
+    within = F.when(F.col("within"), F.col("sa4_code"))
+    status = containment(points, regions).groupBy(*PT).agg(
+        F.count(within).alias("n_within"), F.min(within).alias("within_code")).checkpoint()
     outside = status.filter(F.col("n_within") == 0).select(*PT)
     near = nearest_within(outside, regions, max_m).select(
         *PT, F.col("sa4_code").alias("near_code"), F.col("distance_m").alias("near_m"), "tie_count")

@@ -8,7 +8,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from regionlens.operators.history import restore_file, site_history
-from regionlens.operators.proximity import nearest_dc_distance, nearest_distance
+from regionlens.operators.nearest import nearest_distance
+from regionlens.operators.proximity import nearest_dc_distance
 from regionlens.sources.tables import SOURCE_COLUMNS
 
 from helpers import site_lines

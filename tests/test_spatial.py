@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from regionlens.functions.geometry import ALBERS
 from regionlens.operators import regions as R
 from regionlens.operators import spatial as S
+from regionlens.operators.nearest import edge_candidates
 from tests.helpers import box, regions
 
 
@@ -19,17 +20,19 @@ def assigned(spark, regs, xy, max_m=10.0):
     return {(r["x"], r["y"]): r for r in out}
 
 
-def test_a_point_east_of_a_region_falls_back_within_the_limit(spark):
-    # 0.00005 degrees of longitude are about 4.8 metres here; meridians stay straight in the projection.
-    regs = regions(spark, [("301", "1RNSW", [box(149.0, -31.0, 149.5, -30.5)]),
-                           ("302", "1GSYD", [box(149.6, -31.0, 150.0, -30.5)])])
-    inside, east = (149.7, -30.9), (149.50005, -30.7)
-    r = assigned(spark, regs, [inside, east])
-    assert (r[inside]["sa4_code"], r[inside]["sa4_match_method"], r[inside]["sa4_match_distance_m"]) == ("302", "within", None)
-    assert (r[east]["sa4_code"], r[east]["sa4_match_method"]) == ("301", "nearest_fallback")
-    assert 4.6 < r[east]["sa4_match_distance_m"] < 5.0
-    r = assigned(spark, regs, [east], max_m=4.0)
-    assert (r[east]["sa4_code"], r[east]["status"]) == (None, "beyond_limit")
+def test_a_site_on_a_jetty_belongs_to_the_nearest_shore(spark):
+    # A bay that is open to the north; jetties reach 3, 9 and 40 metres out from its east shore, a meridian.
+    bay = [[{"x": x, "y": y} for x, y in [(152.0, -33.0), (153.0, -33.0), (153.0, -31.5), (152.8, -31.5), (152.8, -32.0), (152.2, -32.0),
+                                          (152.2, -31.5), (152.0, -31.5), (152.0, -33.0)]]]
+    regs = regions(spark, [("310", "1RNSW", [bay])])
+    metre = 1 / 94_790                                   # degrees of longitude here
+    jetties = {n: (152.8 - n * metre, -31.7) for n in (3, 9, 40)}
+    r = assigned(spark, regs, list(jetties.values()))
+    for n in (3, 9):
+        assert (r[jetties[n]]["sa4_code"], r[jetties[n]]["sa4_match_method"]) == ("310", "nearest_fallback")
+        assert abs(r[jetties[n]]["sa4_match_distance_m"] - n) < 0.1
+    assert (r[jetties[40]]["sa4_code"], r[jetties[40]]["status"]) == (None, "beyond_limit")
+    assert assigned(spark, regs, [jetties[9]], max_m=5.0)[jetties[9]]["status"] == "beyond_limit"
 
 
 def test_every_point_of_a_shared_border_is_a_tie(spark):
@@ -91,27 +94,41 @@ def test_grid_join_equals_brute_force(spark, cell, band):
     assert got == want
 
 
-def test_nearest_unbounded_matches_brute_force(spark):
-    regs = regions(spark, [("101", "1RNSW", [box(150.0, -34.0, 150.5, -33.5)]),
-                           ("102", "1RNSW", [box(151.0, -34.0, 151.5, -33.5)])])
-    pts = [(149.0, -33.7), (150.8, -33.7), (152.5, -30.0), (0.0, 0.0)]
+def _segment(p, a, b):
+    dx, dy = b[0] - a[0], b[1] - a[1]
+    t = max(0.0, min(1.0, ((p[0] - a[0]) * dx + (p[1] - a[1]) * dy) / (dx * dx + dy * dy)))
+    return math.dist(p, (a[0] + t * dx, a[1] + t * dy))
+
+
+def test_nearest_region_at_any_distance_equals_a_full_search(spark):
+    rnd = random.Random(12)
+    stars = {str(340 + i): _star(rnd, 143 + 2 * (i % 5), -36 + 2 * (i // 5), 0.7, 60) for i in range(15)}
+    regs = regions(spark, [(c, "1RNSW", [[[{"x": x, "y": y} for x, y in ring]]]) for c, ring in stars.items()])
+    pts = [(140 + 14 * rnd.random(), -38 + 10 * rnd.random()) for _ in range(60)] + [(115.0, -20.0), (0.0, 0.0), (-170.0, 60.0)]
     out = {(r["x"], r["y"]): r for r in S.nearest_unbounded(points(spark, pts), regs).collect()}
-    edges = [(c, ALBERS.project(*a), ALBERS.project(*b)) for c, (x0, y0, x1, y1) in
-             [("101", (150.0, -34.0, 150.5, -33.5)), ("102", (151.0, -34.0, 151.5, -33.5))]
-             for a, b in [((x0, y0), (x1, y0)), ((x1, y0), (x1, y1)), ((x1, y1), (x0, y1)), ((x0, y1), (x0, y0))]]
-
-    def seg(p, a, b):
-        dx, dy = b[0] - a[0], b[1] - a[1]
-        t = max(0.0, min(1.0, ((p[0] - a[0]) * dx + (p[1] - a[1]) * dy) / (dx * dx + dy * dy)))
-        return math.dist(p, (a[0] + t * dx, a[1] + t * dy))
+    edges = [(c, ALBERS.project(*a), ALBERS.project(*b)) for c, ring in stars.items() for a, b in zip(ring, ring[1:])]
     for x, y in pts:
         p = ALBERS.project(x, y)
         best = {}
         for c, a, b in edges:
-            best[c] = min(best.get(c, float("inf")), seg(p, a, b))
-        code = min(best, key=lambda c: (best[c], c))
-        assert out[(x, y)]["sa4_code"] == code
-        assert math.isclose(out[(x, y)]["distance_m"], best[code], rel_tol=1e-9)
+            best[c] = min(best.get(c, float("inf")), _segment(p, a, b))
+        assert out[(x, y)]["sa4_code"] == min(best, key=lambda c: (best[c], c))
+        assert math.isclose(out[(x, y)]["distance_m"], min(best.values()), rel_tol=1e-9)
+
+    # A point far from everything still meets a small part of the edges.
+    far = spark.createDataFrame([ALBERS.project(115.0, -20.0)], "X double, Y double")
+    assert 0 < edge_candidates(far, S.projected_edges(regs)).count() < len(edges) / 5
+
+
+def test_edges_that_cross_are_found_in_long_and_dense_rings(spark):
+    rnd = random.Random(13)
+    fine = [(150 + math.cos(k * math.pi / 2000), -33 + math.sin(k * math.pi / 2000)) for k in range(4000)]
+    crossed = fine[:2000] + [(150.0, -32.5), (150.01, -31.5)] + fine[2000:]     # a spike that leaves the circle near its top
+    rings = {"351": fine, "352": crossed, "353": _star(rnd, 150, -33, 2, 9)[:-1]}
+    regs = regions(spark, [(c, "1RNSW", [[[{"x": x, "y": y} for x, y in [*ring, ring[0]]]]]) for c, ring in rings.items()])
+    assert {r["sa4_code"] for r in R.crossing_edges(regs).collect()} == {"352"}
+    nan = regions(spark, [("354", "1RNSW", [[[{"x": float(x), "y": -1.0} for x in ("nan", "inf", "1", "nan")]]])])
+    assert {r["check"]: r["violations"] for r in R.validate_regions(nan).collect()}["invalid_geometry"] == 1
 
 
 def test_validate_regions_flags_bad_geometry(spark):
@@ -124,13 +141,34 @@ def test_validate_regions_flags_bad_geometry(spark):
     assert v["invalid_geometry"] == 2 and v["duplicate_code"] == 0 and v["no_rows"] == 0
 
 
-def test_assignment_plan_has_no_nested_loop(spark):
-    regs = regions(spark, [("101", "1RNSW", [box(151.00, -34.00, 151.01, -33.99)])])
-    df = S.assign_points(points(spark, [(151.005, -33.995)]), regs)
-    df.collect()
+def test_no_step_of_an_assignment_pairs_all_rows(spark):
+    triangle = [[{"x": x, "y": y} for x, y in [(147.0, -30.0), (148.5, -30.2), (147.4, -29.1), (147.0, -30.0)]]]
+    df = S.assign_points(points(spark, [(147.3, -29.7), (140.0, -20.0)]), regions(spark, [("320", "1RNSW", [triangle])]))
+    assert {r["status"] for r in df.collect()} == {"within", "beyond_limit"}
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert F is not None
+
+
+def _star(rnd, cx, cy, size, corners):
+    angles = sorted(rnd.random() * 2 * math.pi for _ in range(corners))
+    ring = [(cx + math.cos(a) * size * (0.4 + rnd.random()), cy + math.sin(a) * size * (0.4 + rnd.random())) for a in angles]
+    return [*ring, ring[0]]
+
+
+def test_only_points_in_border_tiles_meet_edges(spark):
+    rnd = random.Random(11)
+    outer = [(150.0, -34.0), (153.0, -34.2), (152.9, -31.0), (150.1, -31.1), (150.0, -34.0)]
+    hole = _star(rnd, 151.5, -32.5, 0.4, 40)
+    regs = regions(spark, [("330", "1RNSW", [[[{"x": x, "y": y} for x, y in ring] for ring in (outer, hole)]])])
+    pts = [(149.8 + 3.4 * rnd.random(), -34.3 + 3.4 * rnd.random()) for _ in range(3000)]
+    found = {(r["x"], r["y"]): r["inside"] for r in S.tile_candidates(points(spark, pts), regs).collect() if r["sa4_code"]}
+    for x, y in pts:
+        within = _inside(x, y, outer) and not _inside(x, y, hole)
+        if (x, y) in found and found[x, y]:
+            assert within                                # and no edge was looked at
+        if within:
+            assert (x, y) in found
+    assert sum(not inside for inside in found.values()) < 0.15 * len(found)
 
 
 def test_validate_regions_counts_repeated_and_null_keys(spark):
