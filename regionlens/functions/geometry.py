@@ -74,10 +74,15 @@ ALBERS = AlbersEqualArea()
 
 def shortest_decimal(x: Column) -> Column:
     """A double as its shortest round-trip decimal text, without exponent
-    and without trailing zeros ('151.2', '-33.86', '150')."""
+    and without trailing zeros ('151.2', '-33.86', '150', '0.000012')."""
     plain = x.cast("string")
-    wide = x.cast("decimal(38,18)").cast("string")
-    text = F.when(plain.contains("E"), wide).otherwise(plain)
+    sign = F.when(plain.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_extract(plain, r"([0-9.]+)E", 1), r"\.0$|\.", "")
+    point = F.regexp_extract(plain, r"E(-?[0-9]+)$", 1).try_cast("int") + 1      # digits before the point
+    moved = F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)) \
+        .when(point >= F.length(digits), F.rpad(digits, point, "0")) \
+        .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, F.length(digits))))
+    text = F.when(plain.contains("E"), F.concat(sign, moved)).otherwise(plain)
     return F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
 
 

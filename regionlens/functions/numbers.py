@@ -16,7 +16,8 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 def parse_decimal(c: Column) -> Column:
     """Trimmed text read as a finite double; anything else gives null."""
     t = strip_ws(c)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    value = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)       # '1e999' is beyond every double
 
 
 def round_half_away(x: Column, places: int) -> Column:

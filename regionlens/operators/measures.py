@@ -6,9 +6,12 @@ only row has a null dimension selects everything.
 
 Measures never fan the fact out per scenario. The fact is first reduced to
 *cells*, one row per combination of the selectable dimensions with additive
-partial aggregates (counts, sums, maxima). Selections are matched against
-the cells, and every measure (including distinct operator and region
-counts, whose values are cell keys) is finished from the matched cells.
+partial aggregates (counts, sums, maxima). Selections are matched once against
+the cells and the regions' populations. Each match notes, as a bit mask, which
+of the scenario's dimensions it fails, and a measure that replaces a selection
+with a rule of its own overlooks that dimension's bit. So one aggregate gives
+all measures (including distinct operator and region counts, whose values are
+cell keys).
 The cell table is bounded by regions x types x operators x statuses, not by
 the number of sites. Row-level outputs (selected sites, the detail table)
 join the fact to the matched cells on the cell keys.
@@ -35,7 +38,20 @@ REPORT_FACT_COLUMNS = [
 CELL_KEYS = ["sa4_code", "sa4_name", "gcc_code", "gcc_name", "charger_type_display",
              "operator_standardised", "is_upcoming"]
 CELL_MEASURES = ["n", "plugs_sum", "power_sum", "power_n", "power_max"]
-ANY = "*"  # pseudo dimension and value matched by every row
+
+# Dimensions that can be selected; dimension n has bit n.
+DIMENSIONS = ("gcc_name", "sa4_code", "charger_type", "charger_type_display", "operator_standardised", "is_upcoming")
+
+
+def _bits(*names: str) -> int:
+    return sum(1 << DIMENSIONS.index(n) for n in names)
+
+
+UNKNOWN_DIMENSION = 1 << len(DIMENSIONS)     # selects nothing
+GEOGRAPHY = _bits("sa4_code", "gcc_name")
+# Some measure overlooks these two; every other dimension binds all sites.
+STATUS, DISPLAY_TYPE = _bits("is_upcoming"), _bits("charger_type_display")
+BINDING = 2 * UNKNOWN_DIMENSION - 1 - STATUS - DISPLAY_TYPE
 
 
 def report_fact(enriched: DataFrame) -> DataFrame:
@@ -47,21 +63,14 @@ def report_fact(enriched: DataFrame) -> DataFrame:
     return df.select(*REPORT_FACT_COLUMNS)
 
 
-def dimension_values() -> list:
-    """(dimension name, value text) of every selectable dimension.
+def dimension_values() -> dict:
+    """Value text of every selectable dimension.
 
     'charger_type' selects through the type dimension, keyed by the display
     type; 'is_upcoming' compares the text 'true' or 'false'.
     """
-    is_upcoming = F.col("is_upcoming")
-    return [
-        ("gcc_name", F.col("gcc_name")),
-        ("sa4_code", F.col("sa4_code")),
-        ("charger_type", F.col("charger_type_display")),
-        ("charger_type_display", F.col("charger_type_display")),
-        ("operator_standardised", F.col("operator_standardised")),
-        ("is_upcoming", F.when(is_upcoming, F.lit("true")).when(~is_upcoming, F.lit("false"))),
-    ]
+    return {"charger_type": F.col("charger_type_display"), "is_upcoming": F.col("is_upcoming").cast("string"),
+            **{n: F.col(n) for n in ("gcc_name", "sa4_code", "charger_type_display", "operator_standardised")}}
 
 
 def fact_cells(fact: DataFrame) -> DataFrame:
@@ -75,135 +84,128 @@ def fact_cells(fact: DataFrame) -> DataFrame:
     )
 
 
-def scenarios(selections: DataFrame) -> DataFrame:
-    return selections.select("scenario").distinct()
+def match_selections(rows: DataFrame, selections: DataFrame) -> DataFrame:
+    """(scenario, row, failed) wherever a row meets all selections that bind it.
 
+    `rows` is a small table with the dimension columns and `binding`: the bits
+    of the dimensions whose selections it has to meet. `failed` has the bits of
+    the scenario's other dimensions that it does not meet.
+    """
+    bit = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for d in DIMENSIONS for x in (d, _bits(d))]), F.col("dimension")),
+                     F.when(F.col("dimension").isNull(), 0).otherwise(UNKNOWN_DIMENSION))
+    chosen = selections.select("scenario", "dimension", "value", bit.alias("bit"))
+    limits = chosen.groupBy("scenario").agg(F.bit_or("bit").alias("limits"))
+    # A scenario that binds nothing for some rows reaches them through a pseudo
+    # dimension that names their binding, so all rows use one equi-join.
+    free = limits.select("scenario", "limits", F.explode(F.array(F.lit(BINDING), F.lit(GEOGRAPHY))).alias("binding")) \
+        .where("limits & binding = 0").select("scenario", F.lit("*").alias("dimension"), F.col("binding").cast("string").alias("value"),
+                                              F.lit(0).alias("bit"), "limits")
+    chosen = checked_broadcast(chosen.where("bit > 0").join(limits, "scenario").unionByName(free).distinct())
+    values = {**dimension_values(), "*": F.col("binding").cast("string")}
+    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), v.alias("value")) for d, v in values.items()])
+    return rows.select("*", F.inline(pairs)).join(chosen, ["dimension", "value"]) \
+        .groupBy("scenario", "limits", *rows.columns).agg(F.bit_or("bit").alias("met")) \
+        .withColumn("failed", F.expr("limits & ~met")).where("failed & binding = 0").drop("limits", "met", "binding")
+
+
+def selected_cells(cells: DataFrame, selections: DataFrame, overlook: int = 0) -> DataFrame:
+    """(scenario, cell) pairs; selections on the dimensions in `overlook` do not count."""
+    pairs = match_selections(cells.withColumn("binding", F.lit(BINDING)), selections)
+    return pairs.where(F.col("failed").bitwiseAND(~overlook) == 0).drop("failed")
+
+
+def scenario_measures(selections: DataFrame, cells: DataFrame | None = None, rates: DataFrame | None = None) -> DataFrame:
+    """Every measure under every saved selection, one row each.
+
+    Status measures replace a selection on status, and type measures one on the
+    fact's display type (one on the type dimension still applies). The
+    population counts each region kept by geography selections once, whatever
+    else is selected. Measures of `cells` or `rates` are absent without them.
+    """
+    rows, n = [], F.col("n")
+    region, site = F.col("binding_") == GEOGRAPHY, F.col("binding_") == BINDING
+    if cells is not None:
+        rows.append(cells.withColumn("binding", F.lit(BINDING)))
+    if rates is not None:
+        rows.append(rates.select("sa4_code", "gcc_name", "resident_population", F.lit(GEOGRAPHY).alias("binding")))
+    both = rows[0] if len(rows) == 1 else rows[0].unionByName(rows[1], allowMissingColumns=True)
+    missing = [c for c in CELL_KEYS if c not in both.columns]
+    both = both.withColumns({c: F.lit(None).cast("boolean" if c == "is_upcoming" else "string") for c in missing})
+    pairs = match_selections(both.withColumn("binding_", F.col("binding")), selections)
+
+    def over(rule, overlook=0):
+        return F.when(site & (F.col("failed").bitwiseAND(~overlook) == 0) & rule, n)
+
+    def count(column):
+        return F.coalesce(F.sum(column), F.lit(0)).cast("long")
+
+    whole, kind, operator = F.lit(True), F.col("charger_type_display"), F.col("operator_standardised")
+    selected = over(whole).isNotNull()
+    measures = {} if cells is None else {
+        "total_charging_locations": count(over(whole)),
+        "total_plugs": F.sum(F.when(selected, F.col("plugs_sum"))).cast("long"),
+        "power_sum": F.sum(F.when(selected, F.col("power_sum"))), "power_n": F.sum(F.when(selected, F.col("power_n"))),
+        "max_charger_power_kw": F.max(F.when(selected, F.col("power_max"))),
+        "operator_count": F.count_distinct(F.when(selected & (operator != ""), operator)),
+        "sa4_count": F.count_distinct(F.when(selected, F.col("sa4_code"))),
+        "existing_locations": count(over(_existing(), STATUS)),
+        "upcoming_locations": count(over(F.col("is_upcoming"), STATUS)),
+        "existing_dc_locations": count(over(_existing() & (kind == "DC"), STATUS)),
+        "ac_locations": count(over(kind == "AC", DISPLAY_TYPE)),
+        "dc_locations": count(over(kind == "DC", DISPLAY_TYPE)),
+    }
+    if rates is not None:
+        measures["resident_population"] = F.sum(F.when(region, F.col("resident_population"))).cast("long")
+    found = pairs.groupBy("scenario").agg(*[m.alias(name) for name, m in measures.items()])
+    out = selections.select("scenario").distinct().join(found, "scenario", "left") \
+        .fillna(0, [c for c in measures if c.endswith(("_count", "_locations"))])
+    if cells is not None:
+        out = out.withColumns({"avg_plugs_per_location": safe_div(F.col("total_plugs"), F.col("total_charging_locations")),
+                               "avg_charger_power_kw": safe_div(F.col("power_sum"), F.col("power_n"))})
+    if cells is not None and rates is not None:
+        population = F.when(F.col("resident_population") > 0, F.col("resident_population"))
+        out = out.withColumns({
+            "existing_per_10000": safe_div(F.col("existing_locations") * 10000.0, population),
+            "existing_dc_per_10000": safe_div(F.col("existing_dc_locations") * 10000.0, population)})
+    return out
 
-def select_rows(rows: DataFrame, selections: DataFrame, dims: list, ignore: tuple = (),
-                only: tuple | None = None) -> DataFrame:
-    """(scenario, row) pairs for every scenario and every row it selects.
 
-    `rows` is a small table (cells or regions); `dims` lists the
-    (dimension, value) expressions it carries. Selections on dimensions in
-    `ignore` are dropped (and, with `only`, those on any other dimension);
-    a scenario left without selections keeps all rows.
-    """
-    keep = F.col("dimension").isNotNull()
-    if ignore:
-        keep = keep & ~F.col("dimension").isin(*ignore)
-    if only is not None:
-        keep = keep & F.col("dimension").isin(*only)
-    sel = selections.filter(keep).select("scenario", "dimension", "value").distinct()
-    # A scenario left without selections selects through a pseudo dimension
-    # that every row carries, so all scenarios use the same equi-join.
-    bare = scenarios(selections).join(sel.select("scenario"), "scenario", "left_anti")
-    sel = sel.unionByName(bare.select("scenario", F.lit(ANY).alias("dimension"), F.lit(ANY).alias("value")))
-    needed = sel.groupBy("scenario").agg(F.count_distinct("dimension").alias("_need"))
-    cols = rows.columns
-    long = rows.select(*cols, F.explode(F.array(*[
-        F.struct(F.lit(d).alias("dimension"), v.alias("value")) for d, v in [*dims, (ANY, F.lit(ANY))]])).alias("_d"))
-    long = long.select(*cols, "_d.dimension", "_d.value")
-    hit = long.join(checked_broadcast(sel), ["dimension", "value"]) \
-        .groupBy("scenario", *cols).agg(F.count_distinct("dimension").alias("_got"))
-    return hit.join(needed, "scenario").filter(F.col("_got") == F.col("_need")).select("scenario", *cols)
-
-
-def selected_cells(cells: DataFrame, selections: DataFrame, ignore: tuple = ()) -> DataFrame:
-    """(scenario, cell) pairs; `cells` is the output of fact_cells."""
-    return select_rows(cells, selections, dimension_values(), ignore)
-
-
-def _per_scenario(selections: DataFrame, pairs: DataFrame, *aggs) -> DataFrame:
-    agg = pairs.groupBy("scenario").agg(*aggs)
-    return scenarios(selections).join(agg, "scenario", "left")
+def _existing():
+    return F.coalesce(F.col("is_upcoming") == F.lit(False), F.lit(False))
 
 
 def kpi_totals(cells: DataFrame, selections: DataFrame) -> DataFrame:
-    df = _per_scenario(selections, selected_cells(cells, selections),
-                       F.sum("n").alias("t"), F.sum("plugs_sum").alias("p"))
-    return df.select(
-        "scenario", F.coalesce(F.col("t"), F.lit(0)).cast("long").alias("total_charging_locations"),
-        F.col("p").cast("long").alias("total_plugs"),
-        safe_div(F.col("p"), F.col("t")).alias("avg_plugs_per_location"))
+    return scenario_measures(selections, cells).select(
+        "scenario", "total_charging_locations", "total_plugs", "avg_plugs_per_location")
 
 
 def kpi_power(cells: DataFrame, selections: DataFrame) -> DataFrame:
-    df = _per_scenario(selections, selected_cells(cells, selections),
-                       F.sum("power_sum").alias("s"), F.sum("power_n").alias("c"), F.max("power_max").alias("m"))
-    return df.select("scenario", safe_div(F.col("s"), F.col("c")).alias("avg_charger_power_kw"),
-                     F.col("m").alias("max_charger_power_kw"))
+    return scenario_measures(selections, cells).select("scenario", "avg_charger_power_kw", "max_charger_power_kw")
 
 
 def kpi_distinct(cells: DataFrame, selections: DataFrame) -> DataFrame:
-    op = F.col("operator_standardised")
-    df = _per_scenario(selections, selected_cells(cells, selections),
-                       F.count_distinct(F.when(op != "", op)).alias("o"),
-                       F.count_distinct("sa4_code").alias("r"))
-    return df.select("scenario", F.coalesce(F.col("o"), F.lit(0)).cast("long").alias("operator_count"),
-                     F.coalesce(F.col("r"), F.lit(0)).cast("long").alias("sa4_count"))
-
-
-def _existing():
-    return F.coalesce(F.col("is_upcoming") == F.lit(False), F.lit(False))
+    return scenario_measures(selections, cells).select("scenario", "operator_count", "sa4_count")
 
 
 def kpi_status(cells: DataFrame, selections: DataFrame) -> DataFrame:
-    """Status counts; the status predicate replaces any status selection."""
-    df = _per_scenario(
-        selections, selected_cells(cells, selections, ignore=("is_upcoming",)),
-        F.sum(F.when(_existing(), F.col("n"))).alias("e"),
-        F.sum(F.when(F.col("is_upcoming") == F.lit(True), F.col("n"))).alias("u"),
-        F.sum(F.when(_existing() & (F.col("charger_type_display") == "DC"), F.col("n"))).alias("d"))
-    return df.select("scenario", F.coalesce(F.col("e"), F.lit(0)).cast("long").alias("existing_locations"),
-                     F.coalesce(F.col("u"), F.lit(0)).cast("long").alias("upcoming_locations"),
-                     F.coalesce(F.col("d"), F.lit(0)).cast("long").alias("existing_dc_locations"))
+    return scenario_measures(selections, cells).select("scenario", "existing_locations", "upcoming_locations")
 
 
 def kpi_type(cells: DataFrame, selections: DataFrame) -> DataFrame:
-    """AC and DC counts; the type predicate replaces a selection on the
-    fact's display type, while one on the type dimension still applies."""
-    d = F.col("charger_type_display")
-    df = _per_scenario(selections, selected_cells(cells, selections, ignore=("charger_type_display",)),
-                       F.sum(F.when(d == "AC", F.col("n"))).alias("a"),
-                       F.sum(F.when(d == "DC", F.col("n"))).alias("c"))
-    return df.select("scenario", F.coalesce(F.col("a"), F.lit(0)).cast("long").alias("ac_locations"),
-                     F.coalesce(F.col("c"), F.lit(0)).cast("long").alias("dc_locations"))
-
-
-GEOGRAPHY_DIMS = ("sa4_code", "gcc_name")
+    return scenario_measures(selections, cells).select("scenario", "ac_locations", "dc_locations")
 
 
 def resident_population_measure(rates: DataFrame, selections: DataFrame) -> DataFrame:
-    """Population of the regions kept by geography selections, each once;
-    selections on type, operator or status do not apply."""
-    regions = rates.select("sa4_code", "gcc_name", "resident_population")
-    dims = [("sa4_code", F.col("sa4_code")), ("gcc_name", F.col("gcc_name"))]
-    pairs = select_rows(regions, selections, dims, only=GEOGRAPHY_DIMS)
-    df = _per_scenario(selections, pairs, F.sum("resident_population").alias("p"))
-    return df.select("scenario", F.col("p").cast("long").alias("resident_population"))
+    return scenario_measures(selections, rates=rates).select("scenario", "resident_population")
 
 
 def per_capita_rates(cells: DataFrame, rates: DataFrame, selections: DataFrame) -> DataFrame:
-    """Existing and existing-DC sites per 10,000 residents, ratio of sums."""
-    s = kpi_status(cells, selections)
-    p = resident_population_measure(rates, selections)
-    df = s.join(p, "scenario")
-    pop = F.when(F.col("resident_population") > 0, F.col("resident_population"))
-    return df.select("scenario",
-                     safe_div(F.col("existing_locations") * 10000.0, pop).alias("existing_per_10000"),
-                     safe_div(F.col("existing_dc_locations") * 10000.0, pop).alias("existing_dc_per_10000"))
+    return scenario_measures(selections, cells, rates).select("scenario", "existing_per_10000", "existing_dc_per_10000")
 
 
 def measure_scenarios(cells: DataFrame, rates: DataFrame, selections: DataFrame, labels: DataFrame) -> DataFrame:
     """All report measures under every saved selection, one row each."""
-    parts = [kpi_totals(cells, selections), kpi_power(cells, selections), kpi_distinct(cells, selections),
-             kpi_status(cells, selections).drop("existing_dc_locations"), kpi_type(cells, selections),
-             resident_population_measure(rates, selections), per_capita_rates(cells, rates, selections)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.join(p, "scenario")
-    out = attach(out, labels)
-    return out.select(
+    return attach(scenario_measures(selections, cells, rates), labels).select(
         "scenario", "total_charging_locations", "total_plugs", "avg_plugs_per_location",
         "avg_charger_power_kw", "max_charger_power_kw", "operator_count", "sa4_count",
         "existing_locations", "upcoming_locations", "ac_locations", "dc_locations",
@@ -243,7 +245,7 @@ def ranked_breakdown(cells: DataFrame, rates: DataFrame, selections: DataFrame)
     pop = rates.select("sa4_code", "resident_population")
     # Existing sites replace a selection on status, as in kpi_status, but only regions with a selected row appear.
     region = ["scenario", "sa4_code", "sa4_name"]
-    any_status = selected_cells(cells, selections, ignore=("is_upcoming",)).groupBy(*region).agg(
+    any_status = selected_cells(cells, selections, overlook=STATUS).groupBy(*region).agg(
         F.sum(F.when(_existing(), F.col("n")).otherwise(0)).alias("e"))
     reg = any_status.join(pairs.select(*region).distinct(), region, "left_semi")
     reg = reg.join(checked_broadcast(pop), "sa4_code", "left")
@@ -256,12 +258,11 @@ def ranked_breakdown(cells: DataFrame, rates: DataFrame, selections: DataFrame)
     return u.withColumn("rank", F.rank().over(w).cast("int"))
 
 
-def filtered_sites(fact: DataFrame, selections: DataFrame, ignore: tuple = (),
-                   cells: DataFrame | None = None) -> DataFrame:
+def filtered_sites(fact: DataFrame, selections: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     """(scenario, fact row) for every selected site; the matched cells are
     the broadcast side of a join on the cell keys."""
     cells = fact_cells(fact) if cells is None else cells
-    pairs = selected_cells(cells, selections, ignore).select("scenario", *CELL_KEYS)
+    pairs = selected_cells(cells, selections).select("scenario", *CELL_KEYS)
     pairs = checked_broadcast(pairs.select("scenario", *[F.col(k).alias("_c_" + k) for k in CELL_KEYS]))
     cond = None
     for k in CELL_KEYS:

@@ -267,8 +267,9 @@ def top_records(sites: DataFrame, k: int = 20) -> DataFrame:
 def approx_distinct_operators(enriched: DataFrame, precision: int = 14) -> DataFrame:
     """Distinct operators per region from a HyperLogLog sketch, which is exact for small counts."""
     a = enriched.filter(F.col("sa4_code").isNotNull())
+    label = F.concat(F.lit("="), "operator_standardised")      # a sketch leaves out empty strings, but a blank label counts
     return a.groupBy("sa4_code").agg(
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("operator_standardised", precision)), F.lit(0)).cast("long")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(label, precision)), F.lit(0)).cast("long")
         .alias("approx_operator_count"),
         F.count(F.lit(1)).alias("exact_site_count"))
 

@@ -35,7 +35,7 @@ def kpi_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_status(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return M.kpi_status(i.cells, i.selections).drop("existing_dc_locations")
+    return M.kpi_status(i.cells, i.selections)
 
 
 def kpi_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,27 @@ def test_kpis(spark):
     assert (d["none"]["operator_count"], d["none"]["sa4_count"]) == (0, 0)
 
 
+def test_each_measure_by_hand(spark):
+    """Made-up sites; expected values are worked out from the rows of `fact`."""
+    cells = M.fact_cells(fact(spark))
+    power = {k: (r["avg_charger_power_kw"], r["max_charger_power_kw"]) for k, r in as_dict(M.kpi_power(cells, selections(spark))).items()}
+    assert power == {"all": ((50 + 22 + 7) / 3, 50.0), "syd": (36.0, 50.0), "dc": (28.5, 50.0), "up": (None, None), "none": (None, None),
+                     "two": ((50 + 22 + 7) / 3, 50.0), "syd_dc": (50.0, 50.0), "disp": (28.5, 50.0)}
+    more = spark.createDataFrame([("both", "is_upcoming", "false"), ("both", "charger_type_display", "AC"), ("odd", "no_such", "x"),
+                                  ("odd", "sa4_code", "101"), ("twice", "sa4_code", "101"), ("twice", "sa4_code", "101")],
+                                 "scenario string, dimension string, value string")
+    rates = spark.createDataFrame([("101", "Greater Sydney", 100), ("102", "Rest of NSW", 300), ("103", "Rest of NSW", 0)],
+                                  "sa4_code string, gcc_name string, resident_population bigint")
+    labels = spark.createDataFrame([("f", "g", "t")], "focus_label string, gap_label string, top_label string")
+    got = {r[0]: tuple(r)[1:] for r in M.measure_scenarios(cells, rates, more, labels).collect()}
+    # Status counts overlook the status and type counts the display type, each only its own.
+    assert got == {
+        "both": (1, 4, 4.0, 22.0, 22.0, 1, 1, 1, 0, 1, 1, 400, 25.0, 0.0, "f", "g", "t"),
+        "odd": (0, None, None, None, None, 0, 0, 0, 0, 0, 0, 100, 0.0, 0.0, "f", "g", "t"),
+        "twice": (2, 6, 3.0, 36.0, 50.0, 1, 1, 2, 0, 1, 1, 100, 200.0, 100.0, "f", "g", "t"),
+    }
+
+
 def test_population_measure_ignores_type(spark):
     rates = spark.createDataFrame([("101", "Greater Sydney", 100), ("102", "Rest of NSW", 300)],
                                   "sa4_code string, gcc_name string, resident_population bigint")
