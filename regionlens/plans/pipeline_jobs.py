@@ -29,16 +29,16 @@ def refresh_from_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     run = PL.Run(spark, run_dir(spark, "gold"))
     silver = PL.build_silver(spark, data_dir, run)
-    pop = PL.build_population_step(spark, data_dir, run, silver["regions"], check_total=False)
+    pop = PL.build_population_step(spark, data_dir, run, silver, check_total=False)
     return PL.build_gold(spark, silver["enriched"], pop, silver, run)
 
 
 def export_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     run = PL.Run(spark, run_dir(spark, "findings"))
     silver = PL.build_silver(spark, data_dir, run)
-    pop = PL.build_population_step(spark, data_dir, run, silver["regions"], check_total=False)
-    rates = G.region_population_rates(silver["enriched"], pop)
-    return PL.export_findings(spark, silver["enriched"], rates, data_dir, run)
+    pop = PL.build_population_step(spark, data_dir, run, silver, check_total=False)
+    rates = G.region_population_rates(silver["enriched"], pop).checkpoint()
+    return PL.export_findings(spark, silver["enriched"], rates, data_dir, run, silver["keys"])
 
 
 def export_density(spark: SparkSession, data_dir: str) -> DataFrame:

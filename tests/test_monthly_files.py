@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from regionlens.operators import audits, changes, cleaning, measures, ordering, snapshot
-from regionlens.plans import pipeline
 from regionlens.sources import archives
 from regionlens.sources.tables import ValidationError
 from regionlens.streaming import current, ingest
@@ -74,19 +73,12 @@ def test_a_landing_batch_split_over_runs_keeps_every_line(spark, tmp_path):
     assert [tuple(r) for r in counts.collect()] == [("101", 8, 0, 0)]
 
 
-def test_a_run_folder_belongs_to_one_state_of_the_input(spark, tmp_path):
-    (tmp_path / "a.parquet").write_text("1")
-    first = pipeline.default_run_dir(spark, str(tmp_path))
-    assert pipeline.default_run_dir(spark, str(tmp_path)) == first
-    (tmp_path / "b.parquet").write_text("2")
-    assert pipeline.default_run_dir(spark, str(tmp_path)) != first
-
-
 def test_unusable_coordinates_are_listed_with_their_fault(spark):
-    rows = [dict(Latitude=a, Longitude=b) for a, b in [("-33", "151"), (" ", "151"), ("NaN", "181"), ("151", "-33")]]
+    rows = [dict(Latitude=a, Longitude=b) for a, b in [("-33", "151"), (" ", "151"), ("NaN", "181"), ("151", "-33"), ("1e999", "1e99")]]
     found = {r["line_number"]: (r["latitude_problem"], r["longitude_problem"], r["Latitude"])
              for r in snapshot.quarantined_sites(site_lines(spark, rows)).collect()}
-    assert found == {3: ("missing", None, " "), 4: ("not_a_number", "out_of_range", "NaN"), 5: ("out_of_range", None, "151")}
+    assert found == {3: ("missing", None, " "), 4: ("not_a_number", "out_of_range", "NaN"), 5: ("out_of_range", None, "151"),
+                     6: ("not_a_number", "out_of_range", "1e999")}
 
 
 def test_copies_that_swap_a_null_disagree(spark):
