@@ -2,7 +2,9 @@
 
 Each stage takes (spark, docs, data_dir) and returns a table; `run` writes
 every stage's table to the shared folder and reads it back for the next one.
-All stages but the last return the columns of their input.
+All stages but the last return the columns of their input. Any column but
+doc_id, text and source may be missing, and more may be there. Null values,
+repeated rows and an empty table are fine; each stage says what they give.
 """
 
 from __future__ import annotations
@@ -21,8 +23,14 @@ from regionlens.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality network accepts; it learns from the labels of the documents given."""
+    """Documents that the quality network accepts; it learns from the labels of the documents given.
+
+    Equal texts share one fate, and a null text counts as an empty one. Without
+    labels the network knows nothing, so all documents stay.
+    """
     network = quality_network(docs, read_table(spark, data_dir, "labels"))
+    if network is None:
+        return docs
     return score_quality(docs, network, keep=docs.columns).where(F.col("score") >= GOOD_SCORE).select("document.*")
 
 
@@ -43,20 +51,31 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that are not contaminated with benchmark passages."""
+    """Documents that are not contaminated with benchmark passages.
+
+    A null text has no passages and stays; so do all documents if the benchmark is empty.
+    """
     found = find_contamination(docs, read_table(spark, data_dir, "benchmark"), keep=docs.columns)
     return found.where("not contaminated").select("document.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it."""
+    """Each document as often as the mix of sources takes it.
+
+    A null source is a source of its own. Documents without words stay only in
+    whole repeats of their source. Repeated rows are taken alike.
+    """
     mixed = mix_sources(docs, "doc_id", "source", word_count("text"), weights=(5, 2, 1), max_repeats=3)
     return mixed.where("copies > 0").select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents with their shard (of 16) and their place in it."""
-    return assign_shards(docs, "doc_id", [1.0] * 16).select("document.*", "shard", "slot")
+    """All documents with their shard (of 16) and their place in it.
+
+    Columns `shard` and `slot` that the documents already have are replaced.
+    Rows with one doc_id, and all with a null one, share a shard.
+    """
+    return assign_shards(docs.drop("shard", "slot"), "doc_id", [1.0] * 16).select("document.*", "shard", "slot")
 
 
 STAGES = [

@@ -89,23 +89,23 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 # Every fourth document by the checksum of its id is held out of training.
 HELD_OUT = "pmod(crc32(cast(cast(doc_id as string) as binary)), 4) = 2"
 
-# Labelled documents that the quality network learns from, and the longest of them.
-TRAINING_ROWS, TRAINING_BYTES = 5000, 1 << 16
+# Labelled documents that the quality network learns from.
+TRAINING_ROWS = 5000
 
 # Documents that score below this are rejected.
 GOOD_SCORE = 0.7
 
 
-def quality_network(docs: DataFrame, labels: DataFrame) -> QualityNetwork:
-    """Train the quality network on labelled documents that are not held out."""
-    sample = labelled_sample(docs, labels.where(f"not ({HELD_OUT})"), TRAINING_ROWS, TRAINING_BYTES)
-    return train(*sample)
+def quality_network(docs: DataFrame, labels: DataFrame) -> QualityNetwork | None:
+    """Train the quality network on labelled documents that are not held out; None if there are none."""
+    texts, quality = labelled_sample(docs, labels.where(f"not ({HELD_OUT})"), TRAINING_ROWS)
+    return train(texts, quality) if texts else None
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labels that are not held out."""
     docs = read_table(spark, data_dir, "documents")
-    scored = score_quality(docs, quality_network(docs, read_table(spark, data_dir, "labels")))
+    scored = score_quality(docs, quality_network(docs, read_table(spark, data_dir, "labels")) or train([], []))
     return scored.select("document.doc_id", "score").select(
         "doc_id", F.expr(HELD_OUT).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
 

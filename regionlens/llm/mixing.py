@@ -47,6 +47,10 @@ def source_targets(sizes: dict[str | None, int], weights: Sequence[float], max_r
     return targets
 
 
+# Rows (one for each source and length) that are sent to every task; a larger
+# plan is copied SALTS times, so that a common length is spread over as many tasks.
+BROADCAST_ROWS, SALTS = 1 << 20, 64
+
 # Words that the knapsack fits at most; larger gaps are first narrowed by whole documents.
 KNAPSACK_WORDS = 1 << 20
 
@@ -119,7 +123,10 @@ def mix_sources(docs: DataFrame, key: str, source: str, size: Column, weights: S
     target (the source's budget) and copies (0 to `max_repeats`). Documents
     without words are never taken more than the source's whole repeats. Rows
     with the same source, size and key are taken alike. One row for each
-    source passes the driver.
+    source passes the driver. A null source is a source of its own, and an
+    empty table gives no rows. Where documents are longer than KNAPSACK_WORDS / 4
+    words, whole documents narrow the gap before the knapsack fills the rest, so
+    that the mix may then miss a budget that some other choice would meet.
     """
     spark = docs.sparkSession
     order = F.xxhash64(F.lit(seed), F.col(key))
@@ -145,34 +152,38 @@ def mix_sources(docs: DataFrame, key: str, source: str, size: Column, weights: S
     plan_path = run_dir(spark, "mix-plan")
     plan.write.parquet(plan_path)
     plan = spark.read.parquet(plan_path)
-    last = _last_taken(narrow, plan.where("extra > 0 and extra < n"))
-    plan = _join(plan, last, "left").withColumn(
-        "last", F.when(F.col("extra") == F.col("n"), F.lit(2**63 - 1)).otherwise(F.col("last")))
+    small = plan.count() <= BROADCAST_ROWS
+    last = _last_taken(narrow, plan.where("extra > 0 and extra < n"), small).withColumnsRenamed({"source": "_source", "size": "_size"})
+    plan = plan.join(last, plan["source"].eqNullSafe(last["_source"]) & (plan["size"] == last["_size"]), "left").drop("_source", "_size") \
+        .withColumn("last", F.when(F.col("extra") == F.col("n"), F.lit(2**63 - 1)).otherwise(F.col("last")))
     rows = docs.select(F.struct("*").alias("document"), F.col(source).alias("source"), size.alias("size"), order.alias("order"))
     taken = F.col("repeats") + F.coalesce((F.col("order") <= F.col("last")).cast("int"), F.lit(0))
-    return _join(rows, plan, "inner").select("document", "size", "source_size", "target", taken.alias("copies"))
+    return _join(rows, plan, small).select("document", "size", "source_size", "target", taken.alias("copies"))
 
 
-def _join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    """Join on source (null equals null) and size."""
-    right = right.withColumnsRenamed({"source": "_source", "size": "_size"})
-    return left.join(right, left["source"].eqNullSafe(right["_source"]) & (left["size"] == right["_size"]), how) \
-        .drop("_source", "_size")
+def _join(rows: DataFrame, plan: DataFrame, small: bool, how: str = "inner") -> DataFrame:
+    """Join rows, which have an `order`, with at most one row for each source (null equals null) and size."""
+    plan = plan.withColumnsRenamed({"source": "_source", "size": "_size"})
+    same = rows["source"].eqNullSafe(plan["_source"]) & (rows["size"] == plan["_size"])
+    if small:
+        return rows.join(F.broadcast(plan), same, how).drop("_source", "_size")
+    salted = plan.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.join(salted, same & (F.pmod("order", F.lit(SALTS)) == F.col("_salt")), how).drop("_source", "_size", "_salt")
 
 
-def _last_taken(narrow: DataFrame, plan: DataFrame) -> DataFrame:
+def _last_taken(narrow: DataFrame, plan: DataFrame, small: bool) -> DataFrame:
     """The hash up to which documents of a source and size are taken.
 
     Hashes are counted in 4096 ranges first; only the range that holds the
     last document taken is ranked, so a very common size is never sorted whole.
     """
-    rows = _join(narrow, plan.select("source", "size", "extra"), "inner") \
+    rows = _join(narrow, plan.select("source", "size", "extra"), small) \
         .withColumn("range", F.shiftright("order", 52))
     group = Window.partitionBy("source", "size").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = rows.groupBy("source", "size", "range").agg(F.count("*").alias("n"), F.first("extra").alias("extra")) \
         .withColumn("before", F.coalesce(F.sum("n").over(group), F.lit(0))) \
         .where("before < extra and extra <= before + n") \
         .select("source", "size", F.col("range").alias("_range"), (F.col("extra") - F.col("before")).alias("rank"))
-    inside = _join(rows.select("source", "size", "range", "order"), ranges, "inner").where("range = _range")
+    inside = _join(rows.select("source", "size", "range", "order"), ranges, small).where("range = _range")
     place = F.row_number().over(Window.partitionBy("source", "size").orderBy("order"))
     return inside.withColumn("place", place).where("place = rank").select("source", "size", F.col("order").alias("last"))

@@ -150,12 +150,15 @@ def train(texts: Sequence[str | None], labels: Sequence[int], steps: int = 1250,
     return network
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, max_bytes: int) -> tuple[list[str | None], list[int]]:
-    """Texts and quality of up to `rows` labelled documents of at most `max_bytes`, chosen by a hash of doc_id."""
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> tuple[list[str | None], list[int]]:
+    """Whole texts and quality of up to `rows` labelled documents of any length, chosen by a hash of doc_id.
+
+    The driver holds these texts; give fewer rows where documents are very long.
+    """
     some = labels.where("doc_id is not null and quality in (0, 1)") \
         .orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id", "quality").limit(rows)
-    found = docs.select("doc_id", "text").where(F.coalesce(F.octet_length("text"), F.lit(0)) <= max_bytes) \
-        .join(F.broadcast(some), "doc_id").select("doc_id", "text", "quality").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    found = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("doc_id", "text", "quality") \
+        .toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
     return found["text"].to_pylist(), found["quality"].to_pylist()
 
 

@@ -10,6 +10,7 @@ these hold too few rows, the query goes on to further leaves.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,8 +20,11 @@ from pyspark.sql import functions as F
 
 from regionlens.session import run_dir
 
-# Vectors of a leaf that one task compares at once; larger leaves are split.
+# Vectors, and queries, of a leaf that one task compares at once; where a leaf has more, both are split.
 PART_ROWS = 20_000
+
+# Vectors that a leaf is meant to hold; larger tables get a deeper tree.
+LEAF_ROWS = 1_000
 _SEED = 7
 
 
@@ -148,13 +152,14 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, sample_rows: int = 20_000, branches: int = 8,
-                       levels: int = 2, calibration_queries: int = 200, recall: float = 0.97) -> DataFrame:
+                       calibration_queries: int = 200, recall: float = 0.97) -> DataFrame:
     """The `k` nearest other vectors of each row that `is_query` (SQL) selects.
 
     Returns query_id, rank (from 1), vec_id and score (the inner product in
     double precision); a query has fewer than `k` rows only if there are fewer
-    other vectors. vec_id must be unique. The tree has up to `branches` ** `levels` leaves and is
-    fitted on at most `sample_rows` rows, but files every row. The number of
+    other vectors. vec_id must be unique. The tree gets deeper with the number of
+    vectors, as far as its sample of at most `sample_rows` rows can tell leaves
+    apart, and files every row. The number of
     leaves searched is the smallest that reaches `recall` on at most
     `calibration_queries` queries against a full scan. See `usable_vectors`
     for the rows that take part. Without queries there are no rows.
@@ -167,6 +172,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, sample_ro
     schema = "query_id long, rank int, vec_id long, score double"
     if not sample.num_rows:
         return spark.createDataFrame([], schema)
+    levels = max(2, math.ceil(math.log(max(1, rows.count() / LEAF_ROWS), branches)))
     tree = CentreTree(_matrix(sample["embedding"]), branches, levels)
 
     def file(batches):
@@ -183,7 +189,6 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, sample_ro
 
     # At most one row for each leaf, whose number the sample bounds.
     counts = filed.groupBy("leaf").count()
-    parts = counts.select("leaf", (F.floor(F.col("count") / PART_ROWS) + 1).cast("int").alias("parts"))
     sizes = np.zeros(tree.leaves, np.int64)
     for leaf, n in counts.collect():
         sizes[leaf] = n
@@ -195,10 +200,19 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, sample_ro
             yield pa.RecordBatch.from_arrays([*(c.take(pa.array(at)) for c in batch.columns),
                                               pa.array(np.concatenate(walks).astype(np.int32))], names=["query_id", "query", "leaf"])
 
-    sent = queries.mapInArrow(route, "query_id long, query array<double>, leaf int").join(F.broadcast(parts), "leaf") \
-        .select("query_id", "query", "leaf", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    stored = filed.join(F.broadcast(parts), "leaf") \
-        .select("vec_id", "embedding", "leaf", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int").alias("part"))
+    queries.mapInArrow(route, "query_id long, query array<double>, leaf int").write.parquet(f"{folder}/routed")
+    routed = spark.read.parquet(f"{folder}/routed")
+    parts, blocks = ((F.floor(F.col(c) / PART_ROWS) + 1).cast("int").alias(name) for c, name in (("count", "parts"), ("asked", "blocks")))
+    split = F.broadcast(counts.join(routed.groupBy("leaf").agg(F.count("*").alias("asked")), "leaf").select("leaf", parts, blocks))
+
+    def every(n: str):
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    def one(key: str, n: str):
+        return F.pmod(F.xxhash64(key), F.col(n)).cast("int")
+    # Each block of queries meets each part of its leaf once.
+    sent = routed.join(split, "leaf").select("query_id", "query", "leaf", every("parts").alias("part"), one("query_id", "blocks").alias("block"))
+    stored = filed.join(split, "leaf").select("vec_id", "embedding", "leaf", one("vec_id", "parts").alias("part"), every("blocks").alias("block"))
 
     def search(asked: pa.Table, there: pa.Table) -> pa.Table:
         if not (asked.num_rows and there.num_rows):
@@ -210,7 +224,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, sample_ro
             found.append((names[i + q], ids[at], scores))
         return pa.table({n: pa.array(np.concatenate(c)) for n, c in zip(("query_id", "vec_id", "score"), zip(*found))})
 
-    found = sent.groupBy("leaf", "part").cogroup(stored.groupBy("leaf", "part")) \
+    found = sent.groupBy("leaf", "part", "block").cogroup(stored.groupBy("leaf", "part", "block")) \
         .applyInArrow(search, "query_id long, vec_id long, score double")
     return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
 

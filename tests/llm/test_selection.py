@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from regionlens.llm import vectors
+from regionlens.llm import mixing, vectors
 from regionlens.llm.mixing import fit_budget, mix_sources, source_targets, word_count
-from regionlens.llm.quality import score_quality, train
+from regionlens.llm.quality import labelled_sample, score_quality, train
 from regionlens.llm.revisits import canonical_url, resolve_revisits
 from regionlens.llm.sharding import assign_shards
 
@@ -54,7 +54,9 @@ def test_budgets_are_met_as_well_as_any_choice_could():
     assert lengths @ fit_budget(lengths, counts, 777_777) == 777_777
 
 
-def test_each_source_comes_near_its_target_and_reruns_agree(spark):
+@pytest.mark.parametrize("broadcast_rows", [1 << 20, 0])
+def test_each_source_comes_near_its_target_and_reruns_agree(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(mixing, "BROADCAST_ROWS", broadcast_rows)
     rng = random.Random(6)
     rows = [(i, rng.choice(["a", "b", "c", None]), "w " * rng.choice([5, 5, 5, rng.randrange(300)])) for i in range(3000)]
     rows += [(9000, "a", None), (9001, "b", "")]
@@ -90,8 +92,17 @@ def test_quality_is_learned_from_the_text_alone(spark):
     assert score_quality(docs.limit(0), train([], []), ["doc_id"]).count() == 0
 
 
+def test_long_documents_can_teach_quality(spark):
+    docs = spark.createDataFrame([(1, "long " * 50_000), (2, None), (3, "short"), (4, "unlabelled")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (2, 1), (3, 1), (None, 1), (4, None)], "doc_id long, quality int")
+    texts, quality = labelled_sample(docs, labels, 10)
+    assert texts == ["long " * 50_000, None, "short"] and quality == [0, 1, 1]
+    assert len(labelled_sample(docs, labels, 2)[0]) == 2
+
+
 def test_nearest_vectors_reach_the_recall_and_break_ties_by_id(spark, monkeypatch):
-    monkeypatch.setattr(vectors, "PART_ROWS", 100)      # large leaves are split
+    monkeypatch.setattr(vectors, "PART_ROWS", 30)       # large leaves and many queries are split
+    monkeypatch.setattr(vectors, "LEAF_ROWS", 5)        # and the tree gets three levels
     rng = np.random.default_rng(2)
     points = rng.normal(size=(1200, 8)).astype(np.float32)
     points[300:700] = points[0]                         # one vector held by a third of the rows
