@@ -14,13 +14,19 @@ from ..operators import cleaning
 from ..operators import findings as FND
 from ..operators import gold as G
 from ..operators import population as P
+from ..operators import reach
 from ..operators import regions as R
+from ..operators import repair
 from ..operators import spatial as S
 from ..operators import snapshot
+from ..operators.capacity import region_capacity as capacity
 from ..operators.changes import region_site_changes as site_changes
+from ..operators.editions import edition_impact
+from ..operators.hubs import charging_hubs as hubs
 from ..operators.proximity import nearest_dc_distance as dc_distance
 from ..operators.snapshot import month_of
 from ..sources.tables import read_table
+from .audit_jobs import ingest_boundaries
 from .inputs import Inputs
 
 KEY = ["file_name", "line_number"]
@@ -301,3 +307,37 @@ def operator_coverage_over_time(spark: SparkSession, data_dir: str) -> DataFrame
 def nearest_dc_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far every existing site without DC charging is from the nearest DC site."""
     return dc_distance(Inputs(spark, data_dir).enriched)
+
+
+def region_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Installed capacity of every region in kW, in all and per 10,000 residents."""
+    i = Inputs(spark, data_dir)
+    return capacity(i.enriched, i.population())
+
+
+def charging_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Existing sites grouped into places, whoever operates them."""
+    return hubs(Inputs(spark, data_dir).enriched)
+
+
+def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each region, and how many residents, no DC site is near."""
+    i = Inputs(spark, data_dir)
+    return reach.coverage_gaps(reach.grid_distances(i.enriched, i.regions), i.population())
+
+
+def plan_dc_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places where new DC sites would reach the most residents without one."""
+    i = Inputs(spark, data_dir)
+    return reach.plan_dc_sites(spark, reach.grid_distances(i.enriched, i.regions).checkpoint(), i.population())
+
+
+def suggest_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely positions of current sites whose coordinates keep them out of every region."""
+    i = Inputs(spark, data_dir)
+    return repair.suggest_coordinates(i.current_sites, i.enriched, i.regions)
+
+
+def boundary_edition_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites that would change region under each landed edition of the boundaries."""
+    return edition_impact(ingest_boundaries(spark, data_dir), Inputs(spark, data_dir).enriched)
