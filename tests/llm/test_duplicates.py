@@ -121,10 +121,11 @@ def test_components_of_a_long_chain_and_a_wide_star(spark):
     assert found == {n: 100 for n in range(100, 181)} | {n: 7 for n in [7, *range(1000, 1300)]}
 
 
-@pytest.mark.parametrize("pass_bytes", [16 << 20, 150])
-def test_contamination_equals_a_plain_search(spark, monkeypatch, pass_bytes):
-    """With 150 bytes a pass, the benchmark is looked for in several passes."""
-    monkeypatch.setattr(contamination, "PASS_BYTES", pass_bytes)
+@pytest.mark.parametrize("bits, broadcast", [(1 << 24, 16 << 20), (8, 0)])
+def test_contamination_equals_a_plain_search(spark, monkeypatch, bits, broadcast):
+    """Also with a bitmap of 8 bits, which lets nearly every window into the join, and a shuffled join."""
+    monkeypatch.setattr(contamination, "BITMAP_BITS", bits)
+    monkeypatch.setattr(contamination, "BROADCAST_BYTES", broadcast)
     rng = random.Random(3)
     items = [(n, _text(rng, size, 6)) for n, size in enumerate([1, 2, 5, 12, 13, 14, 40, 40])]
     items += [(20, None), (21, " .,- "), (22, items[6][1])]
