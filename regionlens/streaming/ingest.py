@@ -24,7 +24,7 @@ def incremental_site_ingest(spark: SparkSession, landing_path: str, state_dir: s
     run_to_end(landing_stream(spark, landing_path, max_files), landed.add, f"{landed.dir}/checkpoint", "site_ingest")
     epoch, files = landed.unfinished()
     if not files.isEmpty():
-        lines = landed.read().join(files, "file_name", "left_semi").select(*LINE_COLUMNS)
+        lines = landed.lines_of(files).select(*LINE_COLUMNS)
         replace_partitions(cleaning.clean_site_lines(snapshot.landed_lines(lines)), f"{landed.dir}/history", "file_name")
         landed.finish(epoch)
     return spark.read.parquet(f"{landed.dir}/history").select(*cleaning.SILVER_COLUMNS)

@@ -1,9 +1,12 @@
 """Streaming jobs against batch results, across stops and restarts."""
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
+import pytest
+
 from regionlens.operators import cleaning, snapshot
 from regionlens.streaming import current, ingest
 from tests.helpers import site_lines
@@ -61,3 +64,63 @@ def test_current_sites_ignore_late_files(spark):
     land(spark, landing, parts)
     out = current.upsert_current_sites(spark, landing + "/*", state, max_files=2).collect()
     assert [(r["feed"], r["file_name"], r["line_count"]) for r in out] == [("sites_001", "sites_001_202603.csv", 2)]
+
+
+def run_folder():
+    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+def summary(sites):
+    return [(r["feed"], r["file_name"], r["line_count"]) for r in sites.summary().collect()]
+
+
+def test_lines_of_superseded_files_are_not_read_again(spark):
+    sites = current.CurrentSites(spark, run_folder())
+    parts = batches(spark)
+    for epoch in range(3):
+        sites.add(parts[epoch], epoch)
+    old = [f for table in ("lines", "current") for f in glob.glob(f"{sites.dir}/{table}/epoch=[01]/*/*.parquet")]
+    assert len(old) >= 4
+    for f in old:                                  # from here on, opening one of these files fails
+        with open(f, "wb") as out:
+            out.write(b"unreadable")
+        crc = os.path.join(os.path.dirname(f), f".{os.path.basename(f)}.crc")
+        os.truncate(crc, 0)
+    with pytest.raises(Exception):
+        sites.landed.read().collect()
+    sites.add(parts[3], 3)
+    sites.add(parts[4], 4)
+    assert summary(sites) == [("sites_001", "sites_001_202603.csv", 2)]
+
+
+def test_readers_see_a_micro_batch_only_when_it_is_finished(spark, monkeypatch):
+    sites = current.CurrentSites(spark, run_folder())
+    parts = batches(spark)
+    sites.add(parts[0], 0)
+    before = [("sites_001", "sites_001_202601.csv", 3)]
+    assert summary(sites) == before
+
+    def stop(epoch):
+        raise RuntimeError("stopped before the mark")
+    with monkeypatch.context() as m:
+        m.setattr(sites.landed, "finish", stop)
+        with pytest.raises(RuntimeError):
+            sites.add(parts[2], 1)
+    assert summary(sites) == before
+    sites.add(parts[2], 1)                         # the restart repeats the micro-batch
+    after = [("sites_001", "sites_001_202603.csv", 2)]
+    assert summary(sites) == after
+    sites.add(parts[2], 1)                         # and may repeat a finished one
+    assert summary(sites) == after
+
+
+def test_a_file_may_become_current_by_later_lines(spark):
+    """Earlier lines of the file count too, although they were stored while another file was current."""
+    def lines(name, at, nums):
+        return site_lines(spark, [dict(line_number=n, file_name=name, retrieved_at=at) for n in nums], batch_id=1)
+    sites = current.CurrentSites(spark, run_folder())
+    sites.add(lines("sites_001_202602.csv", T2, [2, 3]), 0)
+    sites.add(lines("sites_001_202601.csv", T1, [2, 3, 4]), 1)
+    assert summary(sites) == [("sites_001", "sites_001_202602.csv", 2)]
+    sites.add(lines("sites_001_202601.csv", T3, [5]), 2)
+    assert summary(sites) == [("sites_001", "sites_001_202601.csv", 4)]
