@@ -62,6 +62,11 @@ def parse_population_cells(cells: DataFrame) -> DataFrame:
 
     Keeps `row_num` and the raw cell value (`value`) for validation.
     """
+    return region_values(cells).drop("file_name")
+
+
+def region_values(cells: DataFrame) -> DataFrame:
+    """The parsed region sheet of every file, with its `file_name`."""
     rows = region_rows(cells)
     years = year_columns(cells, REGION_SHEET)
     vals = cells.filter((F.col("sheet") == REGION_SHEET) & (F.col("row_num") >= FIRST_DATA_ROW)) \
@@ -69,6 +74,7 @@ def parse_population_cells(cells: DataFrame) -> DataFrame:
         .select("file_name", "sheet", "row_num", "year", F.col("num_value").alias("value"))
     out = rows.join(vals, ["file_name", "sheet", "row_num"])
     return out.select(
+        "file_name",
         _code_text(F.col("st")).alias("state_code"),
         _code_text(F.col("code")).alias("sa4_code_2021"),
         F.col("name").alias("sa4_name"),
@@ -82,12 +88,18 @@ def parse_population_cells(cells: DataFrame) -> DataFrame:
 def state_total(cells: DataFrame, state: str = config.STUDY_STATE,
                 year: int = config.POPULATION_YEAR) -> DataFrame:
     """One row: the state sheet's value for `state` in `year` (state_total)."""
+    return state_totals(cells, state, year).agg(F.max("state_total").alias("state_total"))
+
+
+def state_totals(cells: DataFrame, state: str = config.STUDY_STATE,
+                 year: int = config.POPULATION_YEAR) -> DataFrame:
+    """The state total of every file that has one."""
     years = year_columns(cells, STATE_SHEET).filter(F.col("year") == year)
     t5 = cells.filter((F.col("sheet") == STATE_SHEET) & (F.col("row_num") >= FIRST_DATA_ROW))
     states = t5.filter((F.col("col_num") == 1) & F.col("num_value").isNotNull()) \
         .filter(_code_text(F.col("num_value")) == state).select("file_name", "sheet", "row_num")
     vals = t5.join(years, ["file_name", "sheet", "col_num"]).join(states, ["file_name", "sheet", "row_num"])
-    return vals.agg(F.max(F.col("num_value")).cast("long").alias("state_total"))
+    return vals.groupBy("file_name").agg(F.max(F.col("num_value")).cast("long").alias("state_total"))
 
 
 def study_population(cells: DataFrame, state: str = config.STUDY_STATE,

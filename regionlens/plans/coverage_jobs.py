@@ -19,12 +19,15 @@ from ..operators import regions as R
 from ..operators import repair
 from ..operators import spatial as S
 from ..operators import snapshot
+from ..operators import workbook_rates
 from ..operators.capacity import region_capacity as capacity
 from ..operators.changes import region_site_changes as site_changes
 from ..operators.editions import edition_impact
 from ..operators.hubs import charging_hubs as hubs
 from ..operators.proximity import nearest_dc_distance as dc_distance
 from ..operators.snapshot import month_of
+from ..session import run_dir
+from ..sources import workbooks
 from ..sources.tables import read_table
 from .audit_jobs import ingest_boundaries
 from .inputs import Inputs
@@ -56,7 +59,6 @@ def rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver regions, validated, written with geometry and SRID and
     verified to read back unchanged."""
-    from ..session import run_dir
     from ..sources import sinks
     from ..sources.tables import ValidationError
     regions = R.build_regions(read_table(spark, data_dir, "boundaries"))
@@ -80,7 +82,6 @@ def assign_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched current sites (point geometry in SRID 4326) written under the
     shared folder, with the quarantine and tie/unmatched report and the
     assignment checks written beside them."""
-    from ..session import run_dir
     from ..sources import sinks
     i = Inputs(spark, data_dir)
     out = run_dir(spark, "enriched-sites")
@@ -160,7 +161,6 @@ def build_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver population, written with a provenance sidecar (matched regions
     and state total)."""
     import json
-    from ..session import run_dir
     from ..sources import sinks
     i = Inputs(spark, data_dir)
     out = run_dir(spark, "silver-population")
@@ -210,6 +210,16 @@ def region_population_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates(spark, data_dir)
 
 
+def population_workbook_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region figures by each usable landed workbook; the unusable ones are listed beside them with the failed check."""
+    i, out = Inputs(spark, data_dir), run_dir(spark, "workbook-rates")
+    cells, _ = workbooks.ingest_workbooks(i.table("population_workbooks"), out)
+    checks, residents = workbook_rates.check_workbooks(cells, i.table("crosswalk"), i.regions)
+    checks = checks.checkpoint()
+    checks.where("failed_check is not null").write.parquet(f"{out}/unusable")
+    return workbook_rates.workbook_rates(checks, residents, i.population(), i.enriched)
+
+
 def reconcile_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     e = i.enriched
