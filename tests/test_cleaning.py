@@ -3,6 +3,7 @@
 import pytest
 
 from regionlens.operators import cleaning
+from regionlens.operators import snapshot
 from regionlens.operators.snapshot import landed_lines
 from tests.helpers import site_lines
 
@@ -104,3 +105,16 @@ def test_wide_rows_are_not_shuffled_by_file(spark):
         assert [r.number_of_plugs_high_outlier for r in flagged.orderBy("line_number").collect()] == [False] * 4 + [True]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_copies_that_differ_leave_the_first_batch(spark):
+    late = site_lines(spark, [dict(Operator="Late", line_number=2), dict(Operator="Alone", line_number=3)], batch_id=2)
+    early = site_lines(spark, [dict(Operator="Early", line_number=2), dict(Operator="Early", line_number=None)] * 2, batch_id=1)
+    found = landed_lines(late.unionByName(early).coalesce(1)).select("line_number", "Operator").collect()
+    assert sorted(map(tuple, found), key=str) == [(2, "Early"), (3, "Alone"), (None, "Early")]
+
+
+def test_many_relanded_lines_are_gathered_without_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(snapshot, "MOST_BROADCAST_LINES", 0)
+    lines = site_lines(spark, [dict(Operator="A"), dict(Operator="B")])
+    assert sorted(r["Operator"] for r in landed_lines(lines.unionByName(lines)).collect()) == ["A", "B"]
