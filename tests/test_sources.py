@@ -1,8 +1,10 @@
 import io
 import zipfile
 
-from regionlens.sources import archives, provenance, site_files
+from regionlens.operators import cleaning
+from regionlens.sources import archives, provenance, sinks, site_files
 from regionlens.sources.tables import SOURCE_COLUMNS
+from tests.helpers import site_lines
 
 DOWNLOADS = "download_id bigint, path string, content binary, modified_at timestamp"
 
@@ -92,3 +94,10 @@ def test_read_table_projects_and_rejects_empty(spark):
         read_table(spark, folder, "t", columns=["missing"])
     with pytest.raises(ValidationError):
         read_table(spark, folder, "e", require_rows=True)
+
+
+def test_written_sites_and_their_csv_copy_are_compressed(spark, tmp_path):
+    lines = site_lines(spark, [dict(Station_name="A, \"B\"", Latitude="-33", Longitude="151")])
+    sinks.write_table(cleaning.clean_site_lines(lines), str(tmp_path / "sites"), csv_copy=True)
+    assert [p for p in (tmp_path / "sites_csv").glob("part-*")] == [*(tmp_path / "sites_csv").glob("part-*.csv.gz")]
+    assert spark.read.option("header", True).option("escape", "\\").csv(str(tmp_path / "sites_csv")).first()["latitude"] == "-33.0"
