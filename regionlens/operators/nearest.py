@@ -8,6 +8,8 @@ handful at each level whatever the density.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,10 +23,13 @@ EDGE_CELL_METRES = (2 ** 26, 2 ** 19, 2 ** 16, 2 ** 13)
 MOST_BROADCAST_CELLS = 2 ** 20
 
 
-def _cell(size: int) -> Column:
-    """The cell of (X, Y); coordinates are shifted so that one largest cell holds them all."""
+def _cell(size: int, right: int = 0, up: int = 0) -> Column:
+    """The cell of (X, Y), or one some cells away from it.
+
+    Coordinates are shifted so that one largest cell holds them all.
+    """
     half = CELL_METRES[0] // 2
-    return F.struct(*[F.floor((F.col(c) + half) / size).alias(c) for c in ("X", "Y")])
+    return F.struct(*[(F.floor((F.col(c) + half) / size) + away).alias(c) for c, away in (("X", right), ("Y", up))])
 
 
 def _squared(dx: Column, dy: Column) -> Column:
@@ -53,17 +58,37 @@ def near_cells(points: DataFrame, targets: DataFrame, sizes: tuple = CELL_METRES
     return found
 
 
+def _close_cells(targets: DataFrame) -> list[int]:
+    """Two cell sizes at which most points have a target in reach, but only a few of them."""
+    sizes = [2 ** n for n in range(4, 21, 2)]
+    n, *cells = targets.agg(F.count("*"), *[F.approx_count_distinct(_cell(s)) for s in sizes]).first()
+    first = next((s for s, occupied in zip(sizes, cells) if n >= 3 * occupied), sizes[-1])
+    return [first, 4 * first]
+
+
 def nearest_distance(points: DataFrame, targets: DataFrame) -> DataFrame:
     """Distinct (X, Y) of `points` with `distance` to the nearest (X, Y) of `targets`.
 
-    Coordinates are planar metres. Without targets there are no rows.
+    Coordinates are planar metres. Without targets there are no rows. Most points
+    find their target in the cells around their own, where each point is moved
+    once; only those without one nearby descend through the nested cells.
     """
     targets = targets.select("X", "Y").distinct().checkpoint()
-    found = near_cells(points.select("X", "Y").distinct(), targets.select(
-        "X", "Y", F.col("X").alias("x1"), F.col("X").alias("x2"), F.col("Y").alias("y1"), F.col("Y").alias("y2")))
-    near = targets.select(F.col("X").alias("tx"), F.col("Y").alias("ty"), _cell(CELL_METRES[-1]).alias("cell"))
+    near = targets.select(F.col("X").alias("tx"), F.col("Y").alias("ty"), "X", "Y")
     distance = F.sqrt(_squared(F.col("X") - F.col("tx"), F.col("Y") - F.col("ty")))
-    return found.join(near, "cell").groupBy("X", "Y").agg(F.min(distance).alias("distance"))
+    left, done = points.select("X", "Y").distinct(), []
+    for size in _close_cells(targets):
+        around = near.select("tx", "ty", F.explode(F.array(*[_cell(size, i, j) for i in (-1, 0, 1) for j in (-1, 0, 1)])).alias("cell"))
+        # The cell leads the grouping, so points stay where the join has put them.
+        met = left.withColumn("cell", _cell(size)).join(around, "cell", "left") \
+            .groupBy("cell", "X", "Y").agg(F.min(distance).alias("distance")).select("X", "Y", "distance").checkpoint()
+        close = F.coalesce(F.col("distance") <= size * (1 - 1e-9), F.lit(False))
+        done.append(met.where(close))
+        left = met.where(~close).select("X", "Y")
+    found = near_cells(left, targets.select(
+        "X", "Y", F.col("X").alias("x1"), F.col("X").alias("x2"), F.col("Y").alias("y1"), F.col("Y").alias("y2")))
+    far = found.join(near.select("tx", "ty", _cell(CELL_METRES[-1]).alias("cell")), "cell").groupBy("X", "Y").agg(F.min(distance).alias("distance"))
+    return reduce(DataFrame.unionByName, done, far)
 
 
 def edge_candidates(points: DataFrame, edges: DataFrame, sizes: tuple = EDGE_CELL_METRES) -> DataFrame:

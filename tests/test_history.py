@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from regionlens.operators.history import restore_file, site_history
+from regionlens.operators import nearest
 from regionlens.operators.nearest import nearest_distance
 from regionlens.operators.proximity import nearest_dc_distance
 from regionlens.sources.tables import SOURCE_COLUMNS
@@ -50,3 +51,13 @@ def test_sites_without_dc_charging(spark):
     got = {r.line_number: r.dc_distance_m for r in nearest_dc_distance(sites).collect()}
     assert set(got) == {1, 2} and got[2] == 0 and 10_900 < got[1] < 11_300
     assert [r.dc_distance_m for r in nearest_dc_distance(sites.where(F.col("line_number") == 1)).collect()] == [None]
+
+
+def test_only_points_without_a_target_nearby_descend(spark, monkeypatch):
+    descended, descend = [], nearest.near_cells
+    monkeypatch.setattr(nearest, "near_cells", lambda points, *a: descended.extend(points.collect()) or descend(points, *a))
+    targets = [(float(x), float(y)) for x in range(0, 4000, 100) for y in range(0, 4000, 100)]
+    points = [(x + 30.0, y + 40.0) for x, y in targets] + [(900_000.0, 0.0)]
+    found = nearest_distance(*(spark.createDataFrame(p, "X double, Y double") for p in (points, targets))).collect()
+    assert {(r["X"], r["Y"]): r["distance"] for r in found} == {p: 50.0 for p in points[:-1]} | {points[-1]: 896_100.0}
+    assert [tuple(r) for r in descended] == [points[-1]]
