@@ -43,7 +43,9 @@ def missingness_patterns(records: DataFrame, columns: list = SOURCE_COLUMNS) ->
 
 def duplicate_rows(records: DataFrame, columns: list = SOURCE_COLUMNS) -> DataFrame:
     def scope(name, cols):
-        g = records.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+        # 128 bits of hashes stand for a row, so a task keeps no texts. Null flags tell (x, null) from (null, x).
+        cells = [F.col(c) for c in cols] + [F.col(c).isNull() for c in cols]
+        g = records.groupBy(*[F.xxhash64(F.lit(seed), *cells).alias(f"_h{seed}") for seed in (1, 2)]).agg(F.count(F.lit(1)).alias("_c"))
         return g.agg(F.sum("_c").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")) \
             .select(F.lit(name).alias("scope"), "rows", "distinct_rows",
                     (F.col("rows") - F.col("distinct_rows")).alias("extra_copies"))

@@ -99,3 +99,12 @@ def test_baseline_rankings_put_missing_values_last(spark):
     got = [(r["ranking"], r["key_value"]) for r in gold.baseline_rankings(regions, operators).orderBy("ranking", "position").collect()]
     assert got == [("operators_by_coverage", "Volt"), ("operators_by_coverage", "Amp"), ("operators_by_sites", "Amp"), ("operators_by_sites", "Volt"),
                    ("regions_by_density", "1"), ("regions_by_density", "2"), ("regions_by_sites", "1"), ("regions_by_sites", "2")]
+
+
+def test_duplicate_rows_are_counted_without_moving_their_texts(spark):
+    lines = site_lines(spark, [dict(Operator="A"), dict(Source="A"), dict(Operator="A"), dict()])
+    counts = profiling.duplicate_rows(lines)
+    assert [tuple(r) for r in counts.orderBy("scope").collect()] == [("all_columns", 4, 4, 0), ("source_columns", 4, 3, 1)]
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not any("Operator" in line for line in moved)
