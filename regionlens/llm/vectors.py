@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,10 @@ from regionlens.session import run_dir
 # Vectors, and queries, of a leaf that one task compares at once; where a leaf has more, both are split.
 PART_ROWS = 20_000
 
+# Queries whose leaves are listed at once, and copies of queries that leave a task in one batch.
+ROUTED_QUERIES = 256
+ROUTED_ROWS = 4096
+
 # Vectors that a leaf is meant to hold; larger tables get a deeper tree.
 LEAF_ROWS = 1_000
 _SEED = 7
@@ -120,6 +124,22 @@ def _top(queries: np.ndarray, rows: np.ndarray, ids: np.ndarray, names: np.ndarr
     return np.concatenate(at), np.concatenate(places), np.concatenate(scores)
 
 
+def _routed(queries: pa.RecordBatch, plan: Callable[[np.ndarray], list[int]]) -> Iterator[pa.RecordBatch]:
+    """Each query once for every leaf of its plan, in batches of at most ROUTED_ROWS rows.
+
+    A large table has thousands of leaves, so the copies of one batch of queries may not fit in memory.
+    """
+    for start in range(0, queries.num_rows, ROUTED_QUERIES):
+        some = queries.slice(start, ROUTED_QUERIES)
+        plans = [plan(q) for q in _matrix(some.column("query"))]
+        at = np.repeat(np.arange(len(plans)), [len(p) for p in plans])
+        leaves = np.concatenate(plans).astype(np.int32)
+        for i in range(0, len(at), ROUTED_ROWS):
+            rows = pa.array(at[i:i + ROUTED_ROWS])
+            yield pa.RecordBatch.from_arrays([*(c.take(rows) for c in some.columns), pa.array(leaves[i:i + ROUTED_ROWS])],
+                                             names=["query_id", "query", "leaf"])
+
+
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     """The k best of each query over all parts, ties to the smaller vec_id."""
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -195,10 +215,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, sample_ro
 
     def route(batches):
         for batch in batches:
-            walks = [tree.search_plan(q, visits, sizes, k) for q in _matrix(batch.column("query"))]
-            at = np.repeat(np.arange(len(walks)), [len(w) for w in walks])
-            yield pa.RecordBatch.from_arrays([*(c.take(pa.array(at)) for c in batch.columns),
-                                              pa.array(np.concatenate(walks).astype(np.int32))], names=["query_id", "query", "leaf"])
+            yield from _routed(batch, lambda q: tree.search_plan(q, visits, sizes, k))
 
     queries.mapInArrow(route, "query_id long, query array<double>, leaf int").write.parquet(f"{folder}/routed")
     routed = spark.read.parquet(f"{folder}/routed")

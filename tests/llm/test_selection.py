@@ -5,6 +5,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -186,3 +187,13 @@ def test_spellings_of_one_url(spark):
     urls = ["HTTP://WWW.a.com", "a.com/#x", "https://a.com:443/", "http://a.com/?"]
     rows = spark.createDataFrame([(u,) for u in urls], "u string").select(canonical_url(F.col("u")).alias("c")).collect()
     assert {r["c"] for r in rows} == {"a.com/"}
+
+
+def test_queries_that_visit_many_leaves_leave_in_small_batches():
+    vectors_of = pa.array([[float(i), 1.0] for i in range(300)], pa.list_(pa.float64()))
+    queries = pa.RecordBatch.from_arrays([pa.array(range(300), pa.int64()), vectors_of], names=["query_id", "query"])
+    sent = list(vectors._routed(queries, lambda q: list(range(int(q[0]) % 2, 1000))))
+    assert max(b.num_rows for b in sent) <= vectors.ROUTED_ROWS
+    rows = pa.Table.from_batches(sent)
+    assert rows.num_rows == 150 * 1000 + 150 * 999
+    assert all(q[0] == i for i, q in zip(rows["query_id"][::997].to_pylist(), rows["query"][::997].to_pylist()))
