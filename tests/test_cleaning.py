@@ -1,7 +1,9 @@
 """Cleaning rules on made-up site lines, with expected values worked out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from regionlens.functions.rows import split_by_keys
 from regionlens.operators import cleaning
 from regionlens.operators import snapshot
 from regionlens.operators.snapshot import landed_lines
@@ -83,6 +85,27 @@ def test_lines_at_one_position(spark):
     assert [r["potential_duplicate"] for r in out] == [True] * 3 + [False] * 4
 
 
+def test_only_rows_with_held_keys_are_set_apart(spark):
+    rows = spark.range(4000).select(F.col("id").alias("n"), F.when(F.col("id") > 0, F.col("id") / 8).alias("x"))
+    held = rows.where("n % 100 = 0").checkpoint()
+    near, others = split_by_keys(rows, held, ["n", "x"])
+    assert near.where("n % 100 = 0").count() == 40 and near.count() < 800
+    assert near.unionByName(others).exceptAll(rows).isEmpty() and near.count() + others.count() == 4000
+    assert [part.count() for part in split_by_keys(rows, held.limit(0), ["n", "x"])] == [0, 4000]
+    zero = spark.createDataFrame([(0.0,), (float("nan"),), (None,)], "x double")
+    same = spark.createDataFrame([(-0.0,), (float("nan"),), (None,)], "x double")
+    assert split_by_keys(same, zero, ["x"])[0].count() == 3
+
+
+def test_lines_that_stand_alone_are_not_moved(spark):
+    pole = dict(Latitude="-31.5", Longitude="150.1")
+    lines = site_lines(spark, [pole, pole] + [dict(Latitude=f"-32.{n}", Longitude="150") for n in range(100, 400)])
+    flagged = cleaning.colocation_flags(lines, cleaning.group_columns(cleaning.row_rules(lines)))
+    assert flagged.where("repeated_coordinate").count() == 2 and flagged.count() == 302
+    plan = flagged._jdf.queryExecution().executedPlan().toString()
+    assert "Union" in plan and "_bits" in plan
+
+
 def test_relanded_lines_count_once(spark):
     lines = site_lines(spark, [dict(Latitude="-31.5", Longitude="150.1", line_number=5)] * 2)
     out = cleaning.clean_site_lines(landed_lines(lines)).collect()
