@@ -49,7 +49,7 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def replace_partitions(df: DataFrame, path: str, column: str) -> None:
     """Replace the partitions of `column` that `df` has rows for; keep the others."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
 
 class LandedLines:
@@ -60,7 +60,8 @@ class LandedLines:
 
     def add(self, micro: DataFrame, epoch: int) -> None:
         """Store one micro-batch; storing it again changes nothing."""
-        micro.select(*LINE_COLUMNS).write.mode("overwrite").partitionBy("file_name").parquet(f"{self.dir}/lines/epoch={epoch}")
+        micro.select(*LINE_COLUMNS).write.mode("overwrite").option("compression", "zstd").partitionBy("file_name") \
+            .parquet(f"{self.dir}/lines/epoch={epoch}")
         arrived = self.read().where(F.col("epoch") == epoch).select("file_name", "retrieved_at", F.col("epoch").alias("last_epoch"))
         earlier = self.files(max((n for n in self._numbers("files") if n < epoch), default=-1))
         earlier.unionByName(arrived).where("file_name is not null").groupBy("file_name").agg(
