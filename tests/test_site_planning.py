@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from regionlens.operators import hubs, reach
 from regionlens.operators.capacity import region_capacity
 from regionlens.operators.editions import edition_impact
 from regionlens.operators.repair import suggest_coordinates
-from regionlens.operators.spatial import assign_sites
+from regionlens.operators.spatial import assign_sites, containment
 from tests.helpers import box, regions
 
 SITE = ("file_name string, line_number long, sa4_code string, is_upcoming boolean, charger_type string, charger_rating_raw string, "
@@ -139,3 +140,38 @@ def test_impact_of_a_new_edition(spark):
         .withColumn("sa4_match_method", F.when(F.col("sa4_code").isNotNull(), "within"))
     got = sorted(map(tuple, edition_impact(features, table).collect()), key=str)
     assert got == [(1, "101", "101", 2, 1), (1, "101", "102", 1, 0), (2, "101", "101", 2, 1), (2, "101", None, 1, 0), (3, "101", None, 3, 1)]
+
+
+def test_impact_of_many_editions_equals_plain_containment(spark, monkeypatch):
+    """Editions that differ a little, with gaps, overlaps and holes; nothing that grows with them is broadcast."""
+    def refuse(*_):
+        raise AssertionError("tiles and edges of editions are broadcast")
+    rng = random.Random(5)
+    features = []
+    for archive in range(12):
+        edge = 150.5 + (archive % 4) * 0.013
+        west, east = box(150, -34, edge, -33)[0], box(150.5, -34, 151, -33)[0]
+        hole = box(150.6, -33.7, 150.7, -33.6)[0]
+        turned = east[1:] + east[1:2] if archive % 2 else east[::-1]        # the same ring from another vertex or the other way round
+        features += [(archive, 1, "101", 7844, [[west]]), (archive, 2, "102", 7844, [[turned, hole]])]
+        features += [(archive, 3, "102" if archive % 3 else "103", 7844, [[hole]])]
+    schema = "archive_id long, feature_number long, SA4_CODE26 string, srid int, geometry array<array<array<struct<x:double,y:double>>>>"
+    frame = spark.createDataFrame(features, schema)
+    places = [(round(rng.uniform(149.95, 151.05), 4), round(rng.uniform(-34.05, -32.95), 4)) for _ in range(400)] + [(150.5, -33.5), (150.6, -33.65)]
+    table = sites(spark, [{"longitude": x, "latitude": y, "sa4_code": "101" if x < 150.5 else "102", "charger_type": "DC" if i % 3 else "AC"}
+                          for i, (x, y) in enumerate(places)]).withColumn("sa4_match_method", F.lit("within"))
+    shapes = frame.withColumn("sa4_code", F.concat_ws(":", "archive_id", "feature_number"))
+    codes = {f"{f[0]}:{f[1]}": f[2] for f in features}
+    holding = defaultdict(set)
+    for r in containment(table.select(F.col("longitude").alias("x"), F.col("latitude").alias("y")).distinct(), shapes).where("within").collect():
+        holding[int(r.sa4_code.split(":")[0]), r.x, r.y].add(codes[r.sa4_code])
+    expected = defaultdict(lambda: [0, 0])
+    for archive in range(12):
+        for i, (x, y) in enumerate(places):
+            new = holding[archive, x, y]
+            count = expected[archive, "101" if x < 150.5 else "102", min(new) if len(new) == 1 else None]
+            count[0] += 1
+            count[1] += i % 3 > 0
+    monkeypatch.setattr("regionlens.operators.spatial.checked_broadcast", refuse)
+    got = {tuple(r)[:3]: list(r)[3:] for r in edition_impact(frame, table).collect()}
+    assert got == dict(expected)
