@@ -141,3 +141,12 @@ def test_many_relanded_lines_are_gathered_without_broadcast(spark, monkeypatch):
     monkeypatch.setattr(snapshot, "MOST_BROADCAST_LINES", 0)
     lines = site_lines(spark, [dict(Operator="A"), dict(Operator="B")])
     assert sorted(r["Operator"] for r in landed_lines(lines.unionByName(lines)).collect()) == ["A", "B"]
+
+
+def test_lines_that_landed_once_are_not_moved_for_many_others(spark, monkeypatch):
+    monkeypatch.setattr(snapshot, "MOST_BROADCAST_LINES", 0)
+    lines = site_lines(spark, [{"line_number": n} for n in range(200, 0, -1)]).coalesce(1)
+    got = [r["line_number"] for r in landed_lines(lines.unionByName(lines.where("line_number = 7"))).collect()]
+    assert sorted(got) == list(range(1, 201))
+    # Still in landing order, but for the few that the filter takes for re-landed ones.
+    assert got[:150] == sorted(got[:150], reverse=True)
