@@ -12,6 +12,7 @@ from regionlens.operators.profiling import approx_distinct_operators
 from regionlens.plans import pipeline
 from regionlens.sources import sinks
 from regionlens.sources.tables import ValidationError
+from tests.helpers import box, regions, site_lines
 
 
 def test_a_run_stopped_after_gold_redoes_only_the_evidence(spark, small_dir, tmp_path, monkeypatch):
@@ -51,6 +52,24 @@ def test_a_changed_input_redoes_the_steps_that_depend_on_it(spark, tmp_path):
     assert run("2", "2") == ["b", "sum", "only_b"]
 
 
+def test_lines_of_older_files_are_not_moved_to_find_current_sites(spark, tmp_path, monkeypatch):
+    names = [f"sites_001_20260{month}.csv" for month in (1, 2)]
+    lines = [site_lines(spark, [dict(Latitude="-33", Longitude="151")] * 2, name, dt.datetime(2026, month, 5)) for month, name in enumerate(names, 1)]
+    lines[0].unionByName(lines[1]).write.parquet(str(tmp_path / "site_records.parquet"))
+    regions(spark, [("101", "1GSYD", [box(150, -34, 152, -32)])]).write.parquet(str(tmp_path / "boundaries.parquet"))
+    given = []
+    monkeypatch.setattr(pipeline.R, "build_regions", lambda boundaries: boundaries)
+    monkeypatch.setattr(pipeline.S, "assign_sites", lambda sites, _: given.append(sites) or sites)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pipeline.build_silver(spark, str(tmp_path), pipeline.Run(spark, str(tmp_path / "run")))
+        plan = given[0]._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert [r["file_name"] for r in given[0].collect()] == names[1:] * 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def _land(spark, folder, files):
     """Landed files and sidecars, made up for the test: (name, content, checksum noted at download)."""
     now = dt.datetime(2026, 3, 1)
